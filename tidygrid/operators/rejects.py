@@ -20,7 +20,7 @@ STAGE_OF_REASON = {
     "too_few_rows": "layout",
     "bad_report_date": "date",
 }
-STAGE_ORDER = ("name", "sheet", "layout", "date")
+STAGE_ORDER = ("decode", "name", "sheet", "layout", "date")
 
 
 def stage_of(reason: Column) -> Column:

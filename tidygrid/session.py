@@ -21,6 +21,7 @@ DEFAULT_CONF = {
     # batches short so a batch of large files stays within worker memory.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
