@@ -109,3 +109,9 @@ def monthly_download_manifest_job(spark: SparkSession, data_dir: str) -> DataFra
 def listing_gaps_vs_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_gaps_vs_archive(tables.listing_pages(spark, data_dir), tables.listing_seeds(spark, data_dir),
                                    tables.archive_files(spark, data_dir))
+
+
+def new_downloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of the daily walks whose file is neither held nor listed
+    earlier: the daily manifest, under the name of the check it answers."""
+    return daily_download_manifest_job(spark, data_dir)
