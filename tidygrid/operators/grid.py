@@ -43,6 +43,23 @@ def find_anchor_row(cells: DataFrame, sheet: str, label: str, *,
             .groupBy("path").agg(F.min("row").alias(name)))
 
 
+def find_label_rows(cells: DataFrame, sheet: str, labels: dict[str, tuple[str, bool]]) -> DataFrame:
+    """Several anchors in one pass: for each output name, the topmost row of
+    ``sheet`` with a cell containing its label (``(label, any_case)``).
+
+    Returns (path, <names>) for reports where at least one label occurs.
+    """
+    text = F.col("text")
+    hits = {name: (F.lower(text).contains(label.lower()) if any_case else text.contains(label))
+            for name, (label, any_case) in labels.items()}
+    any_hit = F.lit(False)
+    for h in hits.values():
+        any_hit = any_hit | h
+    return (sheet_cells(cells, sheet).filter(any_hit)
+            .groupBy("path")
+            .agg(*[F.min(F.when(h, F.col("row"))).alias(name) for name, h in hits.items()]))
+
+
 def lookup_cell(cells: DataFrame, sheet: str, row: int, col: int) -> DataFrame:
     """Value of one fixed cell per report: (path, text, num, ts)."""
     return (sheet_cells(cells, sheet)
@@ -84,20 +101,22 @@ def pivot_columns(cells: DataFrame, keys: Sequence[str],
 
 
 def slice_block(cells: DataFrame, anchors: DataFrame, sheet: str, *, anchor_col: str,
-                offset: int, height: int, columns: Sequence[tuple[str, str, int]]) -> DataFrame:
+                offset: int, height: int, columns: Sequence[tuple[str, str, int]],
+                carry: Sequence[str] = ()) -> DataFrame:
     """Rectangle of ``height`` rows starting ``offset`` rows below each anchor.
 
-    Returns (path, row, block_offset, <columns>) for block rows with at least
-    one cell in the requested columns. The equi-join on ``path`` carries the
-    row range as a post-join filter; the cell side is cut to the block's
+    Returns (path, row, block_offset, <carry>, <columns>) for block rows with
+    at least one cell in the requested columns; ``carry`` are per-report
+    columns of ``anchors`` handed through. The equi-join on ``path`` carries
+    the row range as a post-join filter; the cell side is cut to the block's
     columns before the shuffle.
     """
     wanted = sorted({c for _, _, c in columns})
     picked = sheet_cells(cells, sheet).filter(F.col("col").isin(wanted))
-    joined = (picked.join(anchors.select("path", anchor_col), "path")
+    joined = (picked.join(anchors.select("path", anchor_col, *carry), "path")
               .filter(F.col("row").between(F.col(anchor_col) + offset,
                                            F.col(anchor_col) + offset + height - 1)))
-    out = (joined.groupBy("path", "row", anchor_col)
+    out = (joined.groupBy("path", "row", anchor_col, *carry)
            .agg(*[_value_of(kind, c).alias(name) for name, kind, c in columns]))
     return (out.withColumn("block_offset", (F.col("row") - F.col(anchor_col) - offset).cast("int"))
             .drop(anchor_col))

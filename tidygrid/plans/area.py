@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidygrid.functions.dates import cell_date
 from tidygrid.functions.names import file_name_of, has_extension
-from tidygrid.operators.grid import find_anchor_row, lookup_on_rows, sheet_extents, slice_block
+from tidygrid.operators.grid import find_label_rows, lookup_on_rows, sheet_extents, slice_block
 from tidygrid.operators.rejects import rejects_from_reasons
 from tidygrid.sources import tables
 
@@ -40,21 +40,33 @@ BLOCK_COLUMNS = [("area", "text", AREA_COL), ("demand", "num", DEMAND_COL),
                  ("supply", "num", SUPPLY_COL), ("loadshed", "num", LOADSHED_COL)]
 
 
+def forecast_anchors(cells: DataFrame, sheets: DataFrame) -> DataFrame:
+    """(path, n_cols, area_row, yesterday_row) for every report with a
+    Forecast sheet; both labels are found in one pass over its cells."""
+    extent = sheet_extents(sheets, FORECAST).select("path", "n_cols")
+    labels = find_label_rows(cells, FORECAST, {"area_row": (AREA_LABEL, True),
+                                               "yesterday_row": (YESTERDAY_LABEL, False)})
+    return extent.join(labels, "path", "left")
+
+
+def report_dates(cells: DataFrame, anchors: DataFrame) -> DataFrame:
+    """(path, report_date) for the reports of ``anchors`` with a '(Yesterday)'
+    label: the date cell in column D of that row, or its text read as a date."""
+    labels = anchors.filter(F.col("yesterday_row").isNotNull()).select("path", "yesterday_row")
+    values = lookup_on_rows(cells, labels, FORECAST, "yesterday_row", DATE_COL)
+    return values.select("path", cell_date("text", "ts").alias("report_date"))
+
+
 def report_anchor_rows(cells: DataFrame, sheets: DataFrame) -> DataFrame:
     """(path, area_row, yesterday_row) for every report with a Forecast sheet."""
-    forecast = sheet_extents(sheets, FORECAST).select("path")
-    area = find_anchor_row(cells, FORECAST, AREA_LABEL, any_case=True, name="area_row")
-    yesterday = find_anchor_row(cells, FORECAST, YESTERDAY_LABEL, any_case=False, name="yesterday_row")
-    return forecast.join(area, "path", "left").join(yesterday, "path", "left")
+    return forecast_anchors(cells, sheets).select("path", "area_row", "yesterday_row")
 
 
 def area_blocks(cells: DataFrame, sheets: DataFrame) -> DataFrame:
     """The raw block rows of each report wide enough to hold one:
     (path, offset, area, demand, supply, loadshed)."""
-    anchors = (report_anchor_rows(cells, sheets)
-               .filter(F.col("area_row").isNotNull())
-               .join(sheet_extents(sheets, FORECAST).filter(F.col("n_cols") >= MIN_COLS).select("path"),
-                     "path", "left_semi"))
+    anchors = (forecast_anchors(cells, sheets)
+               .filter(F.col("area_row").isNotNull() & (F.col("n_cols") >= MIN_COLS)))
     block = slice_block(cells, anchors, FORECAST, anchor_col="area_row", offset=BLOCK_OFFSET,
                         height=BLOCK_HEIGHT, columns=BLOCK_COLUMNS)
     return block.select("path", F.col("block_offset").alias("offset"), "area", "demand", "supply", "loadshed")
@@ -62,23 +74,16 @@ def area_blocks(cells: DataFrame, sheets: DataFrame) -> DataFrame:
 
 def area_report_dates(cells: DataFrame, sheets: DataFrame) -> DataFrame:
     """(path, report_date, readable) for every report with a '(Yesterday)' label."""
-    labels = (report_anchor_rows(cells, sheets)
-              .filter(F.col("yesterday_row").isNotNull())
-              .select("path", "yesterday_row"))
-    values = lookup_on_rows(cells, labels, FORECAST, "yesterday_row", DATE_COL)
-    return values.select("path", cell_date("text", "ts").alias("report_date"),
-                         cell_date("text", "ts").isNotNull().alias("readable"))
+    return (report_dates(cells, forecast_anchors(cells, sheets))
+            .select("path", "report_date", F.col("report_date").isNotNull().alias("readable")))
 
 
 def _area_status(cells: DataFrame, sheets: DataFrame) -> DataFrame:
     reports = (sheets.select("path").distinct()
                .filter(has_extension(file_name_of("path"), AREA_EXTENSIONS)))
-    extent = sheet_extents(sheets, FORECAST).select("path", "n_cols")
-    anchors = report_anchor_rows(cells, sheets)
-    dates = area_report_dates(cells, sheets)
-    return (reports.join(extent, "path", "left")
-            .join(anchors, "path", "left")
-            .join(dates, "path", "left"))
+    anchors = forecast_anchors(cells, sheets)
+    return (reports.join(anchors, "path", "left")
+            .join(report_dates(cells, anchors), "path", "left"))
 
 
 def _area_reason() -> F.Column:
@@ -94,16 +99,17 @@ def area_demand_supply(cells: DataFrame, sheets: DataFrame) -> tuple[DataFrame,
 
     Returns ``(table, rejects)``: table is (path, area, demand, supply, date),
     one row per block row that has an area, demand or supply; rejects is
-    (job, path, stage, reason).
+    (job, path, stage, reason). The report date rides along with the block
+    join, so the per-report status is computed once per result.
     """
     status = _area_status(cells, sheets)
     reason = _area_reason()
     rejects = rejects_from_reasons(status, "area_demand_supply", reason)
     kept = status.filter(reason.isNull()).select("path", "area_row", F.col("report_date").alias("date"))
     block = slice_block(cells, kept, FORECAST, anchor_col="area_row", offset=BLOCK_OFFSET,
-                        height=BLOCK_HEIGHT, columns=BLOCK_COLUMNS[:3])
-    rows = block.na.drop(how="all", subset=["area", "demand", "supply"])
-    table = rows.join(kept.select("path", "date"), "path").select("path", "area", "demand", "supply", "date")
+                        height=BLOCK_HEIGHT, columns=BLOCK_COLUMNS[:3], carry=["date"])
+    table = (block.na.drop(how="all", subset=["area", "demand", "supply"])
+             .select("path", "area", "demand", "supply", "date"))
     return table, rejects
 
 

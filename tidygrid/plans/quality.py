@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidygrid.operators.grid import find_anchor_row, lookup_cell, sheet_extents
+from tidygrid.operators.grid import lookup_cell, sheet_extents
 from tidygrid.operators.rejects import collect_rejects
 from tidygrid.plans import area, generation, registry
 from tidygrid.schemas import AREA, GENERATION
@@ -30,13 +30,14 @@ def report_layout_validation(cells: DataFrame, sheets: DataFrame) -> DataFrame:
     """(path, check) for each failed layout check of each report. Checks of a
     sheet are not repeated when the sheet itself is missing."""
     paths = sheets.select("path").distinct()
-    fc = sheet_extents(sheets, area.FORECAST).select("path", F.col("n_cols").alias("fc_cols"))
+    anchors = area.forecast_anchors(cells, sheets)
+    fc = anchors.select("path", F.col("n_cols").alias("fc_cols"), "area_row")
+    dates = area.report_dates(cells, anchors).select(
+        "path", F.col("report_date").isNotNull().alias("readable"))
     yg = sheet_extents(sheets, generation.GENERATION_SHEET).select("path", F.col("n_rows").alias("yg_rows"))
-    anchor = find_anchor_row(cells, area.FORECAST, area.AREA_LABEL, name="area_row")
-    dates = area.area_report_dates(cells, sheets).select("path", "readable")
     a2 = lookup_cell(cells, generation.GENERATION_SHEET, generation.DATE_ROW, generation.DATE_COL) \
         .select("path", F.col("ts").isNotNull().alias("a2_is_date"))
-    s = (paths.join(fc, "path", "left").join(yg, "path", "left").join(anchor, "path", "left")
+    s = (paths.join(fc, "path", "left").join(yg, "path", "left")
          .join(dates, "path", "left").join(a2, "path", "left"))
     has_fc = F.col("fc_cols").isNotNull()
     has_yg = F.col("yg_rows").isNotNull()
