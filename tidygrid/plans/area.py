@@ -13,12 +13,12 @@ a skewed report's partition if one report is very large.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidygrid.functions.dates import cell_date
 from tidygrid.functions.names import file_name_of, has_extension
-from tidygrid.operators.grid import find_label_rows, lookup_on_rows, sheet_extents, slice_block
+from tidygrid.operators.grid import find_label_rows, sheet_cells, sheet_extents
 from tidygrid.operators.rejects import rejects_from_reasons
 from tidygrid.sources import tables
 
@@ -49,12 +49,47 @@ def forecast_anchors(cells: DataFrame, sheets: DataFrame) -> DataFrame:
     return extent.join(labels, "path", "left")
 
 
+def forecast_values(cells: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The cells every area job needs, in one pass and one aggregation: the
+    date cell (column D) on each report's '(Yesterday)' row and the block
+    columns J to M on its nine block rows, pivoted per (path, row).
+
+    The area table reads both the report dates and the block rows from this
+    one result, so it scans and shuffles the cell table once for both.
+    """
+    a = anchors.select("path", "area_row", "yesterday_row")
+    wanted = [DATE_COL, AREA_COL, DEMAND_COL, SUPPLY_COL, LOADSHED_COL]
+    picked = sheet_cells(cells, FORECAST).filter(F.col("col").isin(wanted))
+    row, col = F.col("row"), F.col("col")
+    in_block = F.col("area_row").isNotNull() & row.between(F.col("area_row") + BLOCK_OFFSET,
+                                                           F.col("area_row") + BLOCK_OFFSET + BLOCK_HEIGHT - 1)
+    keep = ((col == DATE_COL) & (row == F.col("yesterday_row"))) | ((col >= AREA_COL) & in_block)
+    j = picked.join(a, "path").filter(keep)
+    return (j.groupBy("path", "row", "area_row", "yesterday_row")
+            .agg(F.max(F.when(col == DATE_COL, F.col("text"))).alias("date_text"),
+                 F.max(F.when(col == DATE_COL, F.col("ts"))).alias("date_ts"),
+                 *[F.max(F.when(col == c, F.col(kind))).alias(name) for name, kind, c in BLOCK_COLUMNS]))
+
+
+def _dates_of(values: DataFrame) -> DataFrame:
+    return (values.filter(F.col("row") == F.col("yesterday_row"))
+            .select("path", cell_date("date_text", "date_ts").alias("report_date")))
+
+
+def _blocks_of(values: DataFrame) -> DataFrame:
+    in_block = F.col("area_row").isNotNull() & F.col("row").between(
+        F.col("area_row") + BLOCK_OFFSET, F.col("area_row") + BLOCK_OFFSET + BLOCK_HEIGHT - 1)
+    has_cell = F.col("area").isNotNull() | F.col("demand").isNotNull() | F.col("supply").isNotNull() \
+        | F.col("loadshed").isNotNull()
+    return (values.filter(in_block & has_cell)
+            .withColumn("offset", (F.col("row") - F.col("area_row") - BLOCK_OFFSET).cast("int")))
+
+
 def report_dates(cells: DataFrame, anchors: DataFrame) -> DataFrame:
     """(path, report_date) for the reports of ``anchors`` with a '(Yesterday)'
-    label: the date cell in column D of that row, or its text read as a date."""
-    labels = anchors.filter(F.col("yesterday_row").isNotNull()).select("path", "yesterday_row")
-    values = lookup_on_rows(cells, labels, FORECAST, "yesterday_row", DATE_COL)
-    return values.select("path", cell_date("text", "ts").alias("report_date"))
+    label and a non-blank date cell: the date cell in column D of that row,
+    or its text read as a date."""
+    return _dates_of(forecast_values(cells, anchors))
 
 
 def report_anchor_rows(cells: DataFrame, sheets: DataFrame) -> DataFrame:
@@ -65,25 +100,23 @@ def report_anchor_rows(cells: DataFrame, sheets: DataFrame) -> DataFrame:
 def area_blocks(cells: DataFrame, sheets: DataFrame) -> DataFrame:
     """The raw block rows of each report wide enough to hold one:
     (path, offset, area, demand, supply, loadshed)."""
-    anchors = (forecast_anchors(cells, sheets)
-               .filter(F.col("area_row").isNotNull() & (F.col("n_cols") >= MIN_COLS)))
-    block = slice_block(cells, anchors, FORECAST, anchor_col="area_row", offset=BLOCK_OFFSET,
-                        height=BLOCK_HEIGHT, columns=BLOCK_COLUMNS)
-    return block.select("path", F.col("block_offset").alias("offset"), "area", "demand", "supply", "loadshed")
+    anchors = forecast_anchors(cells, sheets).filter(F.col("n_cols") >= MIN_COLS)
+    return (_blocks_of(forecast_values(cells, anchors.filter(F.col("area_row").isNotNull())))
+            .select("path", "offset", "area", "demand", "supply", "loadshed"))
 
 
 def area_report_dates(cells: DataFrame, sheets: DataFrame) -> DataFrame:
     """(path, report_date, readable) for every report with a '(Yesterday)' label."""
-    return (report_dates(cells, forecast_anchors(cells, sheets))
+    anchors = forecast_anchors(cells, sheets).filter(F.col("yesterday_row").isNotNull())
+    dates = report_dates(cells, anchors)
+    return (anchors.select("path").join(dates, "path", "left")
             .select("path", "report_date", F.col("report_date").isNotNull().alias("readable")))
 
 
-def _area_status(cells: DataFrame, sheets: DataFrame) -> DataFrame:
+def _area_status(anchors: DataFrame, sheets: DataFrame, dates: DataFrame) -> DataFrame:
     reports = (sheets.select("path").distinct()
                .filter(has_extension(file_name_of("path"), AREA_EXTENSIONS)))
-    anchors = forecast_anchors(cells, sheets)
-    return (reports.join(anchors, "path", "left")
-            .join(report_dates(cells, anchors), "path", "left"))
+    return reports.join(anchors, "path", "left").join(dates, "path", "left")
 
 
 def _area_reason() -> F.Column:
@@ -99,18 +132,24 @@ def area_demand_supply(cells: DataFrame, sheets: DataFrame) -> tuple[DataFrame,
 
     Returns ``(table, rejects)``: table is (path, area, demand, supply, date),
     one row per block row that has an area, demand or supply; rejects is
-    (job, path, stage, reason). The report date rides along with the block
-    join, so the per-report status is computed once per result.
+    (job, path, stage, reason). Dates and block rows of the table come
+    from one aggregation of the needed cells (see :func:`forecast_values`).
     """
-    status = _area_status(cells, sheets)
-    reason = _area_reason()
-    rejects = rejects_from_reasons(status, "area_demand_supply", reason)
-    kept = status.filter(reason.isNull()).select("path", "area_row", F.col("report_date").alias("date"))
-    block = slice_block(cells, kept, FORECAST, anchor_col="area_row", offset=BLOCK_OFFSET,
-                        height=BLOCK_HEIGHT, columns=BLOCK_COLUMNS[:3], carry=["date"])
-    table = (block.na.drop(how="all", subset=["area", "demand", "supply"])
-             .select("path", "area", "demand", "supply", "date"))
-    return table, rejects
+    anchors = forecast_anchors(cells, sheets)
+    status = _area_status(anchors, sheets, report_dates(cells, anchors))
+    rejects = rejects_from_reasons(status, "area_demand_supply", _area_reason())
+    # The table: reports that pass the name, sheet and layout checks; the date
+    # check is applied after dating, from the same aggregated rows.
+    usable = anchors.filter(has_extension(file_name_of("path"), AREA_EXTENSIONS)
+                            & F.col("area_row").isNotNull() & (F.col("n_cols") >= MIN_COLS))
+    values = forecast_values(cells, usable)
+    # At most one date row and nine block rows per report reach this window.
+    per_report = Window.partitionBy("path")
+    dated = values.withColumn("date", F.max(F.when(F.col("row") == F.col("yesterday_row"),
+                                                   cell_date("date_text", "date_ts"))).over(per_report))
+    readable = F.col("yesterday_row").isNull() | F.col("date").isNotNull()
+    rows = _blocks_of(dated).filter(readable).na.drop(how="all", subset=["area", "demand", "supply"])
+    return rows.select("path", "area", "demand", "supply", "date"), rejects
 
 
 # Jobs over a folder of tables -------------------------------------------------

@@ -8,12 +8,12 @@ hourly log below the measures never leaves the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidygrid.functions.dates import name_prefix_date
 from tidygrid.functions.names import contains_ci, file_name_of, folder_of, has_extension, strip_ws
-from tidygrid.operators.grid import column_records, lookup_cell, sheet_extents, transpose_measures
+from tidygrid.operators.grid import column_records, lookup_cell, sheet_cells, sheet_extents
 from tidygrid.operators.rejects import rejects_from_reasons
 from tidygrid.schemas import MEASURE_NAMES
 from tidygrid.sources import tables
@@ -45,13 +45,26 @@ def generation_records(cells: DataFrame, sheets: DataFrame, reports: DataFrame |
         keep = reports.select("path")
         cells = cells.join(keep, "path", "left_semi")
         extents = sheets.join(keep, "path", "left_semi")
-    columns = column_records(extents, GENERATION_SHEET, first_col=1, min_rows=MIN_ROWS)
-    measures = transpose_measures(cells, GENERATION_SHEET, key_row=NAME_ROW,
-                                  measure_rows=MEASURE_ROWS, first_col=1)
-    dates = (lookup_cell(cells, GENERATION_SHEET, DATE_ROW, DATE_COL)
-             .select("path", F.to_date("ts").alias("date")))
-    return (columns.join(measures, ["path", "col"], "left")
-            .join(dates, "path", "left")
+    # Column stubs from the sheet extent (blank columns are records too) are
+    # unioned with the cells of the eight rows read, and one aggregation per
+    # (path, col) merges them; cell A2 lands in the col-0 group. A window per
+    # report then hands its date to every column: its input is one row per
+    # sheet column, bounded by the sheet's width, not by the report's cells.
+    stubs = (column_records(extents, GENERATION_SHEET, first_col=1, min_rows=MIN_ROWS)
+             .withColumn("_stub", F.lit(True)))
+    rows = [DATE_ROW, NAME_ROW] + [r for _, r in MEASURE_ROWS]
+    picked = (sheet_cells(cells, GENERATION_SHEET).filter(F.col("row").isin(rows))
+              .select("path", "col", "row", "text", "num", "ts"))
+    row = F.col("row")
+    per_col = picked.unionByName(stubs, allowMissingColumns=True).groupBy("path", "col").agg(
+        F.max("_stub").alias("_stub"),
+        F.max(F.when(row == DATE_ROW, F.col("ts"))).alias("_a2"),
+        F.max(F.when(row == NAME_ROW, F.col("text"))).alias("key"),
+        *[F.max(F.when(row == r, F.col("num"))).alias(name) for name, r in MEASURE_ROWS])
+    per_report = Window.partitionBy("path")
+    dated = per_col.withColumn(
+        "date", F.to_date(F.max(F.when(F.col("col") == DATE_COL, F.col("_a2"))).over(per_report)))
+    return (dated.filter(F.col("_stub") & (F.col("col") >= 1))
             .select("path", "col", "date", F.col("key").alias("power_plant_name"), *MEASURE_NAMES))
 
 
@@ -74,7 +87,13 @@ def plant_generation(cells: DataFrame, sheets: DataFrame, start: str = DEFAULT_S
               .when(F.col("n_rows").isNull(), F.lit("no_generation_sheet"))
               .when(F.col("n_rows") < MIN_ROWS, F.lit("too_few_rows")))
     rejects = rejects_from_reasons(status, "plant_generation", reason)
-    kept = status.filter(reason.isNull()).select("path")
+    # The reports kept are a plain filter of the sheet rows (copies of a row
+    # are identical), so pruning the cells needs no aggregation or shuffle.
+    name_date = name_prefix_date(file_name_of("path"))
+    kept = (sheets.filter((F.col("sheet") == GENERATION_SHEET) & (F.col("n_rows") >= MIN_ROWS)
+                          & has_extension(file_name_of("path"), extensions)
+                          & (name_date >= F.lit(start).cast("date")))
+            .select("path"))
     return generation_records(cells, sheets, kept), rejects
 
 
@@ -125,7 +144,6 @@ def plant_energy_monthly(generation: DataFrame) -> DataFrame:
 
 def top_plants_by_energy(monthly: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` plants with most energy in each month (a top-k report)."""
-    from pyspark.sql import Window
     w = Window.partitionBy("month").orderBy(F.col("energy_kwh").desc_nulls_last(), F.col("plant").asc())
     return (monthly.withColumn("rank", F.row_number().over(w))
             .filter(F.col("rank") <= k)

@@ -16,12 +16,8 @@ from tidygrid.functions.dates import dmy_name_date, name_prefix_date, ymd_name_d
 from tidygrid.functions.names import (canonical_file_name, folder_of, has_extension, is_canonical_name,
                                       is_duplicate_copy, normalize_report_label, original_of_copy)
 from tidygrid.operators.windows import contested_targets
-from tidygrid.session import broadcast_if_small
 from tidygrid.sources import tables
 
-# The hand-kept override list is small and does not grow with the archive;
-# above this many rows it is joined by shuffle instead.
-OVERRIDES_BROADCAST_ROWS = 100_000
 # Folder listed by the listing job when none is given.
 DEFAULT_LISTING_FOLDER = "/data/reports/zone00a/daily/"
 DEFAULT_EXTENSIONS = (".xls", ".xlsm")
@@ -58,8 +54,9 @@ def filter_from_date(files: DataFrame, start: str = DEFAULT_START) -> tuple[Data
 
 
 def _plan_base(files: DataFrame, overrides: DataFrame) -> DataFrame:
-    ov = broadcast_if_small(resolve_overrides(overrides).withColumnRenamed("target_name", "_ov"),
-                            OVERRIDES_BROADCAST_ROWS)
+    # The override list is small and fixed; the planner broadcasts it from its
+    # measured size, and would shuffle it if it ever grew past the threshold.
+    ov = resolve_overrides(overrides).withColumnRenamed("target_name", "_ov")
     d = (files.select("path", "file_name").join(ov, "file_name", "left")
          .withColumn("folder", folder_of("path"))
          .withColumn("_date", dmy_name_date("file_name")))

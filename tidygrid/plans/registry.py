@@ -16,7 +16,6 @@ from tidygrid.functions.names import clean_area_label, contains_ci, file_name_of
 from tidygrid.operators.grid import lookup_cell, read_header_table
 from tidygrid.operators.windows import carry_group_label, first_seen, latest_by
 from tidygrid.plans import generation as gen
-from tidygrid.session import broadcast_if_small
 from tidygrid.sources import tables
 from tidygrid.sources.registry import parse_registry_lines
 
@@ -30,9 +29,6 @@ SUBTOTAL = "total"
 REGISTRY_EXTENSIONS = (".xls", ".xlsm")
 # Cell B2 of the Forecast sheet holds the report date.
 REPORT_DATE_ROW, REPORT_DATE_COL = 1, 1
-# The registry a report plant is matched against is fixed in size; above this
-# many rows it is joined by shuffle instead of broadcast.
-REGISTRY_BROADCAST_ROWS = 100_000
 
 REGISTRY_COLUMNS = ["power_station", "area", "fuel_type", "installed_capacity",
                     "present_capacity", "producer", "file_name", "row"]
@@ -155,12 +151,12 @@ def _matched_generation(generation: DataFrame, published: DataFrame) -> DataFram
     matches (trimmed, white space collapsed, case ignored)."""
     plants = generation.filter(F.col("power_plant_name").isNotNull()
                                & ~contains_ci("power_plant_name", "total"))
-    reg = broadcast_if_small(
-        published.select(match_key("power_station").alias("_k"),
-                         F.col("power_station").alias("r_power_station"),
-                         F.col("fuel_type").alias("r_fuel_type"),
-                         F.col("present_capacity").alias("r_present_capacity")),
-        REGISTRY_BROADCAST_ROWS)
+    # The published registry is small and fixed; the planner broadcasts it from
+    # its measured size (and would shuffle it past the threshold).
+    reg = published.select(match_key("power_station").alias("_k"),
+                           F.col("power_station").alias("r_power_station"),
+                           F.col("fuel_type").alias("r_fuel_type"),
+                           F.col("present_capacity").alias("r_present_capacity"))
     return plants.withColumn("_k", match_key("power_plant_name")).join(reg, "_k", "left")
 
 

@@ -1,5 +1,5 @@
-"""Session helpers: a sensible session for these jobs, lineage cutting and
-size-checked broadcasts."""
+"""Session helpers: a sensible session for these jobs, the checkpoint folder,
+and cutting lineage."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings every job here relies on: UTC so dates never shift, AQE so joins
 # and skewed partitions are re-planned from runtime sizes.
@@ -75,13 +74,3 @@ def materialize(df: DataFrame) -> DataFrame:
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Hint a broadcast only after checking the side really is small.
-
-    The count is bounded by ``max_rows + 1`` rows, so the check itself stays
-    cheap; a larger side is returned unchanged and joined by shuffle.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
