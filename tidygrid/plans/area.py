@@ -66,7 +66,8 @@ def forecast_values(cells: DataFrame, anchors: DataFrame) -> DataFrame:
     keep = ((col == DATE_COL) & (row == F.col("yesterday_row"))) | ((col >= AREA_COL) & in_block)
     j = picked.join(a, "path").filter(keep)
     return (j.groupBy("path", "row", "area_row", "yesterday_row")
-            .agg(F.max(F.when(col == DATE_COL, F.col("text"))).alias("date_text"),
+            .agg(F.max(F.when(col >= AREA_COL, F.lit(True))).alias("has_block_cell"),
+                 F.max(F.when(col == DATE_COL, F.col("text"))).alias("date_text"),
                  F.max(F.when(col == DATE_COL, F.col("ts"))).alias("date_ts"),
                  *[F.max(F.when(col == c, F.col(kind))).alias(name) for name, kind, c in BLOCK_COLUMNS]))
 
@@ -79,9 +80,7 @@ def _dates_of(values: DataFrame) -> DataFrame:
 def _blocks_of(values: DataFrame) -> DataFrame:
     in_block = F.col("area_row").isNotNull() & F.col("row").between(
         F.col("area_row") + BLOCK_OFFSET, F.col("area_row") + BLOCK_OFFSET + BLOCK_HEIGHT - 1)
-    has_cell = F.col("area").isNotNull() | F.col("demand").isNotNull() | F.col("supply").isNotNull() \
-        | F.col("loadshed").isNotNull()
-    return (values.filter(in_block & has_cell)
+    return (values.filter(in_block & F.col("has_block_cell"))
             .withColumn("offset", (F.col("row") - F.col("area_row") - BLOCK_OFFSET).cast("int")))
 
 
