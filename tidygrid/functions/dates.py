@@ -121,3 +121,9 @@ def text_date(text: ColumnOrName) -> Column:
 def cell_date(text: ColumnOrName, ts: ColumnOrName) -> Column:
     """Day of a date cell, else the cell's text read as a date."""
     return F.coalesce(_no_year_zero(F.to_date(_col(ts))), text_date(text))
+
+
+# The names these readings go by in the archive jobs.
+parse_dmy_date = dmy_name_date
+parse_ymd_date = ymd_name_date
+parse_cell_date = cell_date

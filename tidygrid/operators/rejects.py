@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidygrid.operators.sets import union_reports
+
 # Stage of each reason, in the order checks are made.
 STAGE_OF_REASON = {
     "bad_name_date": "name",
@@ -41,9 +43,7 @@ def rejects_from_reasons(status: DataFrame, job: str, reason: Column) -> DataFra
 def collect_rejects(*rejects: DataFrame) -> DataFrame:
     """One reject list from several stages or jobs; per (job, path) the
     earliest stage is kept, combined map-side by ``min_by``."""
-    allr = rejects[0]
-    for r in rejects[1:]:
-        allr = allr.unionByName(r, allowMissingColumns=True)
+    allr = union_reports(*rejects)
     order = F.lit(len(STAGE_ORDER))
     for i, s in reversed(list(enumerate(STAGE_ORDER))):
         order = F.when(F.col("stage") == s, F.lit(i)).otherwise(order)

@@ -77,3 +77,14 @@ def contested_targets(claims: DataFrame, existing: DataFrame, *, scope: str, tar
             .join(existing.select(scope, F.col(existing_name).alias(target)).distinct(),
                   [scope, target], "left_semi"))
     return many.unionByName(held).distinct()
+
+
+def resolve_name_collisions(claims: DataFrame, existing: DataFrame, *, scope: str = "folder",
+                            target: str = "target_name", existing_name: str = "file_name",
+                            out: str = "collides") -> DataFrame:
+    """``claims`` with a boolean ``out``: true when the claimed ``target`` is
+    already held by an ``existing`` name in the same ``scope`` or is claimed
+    by more than one row there; nobody gets a contested name."""
+    hits = contested_targets(claims, existing, scope=scope, target=target,
+                             existing_name=existing_name).withColumn(out, F.lit(True))
+    return claims.join(hits, [scope, target], "left").fillna(False, [out])

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tidygrid.functions.dates import cell_date
 from tidygrid.functions.names import file_name_of, has_extension
 from tidygrid.operators.grid import find_label_rows, sheet_cells, sheet_extents
+from tidygrid.operators.filters import drop_blank_rows
 from tidygrid.operators.rejects import rejects_from_reasons
 from tidygrid.sources import tables
 
@@ -147,7 +148,7 @@ def area_demand_supply(cells: DataFrame, sheets: DataFrame) -> tuple[DataFrame,
     dated = values.withColumn("date", F.max(F.when(F.col("row") == F.col("yesterday_row"),
                                                    cell_date("date_text", "date_ts"))).over(per_report))
     readable = F.col("yesterday_row").isNull() | F.col("date").isNotNull()
-    rows = _blocks_of(dated).filter(readable).na.drop(how="all", subset=["area", "demand", "supply"])
+    rows = drop_blank_rows(_blocks_of(dated).filter(readable), ["area", "demand", "supply"], how="all")
     return rows.select("path", "area", "demand", "supply", "date"), rejects
 
 

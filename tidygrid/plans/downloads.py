@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidygrid.functions.dates import ymd_name_date
 from tidygrid.functions.names import folder_of, listing_of, zone_of
 from tidygrid.operators import links as L
+from tidygrid.operators.joins import new_downloads
 from tidygrid.plans.naming import file_days
 from tidygrid.sources import tables
 
@@ -49,12 +50,12 @@ def daily_download_manifest(pages: DataFrame, seeds: DataFrame, files: DataFrame
     """Daily report links still to fetch: names neither held in the seed's
     zone folder nor listed earlier on the walk (first by page_no, then pos)."""
     links = _walk_links(pages, seeds, "daily")
-    held = files.select(zone_of(folder_of("path")).alias("archive"),
-                        listing_of(folder_of("path")).alias("listing"), "file_name").distinct()
-    new = links.join(held, ["archive", "listing", "file_name"], "left_anti")
-    first = (new.groupBy("seed_id", "file_name")
-             .agg(F.min(F.struct("page_no", "pos", "url")).alias("f")))
-    return first.select("seed_id", "f.page_no", "f.pos", "f.url", "file_name")
+    held = (files.select(zone_of(folder_of("path")).alias("archive"),
+                         listing_of(folder_of("path")).alias("listing"), "file_name")
+            .join(seeds.select("seed_id", "archive", "listing"), ["archive", "listing"]))
+    fresh = new_downloads(links.select("seed_id", "page_no", "pos", "url", "file_name"),
+                          held.select("seed_id", "file_name"), scope=["seed_id"], order=["page_no", "pos"])
+    return fresh.select("seed_id", "page_no", "pos", "url", "file_name")
 
 
 def monthly_download_manifest(pages: DataFrame, seeds: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tidygrid.functions.dates import dmy_name_date, name_prefix_date, ymd_name_date, ymd_shape
 from tidygrid.functions.names import (canonical_file_name, folder_of, has_extension, is_canonical_name,
                                       is_duplicate_copy, normalize_report_label, original_of_copy)
-from tidygrid.operators.windows import contested_targets
+from tidygrid.operators.joins import apply_name_overrides
+from tidygrid.operators.windows import contested_targets, resolve_name_collisions
 from tidygrid.sources import tables
 
 # Folder listed by the listing job when none is given.
@@ -56,8 +57,8 @@ def filter_from_date(files: DataFrame, start: str = DEFAULT_START) -> tuple[Data
 def _plan_base(files: DataFrame, overrides: DataFrame) -> DataFrame:
     # The override list is small and fixed; the planner broadcasts it from its
     # measured size, and would shuffle it if it ever grew past the threshold.
-    ov = resolve_overrides(overrides).withColumnRenamed("target_name", "_ov")
-    d = (files.select("path", "file_name").join(ov, "file_name", "left")
+    ov = resolve_overrides(overrides)
+    d = (apply_name_overrides(files.select("path", "file_name"), ov, out="_ov")
          .withColumn("folder", folder_of("path"))
          .withColumn("_date", dmy_name_date("file_name")))
     base = (F.when(is_canonical_name("file_name"), F.lit("keep"))
@@ -86,11 +87,14 @@ def rename_plan(files: DataFrame, overrides: DataFrame) -> DataFrame:
     turns every claimant into a collision; the target is still reported.
     """
     base = _plan_base(files, overrides)
-    contested = _contested(base, files).withColumn("_hit", F.lit(True))
-    j = base.join(contested, ["folder", "target_name"], "left")
-    action = (F.when(F.col("base_action").isin("override", "rename") & F.col("_hit"), F.lit("collision"))
-              .otherwise(F.col("base_action")))
-    return j.select("path", "file_name", action.alias("action"), "target_name")
+    existing = files.select(folder_of("path").alias("folder"), "file_name")
+    claims = base.filter(F.col("base_action").isin("override", "rename"))
+    judged = resolve_name_collisions(claims, existing, scope="folder", target="target_name",
+                                     existing_name="file_name", out="_hit")
+    action = F.when(F.col("_hit"), F.lit("collision")).otherwise(F.col("base_action"))
+    others = base.filter(~F.col("base_action").isin("override", "rename"))
+    return (judged.select("path", "file_name", action.alias("action"), "target_name")
+            .unionByName(others.select("path", "file_name", F.col("base_action").alias("action"), "target_name")))
 
 
 def rename_collisions(files: DataFrame, overrides: DataFrame) -> DataFrame:
@@ -123,6 +127,12 @@ def missing_dates(days: DataFrame, date_col: str, by: Sequence[str]) -> DataFram
     return calendar.join(present, [*by, "missing_date"], "left_anti")
 
 
+def coverage_report(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """First and last day, missing days and impossible-date files of every
+    folder: (span, missing, rejects)."""
+    return coverage_span(files), coverage_missing_days(files), coverage_rejects(files)
+
+
 def coverage_span(files: DataFrame) -> DataFrame:
     return date_span(file_days(files), "day", ["folder"]).select("folder", "start_date", "end_date")
 

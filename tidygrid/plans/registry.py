@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidygrid.functions.names import clean_area_label, contains_ci, file_name_of, has_extension, match_key
+from tidygrid.operators.filters import drop_subtotal_rows
 from tidygrid.operators.grid import lookup_cell, read_header_table
+from tidygrid.operators.sets import union_reports
 from tidygrid.operators.windows import carry_group_label, first_seen, latest_by
 from tidygrid.plans import generation as gen
 from tidygrid.sources import tables
@@ -49,7 +51,7 @@ def label_areas(rows: DataFrame, direction: str = "forward") -> DataFrame:
     marker = F.when(contains_ci("name", MARKER), clean_area_label("name"))
     labeled = carry_group_label(rows, key="path", order="row", marker_label=marker,
                                 direction=direction, out="area")
-    return labeled.filter(~contains_ci("name", SUBTOTAL))
+    return drop_subtotal_rows(labeled, "name", SUBTOTAL)
 
 
 def area_labels(cells: DataFrame, sheets: DataFrame, direction: str = "forward") -> DataFrame:
@@ -257,7 +259,7 @@ def unregistered_generators_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def plant_name_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     cells, sheets = _inputs(spark, data_dir)
-    names = (plant_table_rows(cells, sheets).select("name")
-             .unionByName(gen.plant_generation(cells, sheets)[0].select(F.col("power_plant_name").alias("name")))
-             .unionByName(_published(spark, data_dir).select(F.col("power_station").alias("name"))))
+    names = union_reports(plant_table_rows(cells, sheets).select("name"),
+                          gen.plant_generation(cells, sheets)[0].select(F.col("power_plant_name").alias("name")),
+                          _published(spark, data_dir).select(F.col("power_station").alias("name")))
     return plant_name_clusters(names)

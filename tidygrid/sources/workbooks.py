@@ -298,6 +298,14 @@ def decode_workbooks(files: DataFrame, sheet_names: Sequence[str] = DEFAULT_SHEE
     return files.select("path", "content").mapInPandas(_decode_batches(tuple(sheet_names)), DECODED)
 
 
+def read_workbook_cells(files: DataFrame, sheet_names: Sequence[str] = DEFAULT_SHEETS
+                        ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(cells, sheets, rejects) of workbook files (path, content). The three
+    are views of one decode; materialize it first when reading more than one
+    of them, so each file is decoded once."""
+    return split_decoded(decode_workbooks(files, sheet_names))
+
+
 def split_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(cells, sheets, rejects) from a tagged decode."""
     cells = decoded.filter(F.col("kind") == "cell").select("path", "sheet", "row", "col", "text", "num", "ts")
