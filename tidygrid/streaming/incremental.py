@@ -36,6 +36,13 @@ from tidygrid.session import scratch_path
 from tidygrid.sources import tables
 
 BATCH_COL = "batch_id"
+BUCKET_COL = "bucket"
+# Hash buckets of the staged cells; a batch rereads only its reports' buckets.
+DEFAULT_BUCKETS = 64
+
+
+def _bucket(path, buckets: int):
+    return F.pmod(F.xxhash64(path), F.lit(buckets)).cast("int")
 
 
 def cell_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -61,7 +68,8 @@ def _latest_per_path(result_dir: str, spark: SparkSession) -> DataFrame:
 
 
 def maintain_per_report(cells: DataFrame, sheets: DataFrame, compute: Callable[[DataFrame, DataFrame], DataFrame],
-                        state_dir: str, *, cell_filter=None, schema=None) -> Callable[[], DataFrame]:
+                        state_dir: str, *, cell_filter=None, schema=None,
+                        buckets: int = DEFAULT_BUCKETS) -> Callable[[], DataFrame]:
     """Run a per-report job incrementally over the cell stream ``cells``.
 
     ``compute(cells, sheets)`` is the batch job; it must give rows with a
@@ -76,13 +84,20 @@ def maintain_per_report(cells: DataFrame, sheets: DataFrame, compute: Callable[[
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         # Written under the batch id (a partition folder): a replayed batch
-        # replaces its own files.
-        batch.write.mode("overwrite").parquet(f"{staged_dir}/{BATCH_COL}={batch_id}")
+        # replaces its own files. Within it, cells are partitioned by a hash
+        # bucket of their report, so recomputing the touched reports reads
+        # only their buckets of the staged history (partition pruning).
+        (batch.withColumn(BUCKET_COL, _bucket(F.col("path"), buckets))
+         .write.mode("overwrite").partitionBy(BUCKET_COL)
+         .parquet(f"{staged_dir}/{BATCH_COL}={batch_id}"))
         s = batch.sparkSession
-        touched = s.read.parquet(f"{staged_dir}/{BATCH_COL}={batch_id}").select("path").distinct()
-        all_cells = (s.read.parquet(staged_dir).drop(BATCH_COL)
-                     .join(touched, "path", "left_semi"))
-        result = compute(all_cells, sheets.join(touched, "path", "left_semi"))
+        touched = s.read.parquet(f"{staged_dir}/{BATCH_COL}={batch_id}").select("path", BUCKET_COL).distinct()
+        wanted = [r[0] for r in touched.select(BUCKET_COL).distinct().collect()]
+        staged = s.read.parquet(staged_dir)
+        all_cells = (staged.filter(F.col(BUCKET_COL).isin(wanted))
+                     .join(touched, ["path", BUCKET_COL], "left_semi")
+                     .drop(BATCH_COL, BUCKET_COL))
+        result = compute(all_cells, sheets.join(touched.select("path"), "path", "left_semi"))
         result.write.mode("overwrite").parquet(f"{result_dir}/{BATCH_COL}={batch_id}")
 
     query = (relevant.writeStream.foreachBatch(each_batch)
