@@ -103,3 +103,18 @@ def test_no_two_renames_share_a_target(spark, names):
     assert len(renamed) == len(set(renamed))
     assert not set(renamed) & set(names)
     assert plan.count() == len(names)
+
+
+def test_export_reads_back_unchanged(spark, data_root, scratch):
+    from tidygrid.plans import quality
+    from tidygrid.schemas import GENERATION, REGISTRY_OUT
+    d = f"{data_root}/sf0.001"
+    cells, sheets = tables.cells(spark, d), tables.sheets(spark, d)
+    counts = dict(collect_set(quality.export_tidy_tables(spark, cells, sheets, f"{scratch}/out"), "table", "rows"))
+    assert counts == {"area_demand_supply": area.area_demand_supply(cells, sheets)[0].count(),
+                      "plant_generation": generation.plant_generation(cells, sheets)[0].count(),
+                      "plant_registry": registry.plant_registry(cells, sheets).count()}
+    back = read_csv(spark, f"{scratch}/out/plant_registry", REGISTRY_OUT)
+    assert collect_set(back) == collect_set(registry.plant_registry(cells, sheets))
+    gen_back = read_csv(spark, f"{scratch}/out/plant_generation", GENERATION)
+    assert collect_set(gen_back) == collect_set(generation.plant_generation(cells, sheets)[0])

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tidygrid.operators.grid import lookup_cell, sheet_extents
 from tidygrid.operators.rejects import collect_rejects
 from tidygrid.plans import area, generation, registry
-from tidygrid.schemas import AREA, GENERATION
-from tidygrid.session import scratch_path
+from tidygrid.schemas import AREA, GENERATION, REGISTRY_OUT
+from tidygrid.session import materialize, scratch_path
 from tidygrid.sources import tables
 from tidygrid.sources.csv import read_csv, write_csv
 
@@ -54,20 +54,58 @@ def report_layout_validation(cells: DataFrame, sheets: DataFrame) -> DataFrame:
     return (s.select("path", F.explode(F.array_compact(checks)).alias("check")))
 
 
+def write_area_demand_supply(cells: DataFrame, sheets: DataFrame, out_dir: str) -> dict[str, str]:
+    """Run the area job and write its table and its rejects as CSV folders
+    below ``out_dir``, replacing earlier output. Returns the folders."""
+    table, rejects = area.area_demand_supply(cells, sheets)
+    base = out_dir.rstrip("/")
+    out = {"area_demand_supply": f"{base}/area_demand_supply", "rejects": f"{base}/area_demand_supply_rejects"}
+    write_csv(table, out["area_demand_supply"])
+    write_csv(rejects, out["rejects"], single_file=True)
+    return out
+
+
+def write_plant_generation(cells: DataFrame, sheets: DataFrame, out_dir: str) -> dict[str, str]:
+    """Run the generation job and write its table and rejects as CSV folders."""
+    table, rejects = generation.plant_generation(cells, sheets)
+    base = out_dir.rstrip("/")
+    out = {"plant_generation": f"{base}/plant_generation", "rejects": f"{base}/plant_generation_rejects"}
+    write_csv(table, out["plant_generation"])
+    write_csv(rejects, out["rejects"], single_file=True)
+    return out
+
+
+def write_plant_registry(cells: DataFrame, sheets: DataFrame, out_dir: str) -> dict[str, str]:
+    """Run the registry job and write the registry and its first-seen log
+    (file_name, power_station) as CSV folders. The registry is checkpointed
+    first, so both files come from one computation."""
+    reg = materialize(registry.plant_registry(cells, sheets))
+    base = out_dir.rstrip("/")
+    out = {"plant_registry": f"{base}/plant_registry", "log": f"{base}/plant_first_seen_log"}
+    write_csv(reg, out["plant_registry"])
+    write_csv(registry.plant_first_seen_log(reg).select("file_name", "power_station"), out["log"])
+    return out
+
+
+def write_registry_upsert(published: DataFrame, cells: DataFrame, sheets: DataFrame, out_dir: str) -> str:
+    """Write the published registry merged with the reports' latest values."""
+    path = f"{out_dir.rstrip('/')}/registry_upsert_latest"
+    write_csv(registry.registry_upsert_latest(published, cells, sheets), path)
+    return path
+
+
 def export_tidy_tables(spark: SparkSession, cells: DataFrame, sheets: DataFrame, out_dir: str) -> DataFrame:
     """Write the area, generation and registry tables as CSV folders below
     ``out_dir`` (replacing earlier output) and return (table, rows) counted
     from the files read back."""
-    area_rows, _ = area.area_demand_supply(cells, sheets)
-    gen_rows, _ = generation.plant_generation(cells, sheets)
-    reg_rows = registry.plant_registry(cells, sheets)
-    base = out_dir.rstrip("/")
-    written = {"area_demand_supply": (area_rows, AREA), "plant_generation": (gen_rows, GENERATION),
-               "plant_registry": (reg_rows, reg_rows.schema)}
+    written = {
+        "area_demand_supply": (write_area_demand_supply(cells, sheets, out_dir)["area_demand_supply"], AREA),
+        "plant_generation": (write_plant_generation(cells, sheets, out_dir)["plant_generation"], GENERATION),
+        "plant_registry": (write_plant_registry(cells, sheets, out_dir)["plant_registry"], REGISTRY_OUT),
+    }
     counts = None
-    for name, (df, schema) in written.items():
-        write_csv(df, f"{base}/{name}")
-        back = read_csv(spark, f"{base}/{name}", schema)
+    for name, (folder, schema) in written.items():
+        back = read_csv(spark, folder, schema)
         c = back.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts

@@ -52,3 +52,14 @@ REGISTRY = T.StructType([
     T.StructField("present_capacity", T.IntegerType()),
     T.StructField("producer", T.StringType()),
 ])
+
+REGISTRY_OUT = T.StructType([
+    T.StructField("power_station", T.StringType()),
+    T.StructField("area", T.StringType()),
+    T.StructField("fuel_type", T.StringType()),
+    T.StructField("installed_capacity", T.DoubleType()),
+    T.StructField("present_capacity", T.DoubleType()),
+    T.StructField("producer", T.StringType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("row", T.IntegerType()),
+])
