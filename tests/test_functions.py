@@ -59,11 +59,11 @@ def test_name_prefix_date(spark, name, expected):
 def test_cell_date_formats(spark):
     rows = [("2020-06-15", None), ("05/03/2021", None), ("13/03/2021", None), ("5-Jun-2020", None),
             ("see note", None), (None, None), ("2020-05-29 00:00:00", dt.datetime(2020, 5, 29)),
-            ("5.3.2021", None), ("0000-01-01", None)]
+            ("5.3.2021", None), ("0000-01-01", None), ("2020-06-14 00:00:00", None)]
     df = spark.createDataFrame(rows, "text string, ts timestamp_ntz")
     got = [r[0] for r in df.select(dates.cell_date("text", "ts")).collect()]
     assert got == [D(2020, 6, 15), D(2021, 5, 3), D(2021, 3, 13), D(2020, 6, 5), None, None,
-                   D(2020, 5, 29), D(2021, 5, 3), None]
+                   D(2020, 5, 29), D(2021, 5, 3), None, None]
 
 
 def test_canonical_and_duplicate(spark):

@@ -112,10 +112,7 @@ CELL_DATE_FORMATS = ("yyyy-MM-dd", "M/d/yyyy", "M-d-yyyy", "M.d.yyyy",
 def text_date(text: ColumnOrName) -> Column:
     """Date typed as text, by the fixed format list; null when unreadable."""
     t = F.regexp_replace(_col(text), r"(?U)^\s+|\s+$", "")
-    iso = F.regexp_extract(t, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?$", 1)
-    parsed = [F.try_to_date(F.nullif(iso, F.lit("")), CELL_DATE_FORMATS[0])]
-    parsed += [F.try_to_date(t, f) for f in CELL_DATE_FORMATS[1:]]
-    return _no_year_zero(F.coalesce(*parsed))
+    return _no_year_zero(F.coalesce(*[F.try_to_date(t, f) for f in CELL_DATE_FORMATS]))
 
 
 def cell_date(text: ColumnOrName, ts: ColumnOrName) -> Column:

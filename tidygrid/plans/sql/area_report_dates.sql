@@ -8,8 +8,7 @@ v AS (SELECT y.path, max(c.text) AS text, max(c.ts) AS ts
 p AS (SELECT path, trim(text) AS t, ts FROM v),
 d AS (SELECT path, CAST(coalesce(
         CASE WHEN year(ts) >= 1 THEN CAST(ts AS DATE) END,
-        CASE WHEN regexp_matches(t, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$')
-             THEN CAST(try_strptime(substr(t, 1, 10), '%Y-%m-%d') AS DATE) END,
+        CAST(try_strptime(t, '%Y-%m-%d') AS DATE),
         CAST(try_strptime(t, '%m/%d/%Y') AS DATE),
         CAST(try_strptime(t, '%m-%d-%Y') AS DATE),
         CAST(try_strptime(t, '%m.%d.%Y') AS DATE),
