@@ -105,7 +105,7 @@ def fuel_requirement_estimate(area_rows: DataFrame, generation: DataFrame, publi
     that fuel's fuel cost per kWh over the same week."""
     fc = (area_demand_forecast(area_rows).groupBy("forecast_date")
           .agg(F.sum("forecast_mw").alias("demand_mw")))
-    m = reg._matched_generation(generation, published).filter(F.col("date").isNotNull())
+    m = reg.matched_generation(generation, published).filter(F.col("date").isNotNull())
     fuel = F.when(F.col("r_power_station").isNull(), F.lit("unregistered")).otherwise(F.col("r_fuel_type"))
     daily = (m.groupBy("date", fuel.alias("fuel_type"))
              .agg(F.sum("energy_produced_kwh").alias("e"), F.sum("fuel_cost").alias("c"))

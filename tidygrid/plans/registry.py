@@ -148,7 +148,7 @@ def plant_capacity_history(cells: DataFrame, sheets: DataFrame) -> DataFrame:
             .select("power_station", "valid_from", "valid_to", "present_capacity"))
 
 
-def _matched_generation(generation: DataFrame, published: DataFrame) -> DataFrame:
+def matched_generation(generation: DataFrame, published: DataFrame) -> DataFrame:
     """Plant generation rows with the registry row whose loose name key
     matches (trimmed, white space collapsed, case ignored)."""
     plants = generation.filter(F.col("power_plant_name").isNotNull()
@@ -163,14 +163,14 @@ def _matched_generation(generation: DataFrame, published: DataFrame) -> DataFram
 
 
 def daily_fuel_mix(generation: DataFrame, published: DataFrame) -> DataFrame:
-    m = _matched_generation(generation, published)
+    m = matched_generation(generation, published)
     fuel = F.when(F.col("r_power_station").isNull(), F.lit("unregistered")).otherwise(F.col("r_fuel_type"))
     return (m.groupBy("date", fuel.alias("fuel_type"))
             .agg(F.sum("energy_produced_kwh").alias("energy_kwh")))
 
 
 def plant_capacity_factor(generation: DataFrame, published: DataFrame) -> DataFrame:
-    m = _matched_generation(generation, published).filter(
+    m = matched_generation(generation, published).filter(
         (F.col("r_present_capacity") > 0) & F.col("energy_produced_kwh").isNotNull())
     cf = F.col("energy_produced_kwh") / (F.col("r_present_capacity") * F.lit(1000.0 * 24))
     return m.select("path", "col", F.col("r_power_station").alias("power_station"), "date",
@@ -178,7 +178,7 @@ def plant_capacity_factor(generation: DataFrame, published: DataFrame) -> DataFr
 
 
 def unregistered_generators(generation: DataFrame, published: DataFrame) -> DataFrame:
-    m = _matched_generation(generation, published).filter(F.col("r_power_station").isNull())
+    m = matched_generation(generation, published).filter(F.col("r_power_station").isNull())
     return (m.groupBy("power_plant_name")
             .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
                  F.countDistinct("path").alias("reports")))

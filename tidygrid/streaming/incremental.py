@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 from tidygrid.functions.names import file_name_of, folder_of, has_extension
 from tidygrid.operators.windows import first_seen
 from tidygrid.plans import area, generation, registry
-from tidygrid.schemas import AREA, GENERATION
 from tidygrid.session import scratch_path
 from tidygrid.sources import tables
 
@@ -68,7 +67,7 @@ def _latest_per_path(result_dir: str, spark: SparkSession) -> DataFrame:
 
 
 def maintain_per_report(cells: DataFrame, sheets: DataFrame, compute: Callable[[DataFrame, DataFrame], DataFrame],
-                        state_dir: str, *, cell_filter=None, schema=None,
+                        state_dir: str, *, cell_filter=None,
                         buckets: int = DEFAULT_BUCKETS) -> Callable[[], DataFrame]:
     """Run a per-report job incrementally over the cell stream ``cells``.
 
@@ -100,21 +99,17 @@ def maintain_per_report(cells: DataFrame, sheets: DataFrame, compute: Callable[[
         result = compute(all_cells, sheets.join(touched.select("path"), "path", "left_semi"))
         result.write.mode("overwrite").parquet(f"{result_dir}/{BATCH_COL}={batch_id}")
 
+    # An empty result of the job's own schema, written once, makes the result
+    # readable even before (or without) any batch.
+    empty = compute(spark.createDataFrame([], cells.schema), sheets.limit(0))
+    empty.write.mode("ignore").parquet(f"{result_dir}/{BATCH_COL}=-1")
     query = (relevant.writeStream.foreachBatch(each_batch)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    if schema is not None and not _has_output(spark, result_dir):
-        return lambda: spark.createDataFrame([], schema)
     return lambda: _latest_per_path(result_dir, spark)
 
 
-def _has_output(spark: SparkSession, result_dir: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(result_dir)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
-
-
 def _forecast_cells():
     return F.col("sheet") == area.FORECAST
 
@@ -128,7 +123,7 @@ def stream_area_demand_supply(spark: SparkSession, data_dir: str, state_dir: str
     state = state_dir or scratch_path(spark, "stream-area")
     read = maintain_per_report(cell_stream(spark, data_dir), tables.sheets(spark, data_dir),
                                lambda c, s: area.area_demand_supply(c, s)[0], state,
-                               cell_filter=_forecast_cells(), schema=AREA)
+                               cell_filter=_forecast_cells())
     return read().select("path", "area", "demand", "supply", "date")
 
 
@@ -136,7 +131,7 @@ def stream_plant_generation(spark: SparkSession, data_dir: str, state_dir: str |
     state = state_dir or scratch_path(spark, "stream-generation")
     read = maintain_per_report(cell_stream(spark, data_dir), tables.sheets(spark, data_dir),
                                lambda c, s: generation.plant_generation(c, s)[0], state,
-                               cell_filter=_generation_cells(), schema=GENERATION)
+                               cell_filter=_generation_cells())
     return read().select(*generation.OUTPUT_COLUMNS)
 
 
