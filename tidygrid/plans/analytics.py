@@ -60,18 +60,20 @@ def area_peak_demand_monthly(area_rows: DataFrame) -> DataFrame:
 
 def coverage_by_area(area_rows: DataFrame) -> DataFrame:
     """Per folder and area, the folder's report dates without a row for that
-    area. Only areas missing some date are expanded against the folder's
-    dates, so complete areas cost one count."""
+    area.
+
+    Per (folder, date) the areas present are subtracted from the folder's
+    set of area labels, and only the difference is exploded, so the work
+    follows the missing rows, not every (area, date) pair. Both sets hold
+    distinct area labels, which the report layout bounds (nine areas and
+    their spellings), not the number of reports.
+    """
     rows = (area_rows.filter(F.col("date").isNotNull() & F.col("area").isNotNull())
             .select(folder_of("path").alias("folder"), "area", "date"))
-    folder_dates = rows.select("folder", "date").distinct()
-    n_dates = folder_dates.groupBy("folder").agg(F.count(F.lit(1)).alias("_n"))
-    present = rows.distinct()
-    incomplete = (present.groupBy("folder", "area").agg(F.count(F.lit(1)).alias("_k"))
-                  .join(n_dates, "folder").filter(F.col("_k") < F.col("_n")).select("folder", "area"))
-    return (incomplete.join(folder_dates, "folder")
-            .join(present, ["folder", "area", "date"], "left_anti")
-            .select("folder", "area", "date"))
+    per_day = rows.groupBy("folder", "date").agg(F.collect_set("area").alias("_present"))
+    per_folder = rows.groupBy("folder").agg(F.collect_set("area").alias("_all"))
+    return (per_day.join(per_folder, "folder")
+            .select("folder", F.explode(F.array_except("_all", "_present")).alias("area"), "date"))
 
 
 def area_demand_forecast(area_rows: DataFrame, days: int = ROLLING_DAYS) -> DataFrame:
