@@ -181,3 +181,12 @@ def test_decode_stored_workbooks(spark, data_root, scale):
            .withColumnRenamed("max(row)", "r").withColumnRenamed("max(col)", "c")
            .join(ext, ["path", "sheet"]).collect())
     assert got and all(r.r + 1 == r.n_rows and r.c + 1 == r.n_cols for r in got)
+
+
+def test_streamed_and_whole_parts_decode_alike(monkeypatch):
+    import tidygrid.sources.workbooks as wb
+    content = xlsx({"Forecast": FORECAST_XML, "Other": '<row r="9"><c r="B9"><v>1</v></c></row>'},
+                   shared=["Title", ""])
+    whole = decode_workbook("/w/a.xlsm", content)
+    monkeypatch.setattr(wb, "IN_MEMORY_PART_BYTES", 0)
+    assert decode_workbook("/w/a.xlsm", content) == whole

@@ -37,6 +37,8 @@ DEFAULT_SHEETS = ("Forecast", "YesterdayGen")
 CFB_SIGNATURE = bytes.fromhex("D0CF11E0A1B11AE1")
 # Refuse archives that unpack to more than this (guards against zip bombs).
 MAX_UNZIPPED_BYTES = 1 << 30
+# Sheet parts up to this size are parsed whole; larger ones are streamed.
+IN_MEMORY_PART_BYTES = 32 << 20
 # Rows of output per pandas frame handed back to Spark.
 OUTPUT_CHUNK_ROWS = 50_000
 
@@ -62,7 +64,6 @@ _NS_PKG = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _DATE_FORMAT_IDS = set(range(14, 23)) | set(range(27, 37)) | set(range(45, 48)) | set(range(50, 59))
 _QUOTED = re.compile(r'"[^"]*"|\\.|\[[^\]]*\]')
 _DATE_CHARS = re.compile(r"[dmyhs]", re.IGNORECASE)
-_CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 
 
 class WorkbookError(Exception):
@@ -132,6 +133,7 @@ class _Workbook:
                 self.sheets.append((e.get("name"), self._resolve("xl/", target)))
         self.shared = self._shared_strings()
         self.date_styles = self._date_styles()
+        self._cols: dict[str, int] = {}
 
     def _resolve(self, base: str, target: str) -> str:
         if target.startswith("/"):
@@ -179,53 +181,79 @@ class _Workbook:
         return epoch + _dt.timedelta(days=serial)
 
     def cells(self, part: str):
-        """Yield (row, col, text, num, ts) for each non-blank cell of a sheet part."""
+        """Yield (row, col, text, num, ts) for each non-blank cell of a sheet part.
+
+        Parts up to IN_MEMORY_PART_BYTES are parsed in one call (the C parser
+        builds the tree); larger ones are streamed row by row, so memory stays
+        bounded by a row, not by the sheet.
+        """
         if part not in self.names:
             raise WorkbookError("missing sheet part")
-        with self.zf.open(part) as fh:
-            next_row = 0
-            for _, el in ET.iterparse(fh, events=("end",)):
-                if _local(el.tag) != "row":
+        if self.zf.getinfo(part).file_size <= IN_MEMORY_PART_BYTES:
+            root = ET.fromstring(self.zf.read(part))
+            ns = root.tag[: root.tag.index("}") + 1] if root.tag.startswith("{") else ""
+            yield from self._rows(root.iter(ns + "row"), ns, clear=False)
+        else:
+            with self.zf.open(part) as fh:
+                rows = (el for _, el in ET.iterparse(fh, events=("end",))
+                        if el.tag == "row" or el.tag.endswith("}row"))
+                yield from self._rows(rows, None, clear=True)
+
+    def _rows(self, rows, ns, clear: bool):
+        next_row = 0
+        for el in rows:
+            if ns is None:
+                ns = el.tag[: el.tag.index("}") + 1] if el.tag.startswith("{") else ""
+            c_tag, v_tag, is_tag = ns + "c", ns + "v", ns + "is"
+            r_attr = el.get("r")
+            row = int(r_attr) - 1 if r_attr else next_row
+            next_row = row + 1
+            next_col = 0
+            for c in el:
+                if c.tag != c_tag:
                     continue
-                r_attr = el.get("r")
-                row = int(r_attr) - 1 if r_attr else next_row
-                next_row = row + 1
-                next_col = 0
-                for c in el:
-                    if _local(c.tag) != "c":
-                        continue
-                    ref = c.get("r")
-                    if ref:
-                        m = _CELL_REF.match(ref)
-                        if not m:
-                            raise WorkbookError("bad cell reference")
-                        col = _col_index(m.group(1))
-                    else:
-                        col = next_col
-                    next_col = col + 1
-                    value = self._cell_value(c)
-                    if value is not None:
-                        yield (row, col) + value
+                ref = c.get("r")
+                col = self._col_of(ref) if ref else next_col
+                next_col = col + 1
+                value = self._cell_value(c, v_tag, is_tag)
+                if value is not None:
+                    yield (row, col) + value
+            if clear:
                 el.clear()
 
-    def _cell_value(self, c):
+    def _col_of(self, ref: str) -> int:
+        letters = ref.rstrip("0123456789")
+        col = self._cols.get(letters)
+        if col is None:
+            if not letters or not letters.isalpha() or not letters.isupper() or len(letters) == len(ref):
+                raise WorkbookError("bad cell reference")
+            col = self._cols[letters] = _col_index(letters)
+        return col
+
+    def _cell_value(self, c, v_tag: str, is_tag: str):
         t = c.get("t", "n")
         v = None
         inline = None
         for child in c:
-            name = _local(child.tag)
-            if name == "v":
+            if child.tag == v_tag:
                 v = child.text
-            elif name == "is":
+            elif child.tag == is_tag:
                 inline = child
+        if t == "n" and v is not None:
+            x = float(v)
+            s = c.get("s")
+            if s is not None and int(s) in self.date_styles:
+                ts = self._to_ts(x)
+                return (ts.strftime("%Y-%m-%d %H:%M:%S"), None, ts)
+            return (_number_text(x), x, None)
         if t == "inlineStr":
-            s = _text_of(inline) if inline is not None else ""
-            return (s, None, None) if s != "" else None
+            text = _text_of(inline) if inline is not None else ""
+            return (text, None, None) if text != "" else None
         if v is None or t == "e":
             return None
         if t == "s":
-            s = self.shared[int(v)]
-            return (s, None, None) if s != "" else None
+            text = self.shared[int(v)]
+            return (text, None, None) if text != "" else None
         if t == "str":
             return (v, None, None) if v != "" else None
         if t == "b":
@@ -233,46 +261,74 @@ class _Workbook:
         if t == "d":
             ts = _dt.datetime.fromisoformat(v.strip())
             return (ts.strftime("%Y-%m-%d %H:%M:%S"), None, ts)
-        x = float(v)
-        style = int(c.get("s", "0"))
-        if style in self.date_styles:
-            ts = self._to_ts(x)
-            return (ts.strftime("%Y-%m-%d %H:%M:%S"), None, ts)
-        return (_number_text(x), x, None)
-
+        raise WorkbookError(f"unknown cell type {t}")
 
-def _reject(path: str, reason: str) -> dict:
-    return {"kind": "reject", "path": path, "reason": reason}
 
+def _decode_into(out: dict[str, list], path: str, content: bytes, wanted: Sequence[str]) -> None:
+    """Append one file's tagged output rows to the column lists ``out``."""
+    def add(kind, sheet=None, row=None, col=None, text=None, num=None, ts=None,
+            n_rows=None, n_cols=None, reason=None):
+        for k, v in (("kind", kind), ("path", path), ("sheet", sheet), ("row", row), ("col", col),
+                     ("text", text), ("num", num), ("ts", ts), ("n_rows", n_rows), ("n_cols", n_cols),
+                     ("reason", reason)):
+            out[k].append(v)
 
-def decode_workbook(path: str, content: bytes, wanted: Sequence[str] = DEFAULT_SHEETS) -> list[dict]:
-    """Decode one file into tagged output rows (see module docstring)."""
     if content[:8] == CFB_SIGNATURE:
-        return [_reject(path, "unsupported_format")]
+        add("reject", reason="unsupported_format")
+        return
     try:
         wb = _Workbook(content)
-        out: list[dict] = []
-        extents = []
         if not wb.sheets:
             raise WorkbookError("no sheets")
+        cells = {k: [] for k in ("sheet", "row", "col", "text", "num", "ts")}
+        extents = []
         for name, part in wb.sheets:
             n_rows = n_cols = 0
             keep = name in wanted
             for row, col, text, num, ts in wb.cells(part):
-                n_rows = max(n_rows, row + 1)
-                n_cols = max(n_cols, col + 1)
+                if row >= n_rows:
+                    n_rows = row + 1
+                if col >= n_cols:
+                    n_cols = col + 1
                 if keep:
-                    out.append({"kind": "cell", "path": path, "sheet": name, "row": row, "col": col,
-                                "text": text, "num": num, "ts": ts})
-            extents.append({"kind": "sheet", "path": path, "sheet": name, "n_rows": n_rows, "n_cols": n_cols})
-        return extents + out
+                    cells["sheet"].append(name)
+                    cells["row"].append(row)
+                    cells["col"].append(col)
+                    cells["text"].append(text)
+                    cells["num"].append(num)
+                    cells["ts"].append(ts)
+            extents.append((name, n_rows, n_cols))
     except (WorkbookError, zipfile.BadZipFile, ET.ParseError, KeyError, ValueError, IndexError,
             EOFError, OSError, OverflowError, zipfile.LargeZipFile, RuntimeError):
-        return [_reject(path, "corrupt")]
+        add("reject", reason="corrupt")
+        return
+    for name, n_rows, n_cols in extents:
+        add("sheet", sheet=name, n_rows=n_rows, n_cols=n_cols)
+    n = len(cells["row"])
+    out["kind"].extend(["cell"] * n)
+    out["path"].extend([path] * n)
+    for k in ("sheet", "row", "col", "text", "num", "ts"):
+        out[k].extend(cells[k])
+    for k in ("n_rows", "n_cols", "reason"):
+        out[k].extend([None] * n)
+
+
+def _empty_columns() -> dict[str, list]:
+    return {name: [] for name in DECODED.fieldNames()}
+
+
+def decode_workbook(path: str, content: bytes, wanted: Sequence[str] = DEFAULT_SHEETS) -> list[dict]:
+    """Decode one file into tagged output rows (see module docstring)."""
+    out = _empty_columns()
+    _decode_into(out, path, content, wanted)
+    keys = list(out)
+    fields = {"cell": ("sheet", "row", "col", "text", "num", "ts"), "sheet": ("sheet", "n_rows", "n_cols"),
+              "reject": ("reason",)}
+    rows = [dict(zip(keys, values)) for values in zip(*out.values())]
+    return [{k: r[k] for k in ("kind", "path", *fields[r["kind"]])} for r in rows]
 
 
-def _frame(rows: list[dict]) -> pd.DataFrame:
-    cols = {name: [r.get(name) for r in rows] for name in DECODED.fieldNames()}
+def _frame(cols: dict[str, list]) -> pd.DataFrame:
     df = pd.DataFrame({name: pd.Series(values, dtype=object) for name, values in cols.items()})
     df["num"] = pd.to_numeric(df["num"], errors="coerce").astype("float64")
     df["ts"] = pd.to_datetime(df["ts"])
@@ -281,14 +337,14 @@ def _frame(rows: list[dict]) -> pd.DataFrame:
 
 def _decode_batches(wanted: Sequence[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending: list[dict] = []
+        pending = _empty_columns()
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                pending.extend(decode_workbook(path, bytes(content), wanted))
-                if len(pending) >= OUTPUT_CHUNK_ROWS:
+                _decode_into(pending, path, bytes(content), wanted)
+                if len(pending["kind"]) >= OUTPUT_CHUNK_ROWS:
                     yield _frame(pending)
-                    pending = []
-        if pending:
+                    pending = _empty_columns()
+        if pending["kind"]:
             yield _frame(pending)
     return run
 
