@@ -189,3 +189,22 @@ def test_coverage_by_area(inputs):
         exp |= {(folder, ar, d) for ar in set(g.area) for d in dates if (ar, d) not in present}
     got = {(r.folder, r.area, r.date) for r in analytics.coverage_by_area(inputs["area"]).collect()}
     assert got == exp and len(got) > 0
+
+
+def test_forecast_accuracy_and_over_capacity(inputs):
+    fc = analytics.area_demand_forecast(inputs["area"]).toPandas()
+    fc = fc[fc.actual_mw.notna()]
+    fc = fc.assign(month=[d.replace(day=1) for d in fc.forecast_date],
+                   err=(fc.forecast_mw - fc.actual_mw).abs())
+    exp = fc.groupby(["area", "month"]).err.mean().to_dict()
+    got = {(r.area, r.month): (r.mae_mw, r.days) for r in analytics.area_forecast_accuracy(inputs["area"]).collect()}
+    assert got.keys() == exp.keys()
+    assert all(_close(got[k][0], exp[k]) for k in exp)
+    g = _gen_plants(inputs)
+    cap = {_key(r.power_station): r.present_capacity for r in inputs["pub_pd"].itertuples()}
+    over = {(r.path, r.col) for r in g.itertuples()
+            if not pd.isna(cap.get(_key(r.power_plant_name), float("nan"))) and cap[_key(r.power_plant_name)] > 0
+            and r.energy_produced_kwh > cap[_key(r.power_plant_name)] * 24000}
+    got_over = {(r.path, r.col) for r in
+                analytics.generation_over_capacity(inputs["gen"], inputs["published"]).collect()}
+    assert got_over == over

@@ -126,6 +126,30 @@ def fuel_requirement_estimate(area_rows: DataFrame, generation: DataFrame, publi
                     (F.col("demand_kwh") * F.col("share") * F.col("cost_per_kwh")).alias("fuel_cost_estimate")))
 
 
+def area_forecast_accuracy(area_rows: DataFrame) -> DataFrame:
+    """Error of the one-step demand forecast per area and month of the target
+    day, over target days with an observed demand: mean absolute error (MW),
+    mean absolute percentage error (%) and the number of days scored."""
+    fc = area_demand_forecast(area_rows).filter(F.col("actual_mw").isNotNull())
+    err = F.abs(F.col("forecast_mw") - F.col("actual_mw"))
+    pct = F.when(F.col("actual_mw") != 0, err / F.abs(F.col("actual_mw")) * 100)
+    return (fc.groupBy("area", F.trunc("forecast_date", "month").alias("month"))
+            .agg(F.avg(err).alias("mae_mw"), F.avg(pct).alias("mape_pct"),
+                 F.count(F.lit(1)).alias("days")))
+
+
+def generation_over_capacity(generation: DataFrame, published: DataFrame) -> DataFrame:
+    """Generation rows of registered plants whose energy exceeds what the
+    plant's present capacity can give in a day (MW x 24 h x 1000 kWh): a
+    plausibility check before energy feeds a fuel estimate."""
+    matched = reg.matched_generation(generation, published)
+    limit = F.col("r_present_capacity") * F.lit(24 * 1000.0)
+    return (matched.filter((F.col("r_present_capacity") > 0) & (F.col("energy_produced_kwh") > limit))
+            .select("path", "col", "date", F.col("r_power_station").alias("power_station"),
+                    "energy_produced_kwh", limit.alias("max_kwh"),
+                    (F.col("energy_produced_kwh") / limit).alias("ratio")))
+
+
 # Jobs over a folder of tables -------------------------------------------------
 
 def _area_rows(spark, data_dir):
@@ -155,3 +179,12 @@ def area_demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuel_requirement_estimate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fuel_requirement_estimate(_area_rows(spark, data_dir), gen.plant_generation_job(spark, data_dir),
                                      reg.published_registry(tables.registry_lines(spark, data_dir)))
+
+
+def area_forecast_accuracy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return area_forecast_accuracy(_area_rows(spark, data_dir))
+
+
+def generation_over_capacity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return generation_over_capacity(gen.plant_generation_job(spark, data_dir),
+                                    reg.published_registry(tables.registry_lines(spark, data_dir)))
