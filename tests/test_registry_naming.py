@@ -182,3 +182,21 @@ def test_late_downloads_and_listing(spark):
     assert collect_set(naming.late_downloads(files), "path", "lag_days") == [("/z/daily/2021-01-01.xlsm", 8)]
     assert [r.file_name for r in naming.archive_listing(files, "/z/daily").collect()] == \
         ["2021-01-01.xlsm", "2021-01-02.xlsm", "~$lock.xlsm"]
+
+
+def test_registry_changes(spark):
+    def report(day, plants):
+        path = f"/z/2020-01-{day:02d}.xlsm"
+        rows = [cell(path, FC, 1, 1, dt.datetime(2020, 1, day)), cell(path, FC, 0, 5, "x")]
+        for i, (n, fuel, present) in enumerate(plants):
+            r = 6 + i
+            rows += [cell(path, FC, r, 0, n), cell(path, FC, r, 1, fuel), cell(path, FC, r, 3, 100)]
+            if present is not None:
+                rows.append(cell(path, FC, r, 4, present))
+        return rows
+    rows = (report(1, [("A", "Gas", 90), ("B", "Coal", None)]) + report(2, [("A", "Gas", 90), ("B", "Coal", None)])
+            + report(3, [("A", "HFO", 80), ("B", "Coal", 50)]) + report(4, [("A", "HFO", 80)]))
+    got = collect_set(registry.registry_changes(cells_df(spark, rows), sheets_df(spark, extents(rows))),
+                      "power_station", "date", "prev_date", "changed")
+    assert got == [("A", dt.date(2020, 1, 3), dt.date(2020, 1, 2), ["fuel_type", "present_capacity"]),
+                   ("B", dt.date(2020, 1, 3), dt.date(2020, 1, 2), ["present_capacity"])]

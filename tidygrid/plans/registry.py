@@ -148,6 +148,33 @@ def plant_capacity_history(cells: DataFrame, sheets: DataFrame) -> DataFrame:
             .select("power_station", "valid_from", "valid_to", "present_capacity"))
 
 
+def registry_changes(cells: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Each dated report in which a plant's fuel, producer or capacities differ
+    from the plant's previous report: (power_station, date, prev_date,
+    changed, fuel_type, producer, installed_capacity, present_capacity),
+    ``changed`` naming the attributes that moved (nulls compare equal).
+
+    One value per plant and report date first (the largest of each attribute
+    that day), so the window per plant is bounded by its report dates.
+    """
+    dates = (lookup_cell(cells, FORECAST, REPORT_DATE_ROW, REPORT_DATE_COL)
+             .select("path", F.to_date("ts").alias("date")).filter(F.col("date").isNotNull()))
+    rows = drop_subtotal_rows(plant_table_rows(cells, sheets), "name", SUBTOTAL).join(dates, "path")
+    attrs = {"fuel_type": "fuel", "producer": "producer", "installed_capacity": "installed",
+             "present_capacity": "present"}
+    daily = rows.groupBy(F.col("name").alias("power_station"), "date").agg(
+        *[F.max(src).alias(out) for out, src in attrs.items()])
+    w = Window.partitionBy("power_station").orderBy("date")
+    prev = daily.select("*", F.lag("date").over(w).alias("prev_date"),
+                        *[F.lag(c).over(w).alias(f"_p_{c}") for c in attrs])
+    changed = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_p_{c}")), F.lit(c))
+                                        for c in attrs]))
+    return (prev.filter(F.col("prev_date").isNotNull())
+            .withColumn("changed", changed)
+            .filter(F.size("changed") > 0)
+            .select("power_station", "date", "prev_date", "changed", *attrs))
+
+
 def matched_generation(generation: DataFrame, published: DataFrame) -> DataFrame:
     """Plant generation rows with the registry row whose loose name key
     matches (trimmed, white space collapsed, case ignored)."""
@@ -263,3 +290,7 @@ def plant_name_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
                           gen.plant_generation(cells, sheets)[0].select(F.col("power_plant_name").alias("name")),
                           _published(spark, data_dir).select(F.col("power_station").alias("name")))
     return plant_name_clusters(names)
+
+
+def registry_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry_changes(*_inputs(spark, data_dir))
