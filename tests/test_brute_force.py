@@ -182,11 +182,12 @@ def test_fuel_estimate_splits_forecast_energy(inputs):
 
 def test_coverage_by_area(inputs):
     a = inputs["area"].toPandas()
-    a = a[a.date.notna() & a.area.notna()].assign(folder=lambda x: x.path.str.replace(r"[^/]*$", "", regex=True))
+    a = a[a.date.notna()].assign(folder=lambda x: x.path.str.replace(r"[^/]*$", "", regex=True))
     exp = set()
     for folder, g in a.groupby("folder"):
         dates, present = set(g.date), set(zip(g.area, g.date))
-        exp |= {(folder, ar, d) for ar in set(g.area) for d in dates if (ar, d) not in present}
+        areas = {x for x in g.area if isinstance(x, str)}
+        exp |= {(folder, ar, d) for ar in areas for d in dates if (ar, d) not in present}
     got = {(r.folder, r.area, r.date) for r in analytics.coverage_by_area(inputs["area"]).collect()}
     assert got == exp and len(got) > 0
 

@@ -68,7 +68,9 @@ def coverage_by_area(area_rows: DataFrame) -> DataFrame:
     distinct area labels, which the report layout bounds (nine areas and
     their spellings), not the number of reports.
     """
-    rows = (area_rows.filter(F.col("date").isNotNull() & F.col("area").isNotNull())
+    # Every dated row makes its date a report date of the folder; only
+    # non-null area texts are areas (collect_set skips nulls).
+    rows = (area_rows.filter(F.col("date").isNotNull())
             .select(folder_of("path").alias("folder"), "area", "date"))
     per_day = rows.groupBy("folder", "date").agg(F.collect_set("area").alias("_present"))
     per_folder = rows.groupBy("folder").agg(F.collect_set("area").alias("_all"))
