@@ -16,6 +16,10 @@ def scan_report_files(spark: SparkSession, folder: str, *, with_content: bool =
     Uses the ``binaryFile`` source, so files are listed and read in parallel;
     ``glob`` (for example ``*.xlsm``) prunes files by name before any byte is
     read, and leaving out ``content`` reads none at all.
+
+    The file source leaves out hidden names (starting with ``.`` or ``_``)
+    and zero-length files. Audits that must see every directory entry (lock
+    files, partial downloads) work from a listing table instead.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "false")
     if glob:
