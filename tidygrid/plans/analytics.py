@@ -119,8 +119,8 @@ def fuel_requirement_estimate(area_rows: DataFrame, generation: DataFrame, publi
     total = week.groupBy("_d").agg(F.sum("we").alias("te"))
     mix = (week.join(total, "_d")
            .select("fuel_type", (F.col("_d") + 1).alias("_t"),
-                   (F.col("we") / F.col("te")).alias("share"),
-                   F.when(F.col("we") > 0, F.col("wc") / F.col("we")).alias("cost_per_kwh")))
+                   F.try_divide(F.col("we"), F.col("te")).alias("share"),
+                   F.when(F.col("we") > 0, F.try_divide(F.col("wc"), F.col("we"))).alias("cost_per_kwh")))
     need = fc.select(_day_number("forecast_date").alias("_t"), "forecast_date",
                      (F.col("demand_mw") * 24 * 1000).alias("demand_kwh"))
     return (need.join(mix, "_t")
@@ -134,7 +134,7 @@ def area_forecast_accuracy(area_rows: DataFrame) -> DataFrame:
     mean absolute percentage error (%) and the number of days scored."""
     fc = area_demand_forecast(area_rows).filter(F.col("actual_mw").isNotNull())
     err = F.abs(F.col("forecast_mw") - F.col("actual_mw"))
-    pct = F.when(F.col("actual_mw") != 0, err / F.abs(F.col("actual_mw")) * 100)
+    pct = F.try_divide(err, F.abs(F.col("actual_mw"))) * 100
     return (fc.groupBy("area", F.trunc("forecast_date", "month").alias("month"))
             .agg(F.avg(err).alias("mae_mw"), F.avg(pct).alias("mape_pct"),
                  F.count(F.lit(1)).alias("days")))
@@ -149,7 +149,7 @@ def generation_over_capacity(generation: DataFrame, published: DataFrame) -> Dat
     return (matched.filter((F.col("r_present_capacity") > 0) & (F.col("energy_produced_kwh") > limit))
             .select("path", "col", "date", F.col("r_power_station").alias("power_station"),
                     "energy_produced_kwh", limit.alias("max_kwh"),
-                    (F.col("energy_produced_kwh") / limit).alias("ratio")))
+                    F.try_divide(F.col("energy_produced_kwh"), limit).alias("ratio")))
 
 
 # Jobs over a folder of tables -------------------------------------------------

@@ -199,7 +199,7 @@ def daily_fuel_mix(generation: DataFrame, published: DataFrame) -> DataFrame:
 def plant_capacity_factor(generation: DataFrame, published: DataFrame) -> DataFrame:
     m = matched_generation(generation, published).filter(
         (F.col("r_present_capacity") > 0) & F.col("energy_produced_kwh").isNotNull())
-    cf = F.col("energy_produced_kwh") / (F.col("r_present_capacity") * F.lit(1000.0 * 24))
+    cf = F.try_divide(F.col("energy_produced_kwh"), F.col("r_present_capacity") * F.lit(1000.0 * 24))
     return m.select("path", "col", F.col("r_power_station").alias("power_station"), "date",
                     cf.alias("capacity_factor"))
 
