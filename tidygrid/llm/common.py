@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ def text_chunks(texts: pa.Array, binary: bool = False) -> Iterator[list]:
     """The texts (null as empty) as lists of about CHUNK_BYTES each."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    sizes = np.asarray(texts.cast(pa.binary()).fill_null(b"").value_lengths().fill_null(0))
+    sizes = np.asarray(pc.binary_length(texts).fill_null(0))
     if not len(sizes):
         return
     if binary:
