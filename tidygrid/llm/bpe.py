@@ -62,8 +62,8 @@ def word_pattern() -> regex.Pattern:
     return regex.compile(rf"(?V1)'(?:[stmd]|re|ve|ll)| ?{letter}+| ?{digit}+| ?[[^\s\p{{L}}\p{{N}}]||[{none}]]+|\s+(?!\S)|\s+")
 
 
-class BpeCodec:
-    """Encoder and decoder of one vocabulary file (the tokenizers library's JSON format).
+class BpeEncoder:
+    """Encoder of one vocabulary file (the tokenizers library's JSON format).
 
     Inside, a token's number is its place in the order of merges: single bytes
     first, then one token for each merge.
@@ -88,18 +88,13 @@ class BpeCodec:
         for t, i in number.items():
             self.matches.add_word(t, (i, len(t)))
         self.matches.make_automaton()
-        self.compatible = lru_cache(1 << 19)(self._compatible)
+        self.compatible = lru_cache(1 << 17)(self._compatible)
         self.shorter = lru_cache(None)(self._shorter)
         self.edge = lru_cache(None)(self._edge)
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.pattern = word_pattern()
 
-        # The decoder's table: all tokens' bytes in one string, and where each id's bytes start.
-        own = {i: t.encode("latin-1") for t, i in vocabulary.items()} | {i: t.encode() for t, i in self.special.items()}
-        pieces = [own.get(i, b"") for i in range(max(own) + 1)]
-        self.piece_bytes = np.frombuffer(b"".join(pieces), np.uint8)
-        self.piece_starts = np.cumsum([0, *map(len, pieces)])
         self.forget()
 
     def forget(self) -> None:
@@ -189,6 +184,20 @@ class BpeCodec:
         out = ids[ranges(starts, sizes)] if len(rows) else np.zeros(0, np.int32)
         return out, np.diff(np.concatenate([[0], np.cumsum(sizes)])[ends])
 
+
+class BpeDecoder:
+    """All tokens' bytes in one string, and where each id's bytes start."""
+
+    def __init__(self, path: str) -> None:
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        letters = byte_letters()
+        pieces = {i: bytes(letters[c] for c in t) for t, i in spec["model"]["vocab"].items() if all(c in letters for c in t)}
+        pieces |= {t["id"]: t["content"].encode() for t in spec.get("added_tokens", [])}
+        in_order = [pieces.get(i, b"") for i in range(max(pieces) + 1)]
+        self.piece_bytes = np.frombuffer(b"".join(in_order), np.uint8)
+        self.piece_starts = np.cumsum([0, *map(len, in_order)])
+
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All texts' bytes in a row, and the number of bytes of each text."""
         sizes = self.piece_starts[ids + 1] - self.piece_starts[ids]
@@ -198,9 +207,9 @@ class BpeCodec:
 
 
 @lru_cache(2)
-def codec(path: str) -> BpeCodec:
-    """One codec per worker process, kept from task to task."""
-    return BpeCodec(path)
+def encoder(path: str) -> BpeEncoder:
+    """One encoder per worker process, kept from task to task."""
+    return BpeEncoder(path)
 
 
 def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text", out: str = "token_ids") -> DataFrame:
@@ -211,7 +220,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text", out:
     tokens. Other columns pass through; one named ``out`` is replaced.
     """
     def make():
-        own = codec(vocabulary)
+        own = encoder(vocabulary)
 
         def compute(texts: pa.Array) -> list[pa.Array]:
             ids, counts = zip(*map(own.encode, text_chunks(texts)))
@@ -229,7 +238,7 @@ def decode_documents(docs: DataFrame, vocabulary: str, ids: str = "token_ids", o
     that were cut within a character, become replacement characters.
     """
     def make():
-        own = codec(vocabulary)
+        own = BpeDecoder(vocabulary)
 
         def compute(lists: pa.Array) -> list[pa.Array]:
             texts: list[str] = []

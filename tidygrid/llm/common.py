@@ -16,7 +16,7 @@ from tidygrid.sources.tables import read_table
 #: Text handled at once inside a task; larger texts are handled one by one.
 CHUNK_BYTES = 4 << 20
 #: Distinct words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 1 << 18
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
