@@ -241,13 +241,9 @@ def decode_documents(docs: DataFrame, vocabulary: str, ids: str = "token_ids", o
         own = BpeDecoder(vocabulary)
 
         def compute(lists: pa.Array) -> list[pa.Array]:
-            texts: list[str] = []
-            for lo in range(0, len(lists), 256):
-                part = lists.slice(lo, 256)
-                data, sizes = own.decode(np.asarray(part.flatten()), np.asarray(part.value_lengths().fill_null(0)))
-                ends = np.cumsum(sizes)
-                raw = data.tobytes()
-                texts += [raw[e - n:e].decode("utf-8", "replace") for e, n in zip(ends.tolist(), sizes.tolist())]
+            data, sizes = own.decode(np.asarray(lists.flatten()), np.asarray(lists.value_lengths().fill_null(0)))
+            raw, ends = data.tobytes(), np.cumsum(sizes)
+            texts = [raw[e - n:e].decode("utf-8", "replace") for e, n in zip(ends.tolist(), sizes.tolist())]
             return [pa.array(texts, pa.string())]
         return compute
 

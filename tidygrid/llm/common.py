@@ -28,24 +28,25 @@ def fold_of(doc_id: Column, folds: int = 5) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
+def row_ranges(column: pa.Array) -> Iterator[tuple[int, int]]:
+    """(first row, number of rows) of runs of texts or lists that hold about CHUNK_BYTES each."""
+    sizes = pc.list_value_length(column) if pa.types.is_list(column.type) else pc.binary_length(column)
+    ends = np.cumsum(np.asarray(sizes.fill_null(0)).astype(np.int64))
+    cuts = [0, *(np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1).tolist(), len(column)]
+    yield from ((lo, hi - lo) for lo, hi in zip(cuts, cuts[1:]) if hi > lo)
+
+
 def text_chunks(texts: pa.Array, binary: bool = False) -> Iterator[list]:
     """The texts (null as empty) as lists of about CHUNK_BYTES each."""
-    if isinstance(texts, pa.ChunkedArray):
-        texts = texts.combine_chunks()
-    sizes = np.asarray(pc.binary_length(texts).fill_null(0))
-    if not len(sizes):
-        return
     if binary:
         texts = texts.cast(pa.binary())
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK_BYTES)) + 1
-    empty = b"" if binary else ""
-    for lo, hi in zip([0, *cuts], [*cuts, len(sizes)]):
-        yield texts.slice(lo, hi - lo).fill_null(empty).to_pylist()
+    for lo, n in row_ranges(texts):
+        yield texts.slice(lo, n).fill_null(b"" if binary else "").to_pylist()
 
 
 def add_arrow_columns(df: DataFrame, column: str, ddl: str,
                       make: Callable[[], Callable[[pa.Array], list[pa.Array]]]) -> DataFrame:
-    """Append the columns of ``ddl``, computed from ``column`` batch by batch.
+    """Append the columns of ``ddl``, computed from ``column`` a few MB at a time.
 
     ``make`` runs once per task and returns the function from the column's
     array to the new arrays. Columns that ``df`` has under the new names are
@@ -60,9 +61,9 @@ def add_arrow_columns(df: DataFrame, column: str, ddl: str,
     def run(batches):
         compute = make()
         for batch in batches:
-            if batch.num_rows:
-                arrays = compute(batch.column(0))
-                yield pa.RecordBatch.from_arrays([*batch.columns[1:], *arrays], names=names)
+            for lo, n in row_ranges(batch.column(0)):
+                part = batch.slice(lo, n)
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], *compute(part.column(0))], names=names)
 
     return source.mapInArrow(run, schema)
 
