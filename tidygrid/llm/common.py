@@ -29,7 +29,9 @@ def fold_of(doc_id: Column, folds: int = 5) -> Column:
 
 
 def row_ranges(column: pa.Array) -> Iterator[tuple[int, int]]:
-    """(first row, number of rows) of runs of texts or lists that hold about CHUNK_BYTES each."""
+    """(first row, number of rows) of runs of texts, lists or structs led by one that hold about CHUNK_BYTES each."""
+    if pa.types.is_struct(column.type):
+        column = column.field(0)
     sizes = pc.list_value_length(column) if pa.types.is_list(column.type) else pc.binary_length(column)
     ends = np.cumsum(np.asarray(sizes.fill_null(0)).astype(np.int64))
     cuts = [0, *(np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1).tolist(), len(column)]
