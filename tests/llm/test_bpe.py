@@ -31,5 +31,6 @@ def test_ids_equal_the_library_and_decode_gives_the_text(spark, vocabulary):
 
 def test_null_text_and_empty_table(spark, vocabulary):
     docs = spark.createDataFrame([(None, None), (1, None)], "doc_id long, text string")
+    assert [r.text for r in encode_documents(docs, vocabulary, decoded="text").collect()] == ["", ""]
     assert [r.token_ids for r in encode_documents(docs, vocabulary).collect()] == [[], []]
     assert encode_documents(docs.limit(0), vocabulary).count() == 0

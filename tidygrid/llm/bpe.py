@@ -212,23 +212,29 @@ def encoder(path: str) -> BpeEncoder:
     return BpeEncoder(path)
 
 
-def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text", out: str = "token_ids") -> DataFrame:
-    """Append the token ids of each whole text as ``array<int>``.
+def decoded_texts(decoder: BpeDecoder, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    data, sizes = decoder.decode(ids, counts)
+    raw, ends = data.tobytes(), np.cumsum(sizes)
+    return pa.array([raw[e - n:e].decode("utf-8", "replace") for e, n in zip(ends.tolist(), sizes.tolist())], pa.string())
+
+
+def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text", out: str = "token_ids", decoded: str | None = None) -> DataFrame:
+    """Append the token ids of each whole text as ``array<int>`` and, under the name ``decoded``, the ids' text.
 
     ``vocabulary`` is a file that every executor can open. A null or empty text
     gets an empty array. Strings of special tokens in a text become those
-    tokens. Other columns pass through; one named ``out`` is replaced.
+    tokens. Other columns pass through; those named like a new one are replaced.
     """
     def make():
-        own = encoder(vocabulary)
+        own, back = encoder(vocabulary), BpeDecoder(vocabulary) if decoded else None
 
         def compute(texts: pa.Array) -> list[pa.Array]:
-            ids, counts = zip(*map(own.encode, text_chunks(texts)))
-            ends = np.concatenate([[0], np.cumsum(np.concatenate(counts))]).astype(np.int32)
-            return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))]
+            ids, counts = (np.concatenate(c) for c in zip(*map(own.encode, text_chunks(texts))))
+            lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32)), pa.array(ids))
+            return [lists, decoded_texts(back, ids, counts)] if back else [lists]
         return compute
 
-    return add_arrow_columns(docs, text, f"`{out}` array<int>", make)
+    return add_arrow_columns(docs, text, f"`{out}` array<int>" + (f", `{decoded}` string" if decoded else ""), make)
 
 
 def decode_documents(docs: DataFrame, vocabulary: str, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
@@ -239,13 +245,7 @@ def decode_documents(docs: DataFrame, vocabulary: str, ids: str = "token_ids", o
     """
     def make():
         own = BpeDecoder(vocabulary)
-
-        def compute(lists: pa.Array) -> list[pa.Array]:
-            data, sizes = own.decode(np.asarray(lists.flatten()), np.asarray(lists.value_lengths().fill_null(0)))
-            raw, ends = data.tobytes(), np.cumsum(sizes)
-            texts = [raw[e - n:e].decode("utf-8", "replace") for e, n in zip(ends.tolist(), sizes.tolist())]
-            return [pa.array(texts, pa.string())]
-        return compute
+        return lambda lists: [decoded_texts(own, np.asarray(lists.flatten()), np.asarray(lists.value_lengths().fill_null(0)))]
 
     return add_arrow_columns(docs, ids, f"`{out}` string", make)
 
@@ -253,7 +253,7 @@ def decode_documents(docs: DataFrame, vocabulary: str, ids: str = "token_ids", o
 def round_trip_job(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document; report token counts and digests of ids and text."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    coded = decode_documents(encode_documents(documents(spark, folder).select("doc_id", "text"), vocabulary), vocabulary)
+    coded = encode_documents(documents(spark, folder).select("doc_id", "text"), vocabulary, decoded="decoded")
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
