@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -265,8 +264,11 @@ def repeats(docs: DataFrame, length: int) -> DataFrame:
     return settled.where("key is null").drop("key").unionByName(equal).unionByName(differing_repeats(firsts, length))
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Append n_bytes, n_removed, n_spans and kept (binary) to each row.
+def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", text: str = "text", as_text: bool = False) -> DataFrame:
+    """Append n_bytes, n_removed, n_spans and kept to each row.
+
+    kept holds the remaining bytes or, with ``as_text``, a string without the
+    characters of which only a part is left.
 
     Removed is every byte of a string of ``length`` bytes that also starts
     earlier: in a document with a smaller id (null is last), or before in the
@@ -281,6 +283,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", t
         .agg(F.collect_list(F.struct("start", "number")).alias("__spans"))
 
     def make():
+        kept = (lambda data: data.decode("utf-8", "ignore")) if as_text else bytes
+
         def compute(rows: pa.Array) -> list[pa.Array]:
             out = []
             for row in rows.to_pylist():
@@ -290,13 +294,13 @@ def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", t
                     edges[span["start"]] += 1
                     edges[span["start"] + span["number"] + length - 1] -= 1
                 gone = np.cumsum(edges[:-1]) > 0
-                out.append((len(data), int(gone.sum()), int(np.count_nonzero(np.diff(np.r_[False, gone].astype(np.int8)) > 0)), data[~gone].tobytes()))
-            return [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
+                out.append((len(data), int(gone.sum()), int(np.count_nonzero(np.diff(np.r_[False, gone].astype(np.int8)) > 0)), kept(data[~gone].tobytes())))
+            return [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.string() if as_text else pa.binary()))]
         return compute
 
     joined = keyed.join(spans, ["__doc", "__sum"], "left").drop("__doc", "__sum").withColumn(
         "__row", F.struct(F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"), F.col("__spans").alias("spans"))).drop("__spans")
-    return add_arrow_columns(joined, "__row", "n_bytes long, n_removed long, n_spans long, kept binary", make).drop("__row")
+    return add_arrow_columns(joined, "__row", f"n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}", make).drop("__row")
 
 
 def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
