@@ -30,6 +30,8 @@ FEATURES = 1 << 18
 BEGINNING = 5
 #: Weight of a word's share of its text against the traits, and the most that all words together may weigh.
 SHARE_UNIT, MOST_BY_WORDS = 20.0, 2.0
+#: Texts of the sample that are described at once.
+TEXTS_AT_ONCE = 250
 TRAITS = ("insults", "repeats", "capitals", "signs", "digits", "short", "few_words")
 
 
@@ -44,6 +46,14 @@ class TextTraits:
     def sizes(self) -> np.ndarray:
         return np.diff(np.r_[self.starts, len(self.words)])
 
+    def examples(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Each text's distinct features and their weighed shares."""
+        out = []
+        for start, size in zip(self.starts.tolist(), self.sizes().tolist()):
+            features, times = np.unique(np.r_[self.words[start:start + size], self.beginnings[start:start + size]], return_counts=True)
+            out.append((features.astype(np.int32), (SHARE_UNIT * times / size).astype(np.float32)))
+        return out
+
 
 class TraitFinder:
     """Describes texts; each distinct word is looked at once."""
@@ -125,13 +135,6 @@ def scaled(traits: np.ndarray) -> np.ndarray:
     return np.c_[np.minimum(traits / [0.003, 0.1, 0.3, 0.15, 0.4, 1, 1], 1) ** 2, np.ones(len(traits))]
 
 
-def learned_insults(found: TextTraits, toxic: np.ndarray, times: float = 30.0) -> np.ndarray:
-    """Marks hashed beginnings that are ``times`` as frequent in toxic texts (1) as in others (0), and not rare there."""
-    kind = np.repeat(toxic, found.sizes())
-    bad, fine = (np.bincount(found.beginnings[kind == k], minlength=FEATURES) for k in (1, 0))
-    return (bad >= 10) & (bad * max(fine.sum(), 1) > times * (fine + 1) * bad.sum())
-
-
 class QualityModel:
     """A linear scorer: weights of the hashed features, then of the traits and the constant."""
 
@@ -146,14 +149,10 @@ class QualityModel:
         score = by_words + scaled(found.values) @ self.weights[FEATURES:]
         return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
-    def train(self, found: TextTraits, bad: np.ndarray, rounds: int = 6, step: float = 0.3) -> None:
+    def train(self, traits: np.ndarray, examples: list[tuple], bad: np.ndarray, rounds: int = 6, step: float = 0.3) -> None:
         """Fit to the probabilities text by text; steps shrink for features that were often adjusted."""
-        traits, moved = scaled(found.values), np.full(len(self.weights), 1e-2)
+        traits, moved = scaled(traits), np.full(len(self.weights), 1e-2)
         own = FEATURES + np.arange(traits.shape[1])
-        examples = []
-        for start, size in zip(found.starts.tolist(), found.sizes().tolist()):
-            features, times = np.unique(np.r_[found.words[start:start + size], found.beginnings[start:start + size]], return_counts=True)
-            examples.append((features, SHARE_UNIT * times / size))
         for _ in range(rounds):
             for (features, shares), row, target in zip(examples, traits, bad.tolist()):
                 by_words = self.weights[features] @ shares
@@ -180,11 +179,29 @@ def learn_quality(docs: DataFrame, labels: DataFrame | None = None, sample_docs:
     return learned_from(*map(list, zip(*sampled))) if sampled else QualityModel()
 
 
-def learned_from(texts: list[str], poor: list[int], toxic: list[int]) -> QualityModel:
-    """The model learned from texts and their labels (1 yes, 0 no, -1 unknown)."""
-    insulting = learned_insults(TraitFinder()(texts), np.array(toxic))
-    found, model = TraitFinder(insulting)(texts), QualityModel(insulting)
-    model.train(found, label_model(np.c_[votes(found.values), np.maximum(poor, toxic)])[0])
+def learned_from(texts: list[str], poor: list[int], toxic: list[int], times: float = 30.0) -> QualityModel:
+    """The model learned from texts and their labels (1 yes, 0 no, -1 unknown).
+
+    Beginnings of words that are ``times`` as frequent in toxic texts as in
+    others count as insults too.
+    """
+    parts = [slice(i, i + TEXTS_AT_ONCE) for i in range(0, len(texts), TEXTS_AT_ONCE)]
+    finder, seen = TraitFinder(), np.zeros((2, FEATURES), np.int64)
+    for part in parts:
+        found = finder(texts[part])
+        kind = np.repeat(toxic[part], found.sizes())
+        for k in (0, 1):
+            seen[k] += np.bincount(found.beginnings[kind == k], minlength=FEATURES)
+    fine, bad = seen
+    insulting = (bad >= 10) & (bad * max(fine.sum(), 1) > times * (fine + 1) * bad.sum())
+
+    finder, model, traits, examples = TraitFinder(insulting), QualityModel(insulting), [], []
+    for part in parts:
+        found = finder(texts[part])
+        traits.append(found.values)
+        examples += found.examples()
+    traits = np.concatenate(traits)
+    model.train(traits, examples, label_model(np.c_[votes(traits), np.maximum(poor, toxic)])[0])
     return model
 
 
