@@ -19,30 +19,28 @@ _QUERY = r"^[^?#]*(\?[^#]*)?"
 _QUERY_AND_FRAGMENT = r"^[^?#]*(.*)$"
 _PATH_ONLY = r"^([^?#]*)"
 
-# HTML comments and script elements; an unclosed one runs to the end.
-HTML_COMMENT = r"(?s)<!--.*?(?:-->|$)"
-HTML_SCRIPT = r"(?is)<script\b.*?(?:</script\s*>|$)"
-# An opening anchor tag; quoted attribute values may hold '>'.
-ANCHOR_TAG = r"""(?is)<a\b(?:[^>"']|"[^"]*"|'[^']*')*>"""
-
-
-def attribute_pattern(name: str) -> str:
-    """Value of attribute ``name`` in a tag, double-, single- or unquoted."""
-    return r"""(?is)\s""" + name + r"""\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+# HTML comments and script elements, whichever opens first; an unclosed one runs to the end.
+HIDDEN_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script\s*>|\z)"
+# An opening anchor tag; quoted attribute values may hold '>'. Possessive, so
+# that long tags are matched in a loop and not by recursion.
+ANCHOR_TAG = r"""(?is)<a(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
+# One attribute of a tag: a name and, after '=', a double-, single- or unquoted value.
+ATTRIBUTE = r"""[^\s"'>/=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>]++))?+"""
+ATTRIBUTE_VALUE = r"""(?s)^[^=]*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(.*+))$"""
 
 
 def attribute_value(tag: ColumnOrName, name: str) -> Column:
-    """Attribute value of a tag, '' for an empty value, null when absent."""
-    t = _col(tag)
-    pat = attribute_pattern(name)
-    value = F.concat(F.regexp_extract(t, pat, 1), F.regexp_extract(t, pat, 2),
-                     F.regexp_extract(t, pat, 3))
-    return F.when(t.rlike(pat), value)
+    """Value of a tag's first attribute ``name``, '' for an empty value, null when absent.
+
+    The tag is read attribute by attribute, so names within quoted values don't count.
+    """
+    attributes = F.regexp_extract_all(F.substring(_col(tag), 3, 1 << 30), F.lit(ATTRIBUTE), F.lit(0))
+    own = F.get(F.filter(attributes, lambda a: a.rlike(rf"(?i)^{name}\s*+=")), F.lit(0))
+    return F.concat(*[F.regexp_extract(own, ATTRIBUTE_VALUE, i) for i in (1, 2, 3)])
 
 
 def strip_comments_and_scripts(html: ColumnOrName) -> Column:
-    no_comments = F.regexp_replace(_col(html), HTML_COMMENT, " ")
-    return F.regexp_replace(no_comments, HTML_SCRIPT, " ")
+    return F.regexp_replace(_col(html), HIDDEN_MARKUP, " ")
 
 
 def decode_amp(c: ColumnOrName) -> Column:
