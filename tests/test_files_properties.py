@@ -45,7 +45,8 @@ def test_scan_and_decode_real_files(spark, scratch):
 
 def test_csv_round_trip_keeps_spaces(spark, scratch):
     rows = [("/z/a.xlsm", " North ", 1.5, None, dt.date(2021, 1, 1)),
-            ("/z/a.xlsm", 'Say "hi", ok', None, 2.0, None)]
+            ("/z/a.xlsm", 'Say "hi", ok', None, 2.0, None), ("/z/b.xlsm", "two\nlines\r\nor three", 1.0, 1.0, None),
+            ("/z/b.xlsm", "", 1.0, 2.0, None), ("/z/b.xlsm", None, 1.0, 3.0, None)]
     df = spark.createDataFrame(rows, AREA)
     out = f"{scratch}/area"
     write_csv(df, out)

@@ -61,7 +61,7 @@ def write_area_demand_supply(cells: DataFrame, sheets: DataFrame, out_dir: str)
     base = out_dir.rstrip("/")
     out = {"area_demand_supply": f"{base}/area_demand_supply", "rejects": f"{base}/area_demand_supply_rejects"}
     write_csv(table, out["area_demand_supply"])
-    write_csv(rejects, out["rejects"], single_file=True)
+    write_csv(rejects, out["rejects"])
     return out
 
 
@@ -71,7 +71,7 @@ def write_plant_generation(cells: DataFrame, sheets: DataFrame, out_dir: str) ->
     base = out_dir.rstrip("/")
     out = {"plant_generation": f"{base}/plant_generation", "rejects": f"{base}/plant_generation_rejects"}
     write_csv(table, out["plant_generation"])
-    write_csv(rejects, out["rejects"], single_file=True)
+    write_csv(rejects, out["rejects"])
     return out
 
 

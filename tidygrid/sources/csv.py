@@ -13,7 +13,11 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
+    "emptyValue": '""',
 }
+# Values may hold line breaks. A null is written as nothing and an empty string
+# as two quotes; a null marker that no file holds keeps the two apart on reading.
+READ_OPTIONS = {**WRITE_OPTIONS, "multiLine": "true", "nullValue": "\u0001", "emptyValue": ""}
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -28,4 +32,4 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read back a folder written by :func:`write_csv` with its schema."""
-    return spark.read.schema(schema).options(**WRITE_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
