@@ -99,13 +99,13 @@ def registry_capacity_by_area(registry: DataFrame) -> DataFrame:
 def registry_upsert_latest(published: DataFrame, cells: DataFrame, sheets: DataFrame) -> DataFrame:
     """The published registry merged with every report's plant rows: a
     plant seen in reports takes its row from the greatest file name (then
-    row); unseen plants keep the published values; new plants are added."""
+    row, then path); unseen plants keep the published values; new plants are added."""
     rows = (label_areas(plant_table_rows(cells, sheets))
             .select(F.col("name").alias("power_station"), "area", F.col("fuel").alias("fuel_type"),
                     F.col("installed").alias("installed_capacity"),
                     F.col("present").alias("present_capacity"), "producer",
-                    file_name_of("path").alias("file_name"), "row"))
-    latest = latest_by(rows, "power_station", ["file_name", "row"],
+                    file_name_of("path").alias("file_name"), "row", "path"))
+    latest = latest_by(rows, "power_station", ["file_name", "row", "path"],
                        ["area", "fuel_type", "installed_capacity", "present_capacity", "producer"])
     pub = published.select(
         "power_station", *[F.col(c).alias(f"p_{c}") for c in
