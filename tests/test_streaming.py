@@ -49,12 +49,12 @@ def test_stream_batches_and_restart_equal_batch(spark, data_root, scratch):
 
     for n in (0, 1):
         _arrive(parts[n], dst, n)
-    read = incremental.maintain_per_report(stream_cells(), sheets, lambda c, s: area.area_demand_supply(c, s)[0],
+    read = incremental.maintain(stream_cells(), sheets, lambda c, s: area.area_demand_supply(c, s)[0],
                                            f"{state}/area")
     first = read().count()
     for n in (2, 3):
         _arrive(parts[n], dst, n)
-    read = incremental.maintain_per_report(stream_cells(), sheets, lambda c, s: area.area_demand_supply(c, s)[0],
+    read = incremental.maintain(stream_cells(), sheets, lambda c, s: area.area_demand_supply(c, s)[0],
                                            f"{state}/area")
     expected = area.area_demand_supply(cells_all, sheets)[0]
     cols = ["path", "area", "demand", "supply", "date"]
@@ -73,3 +73,23 @@ def test_stream_jobs_equal_batch_jobs(spark, data_root):
         assert collect_set(got.select(*exp.columns)) == collect_set(exp)
     arrivals = incremental.stream_daily_arrivals(spark, d)
     assert arrivals.agg(F.sum("files")).first()[0] == tables.archive_files(spark, d).count()
+
+
+def test_folder_tables_late_dates_and_reports_without_values(spark, scratch):
+    """A report whose unreadable date arrives last gives no rows, and one without relevant cells its blank columns."""
+    cell = lambda path, sheet, row, col, text: (path, sheet, row, col, text, None, None)
+    late, bare = "/data/reports/z/daily/2021-03-05.xlsm", "/data/reports/z/daily/2021-03-06.xlsm"
+    first = [cell(late, "Forecast", 2, 2, "Actual (Yesterday)"), cell(late, "Forecast", 10, 9, "Area wise Demand"),
+             cell(late, "Forecast", 13, 9, "North"), cell(late, "Forecast", 13, 10, "5")]
+    second = [cell(late, "Forecast", 2, 3, "see note"), cell(bare, "YesterdayGen", 50, 3, "x")]
+    schema = "path string, sheet string, row int, col int, text string, num double, ts timestamp_ntz"
+    for rows in (first, second):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/{tables.CELLS}.parquet")
+    spark.createDataFrame([(late, "Forecast", 30, 13), (bare, "YesterdayGen", 51, 4)], "path string, sheet string, n_rows int, n_cols int") \
+        .write.parquet(f"{scratch}/{tables.SHEETS}.parquet")
+    cells, sheets = tables.cells(spark, scratch), tables.sheets(spark, scratch)
+    expected = area.area_demand_supply(cells, sheets)[0]
+    assert collect_set(incremental.stream_area_demand_supply(spark, scratch).select(*expected.columns)) == collect_set(expected)
+    expected = generation.plant_generation(cells, sheets)[0]
+    got = incremental.stream_plant_generation(spark, scratch)
+    assert expected.count() > 0 and collect_set(got.select(*expected.columns)) == collect_set(expected)

@@ -1,20 +1,12 @@
-"""The extraction jobs maintained incrementally as report cells arrive.
+"""The extraction jobs over report cells that arrive as a stream.
 
 Cells are read with Structured Streaming (``readStream`` over the Parquet
-files of the cell table). Every micro-batch, in ``foreachBatch``:
-
-1. appends its cells to a staging table, written under its batch id, so a
-   batch replayed after a failure overwrites its own output instead of
-   adding a second copy;
-2. recomputes the per-report result of just the reports the batch touched,
-   from all of their staged cells, and writes it under the batch id.
-
-Reading the result takes, for each report, the output of the latest batch
-that touched it. All extraction results are per report, so the final table
-equals the batch job over the whole input, whatever the arrival order or
-batch sizes. The first-seen registry is global (smallest file name wins);
-its per-report part (labeled plant rows) is maintained the same way and the
-first-seen selection runs over it when the result is read.
+files of the cell table). Every micro-batch appends the cells that its job
+reads to a staging table, under its batch id, so a batch replayed after a
+failure overwrites its own output instead of adding a second copy. Reading the
+result runs the batch job once over all staged cells. It therefore equals the
+batch job over the whole input, whatever the arrival order or batch sizes, and
+no cell is staged or read more than once.
 
 Offsets and batch commits live in the streaming checkpoint, below the
 cluster's checkpoint folder, so a restarted query resumes without losing or
@@ -25,23 +17,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidygrid.functions.names import file_name_of, folder_of, has_extension
-from tidygrid.operators.windows import first_seen
+from tidygrid.functions.names import folder_of
 from tidygrid.plans import area, generation, registry
 from tidygrid.session import scratch_path
 from tidygrid.sources import tables
 
 BATCH_COL = "batch_id"
-BUCKET_COL = "bucket"
-# Hash buckets of the staged cells; a batch rereads only its reports' buckets.
-DEFAULT_BUCKETS = 64
-
-
-def _bucket(path, buckets: int):
-    return F.pmod(F.xxhash64(path), F.lit(buckets)).cast("int")
 
 
 def cell_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -50,64 +34,37 @@ def cell_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int =
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Table ``name`` of ``data_dir`` as a file stream. The stream watches the
-    folder and picks the table's files by name, so new part files of the
-    table (``<name>.parquet`` or ``<name>.parquet/part-*``) arrive as batches."""
+    """Table ``name`` of ``data_dir`` as a file stream, whether it is one file
+    or a folder of part files; new part files arrive as batches."""
     schema = tables.read_table(spark, data_dir, name).schema
+    # A pattern instead of the plain path, as a stream can't watch a single file.
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .parquet(data_dir.rstrip("/")))
-
-
-def _latest_per_path(result_dir: str, spark: SparkSession) -> DataFrame:
-    out = spark.read.parquet(result_dir)
-    latest = out.groupBy("path").agg(F.max(BATCH_COL).alias(BATCH_COL))
-    return out.join(latest, ["path", BATCH_COL], "left_semi").drop(BATCH_COL)
+            .parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]"))
 
 
-def maintain_per_report(cells: DataFrame, sheets: DataFrame, compute: Callable[[DataFrame, DataFrame], DataFrame],
-                        state_dir: str, *, cell_filter=None,
-                        buckets: int = DEFAULT_BUCKETS) -> Callable[[], DataFrame]:
-    """Run a per-report job incrementally over the cell stream ``cells``.
+def maintain(cells: DataFrame, sheets: DataFrame, compute: Callable[[DataFrame, DataFrame], DataFrame],
+             state_dir: str, cell_filter: Column | None = None) -> Callable[[], DataFrame]:
+    """Stage the cells of the stream ``cells`` and return a function that
+    gives the result of ``compute(cells, sheets)`` over everything staged.
 
-    ``compute(cells, sheets)`` is the batch job; it must give rows with a
-    ``path`` that depend only on that report's cells. Returns a function that
-    reads the maintained result. The stream runs until all input available
-    at start is processed (``availableNow``).
+    ``cell_filter`` keeps the cells that the job reads. The stream runs until
+    all input available at start is processed (``availableNow``).
     """
     spark = cells.sparkSession
     staged_dir = f"{state_dir}/cells"
-    result_dir = f"{state_dir}/result"
-    relevant = cells.filter(cell_filter) if cell_filter is not None else cells
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        # Written under the batch id (a partition folder): a replayed batch
-        # replaces its own files. Within it, cells are partitioned by a hash
-        # bucket of their report, so recomputing the touched reports reads
-        # only their buckets of the staged history (partition pruning).
-        (batch.withColumn(BUCKET_COL, _bucket(F.col("path"), buckets))
-         .write.mode("overwrite").partitionBy(BUCKET_COL)
-         .parquet(f"{staged_dir}/{BATCH_COL}={batch_id}"))
-        s = batch.sparkSession
-        touched = s.read.parquet(f"{staged_dir}/{BATCH_COL}={batch_id}").select("path", BUCKET_COL).distinct()
-        wanted = [r[0] for r in touched.select(BUCKET_COL).distinct().collect()]
-        staged = s.read.parquet(staged_dir)
-        all_cells = (staged.filter(F.col(BUCKET_COL).isin(wanted))
-                     .join(touched, ["path", BUCKET_COL], "left_semi")
-                     .drop(BATCH_COL, BUCKET_COL))
-        result = compute(all_cells, sheets.join(touched.select("path"), "path", "left_semi"))
-        result.write.mode("overwrite").parquet(f"{result_dir}/{BATCH_COL}={batch_id}")
-
-    # An empty result of the job's own schema, written once, makes the result
-    # readable even before (or without) any batch.
-    empty = compute(spark.createDataFrame([], cells.schema), sheets.limit(0))
-    empty.write.mode("ignore").parquet(f"{result_dir}/{BATCH_COL}=-1")
+        batch.write.mode("overwrite").parquet(f"{staged_dir}/{BATCH_COL}={batch_id}")
+
+    # An empty batch makes the staging table readable before any cell arrives.
+    spark.createDataFrame([], cells.schema).write.mode("ignore").parquet(f"{staged_dir}/{BATCH_COL}=-1")
+    relevant = cells.filter(cell_filter) if cell_filter is not None else cells
     query = (relevant.writeStream.foreachBatch(each_batch)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return lambda: _latest_per_path(result_dir, spark)
+    return lambda: compute(spark.read.schema(cells.schema).parquet(staged_dir).select(*cells.columns), sheets)
 
 
 def _forecast_cells():
@@ -121,7 +78,7 @@ def _generation_cells():
 
 def stream_area_demand_supply(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     state = state_dir or scratch_path(spark, "stream-area")
-    read = maintain_per_report(cell_stream(spark, data_dir), tables.sheets(spark, data_dir),
+    read = maintain(cell_stream(spark, data_dir), tables.sheets(spark, data_dir),
                                lambda c, s: area.area_demand_supply(c, s)[0], state,
                                cell_filter=_forecast_cells())
     return read().select("path", "area", "demand", "supply", "date")
@@ -129,29 +86,17 @@ def stream_area_demand_supply(spark: SparkSession, data_dir: str, state_dir: str
 
 def stream_plant_generation(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     state = state_dir or scratch_path(spark, "stream-generation")
-    read = maintain_per_report(cell_stream(spark, data_dir), tables.sheets(spark, data_dir),
+    read = maintain(cell_stream(spark, data_dir), tables.sheets(spark, data_dir),
                                lambda c, s: generation.plant_generation(c, s)[0], state,
                                cell_filter=_generation_cells())
     return read().select(*generation.OUTPUT_COLUMNS)
 
 
-def _candidates_with_path(c: DataFrame, s: DataFrame) -> DataFrame:
-    """Labeled plant rows of the given reports: the per-report part of the
-    first-seen registry."""
-    rows = registry.plant_table_rows(c, s)
-    rows = rows.filter(has_extension(file_name_of("path"), registry.REGISTRY_EXTENSIONS))
-    return (registry.label_areas(rows)
-            .select("path", F.col("name").alias("power_station"), "area", F.col("fuel").alias("fuel_type"),
-                    F.col("installed").alias("installed_capacity"),
-                    F.col("present").alias("present_capacity"), "producer",
-                    file_name_of("path").alias("file_name"), "row"))
-
-
 def stream_registry_first_seen(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     state = state_dir or scratch_path(spark, "stream-registry")
-    read = maintain_per_report(cell_stream(spark, data_dir), tables.sheets(spark, data_dir),
-                               _candidates_with_path, state, cell_filter=_forecast_cells())
-    return first_seen(read(), "power_station", "file_name").select(*registry.REGISTRY_COLUMNS)
+    read = maintain(cell_stream(spark, data_dir), tables.sheets(spark, data_dir), registry.plant_registry, state,
+                    cell_filter=_forecast_cells())
+    return read().select(*registry.REGISTRY_COLUMNS)
 
 
 def stream_daily_arrivals(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
