@@ -183,10 +183,33 @@ def test_decode_stored_workbooks(spark, data_root, scale):
     assert got and all(r.r + 1 == r.n_rows and r.c + 1 == r.n_cols for r in got)
 
 
-def test_streamed_and_whole_parts_decode_alike(monkeypatch):
-    import tidygrid.sources.workbooks as wb
-    content = xlsx({"Forecast": FORECAST_XML, "Other": '<row r="9"><c r="B9"><v>1</v></c></row>'},
-                   shared=["Title", ""])
-    whole = decode_workbook("/w/a.xlsm", content)
-    monkeypatch.setattr(wb, "IN_MEMORY_PART_BYTES", 0)
-    assert decode_workbook("/w/a.xlsm", content) == whole
+def test_impossible_values_are_blank_and_late_dates_kept(spark):
+    rows = ('<row r="1"><c r="A1" s="1"><v>2958465</v></c><c r="B1" s="1"><v>9e9</v></c>'
+            '<c r="C1"><v>1e999</v></c><c r="D1"><v>7</v></c></row>')
+    df = spark.createDataFrame([("/w/a.xlsm", xlsx({"Forecast": rows}))], "path string, content binary")
+    cells, _, rejects = split_decoded(decode_workbooks(df))
+    assert collect_set(cells, "col", "ts", "num") == [(0, dt.datetime(9999, 12, 31), None), (3, None, 7.0)]
+    assert rejects.count() == 0
+
+
+def test_files_larger_than_a_chunk(spark):
+    rows = "".join(f'<row r="{i}"><c r="A{i}"><v>{i}</v></c><c r="B{i}"><v>1</v></c></row>' for i in range(1, 30_001))
+    broken = rows + "<row"
+    df = spark.createDataFrame([("/w/a.xlsm", xlsx({"Forecast": rows})), ("/w/b.xlsm", xlsx({"Forecast": broken}))],
+                               "path string, content binary").coalesce(1)
+    cells, sheets, rejects = split_decoded(decode_workbooks(df))
+    assert collect_set(cells.groupBy("path").count()) == [("/w/a.xlsm", 60_000)]
+    assert collect_set(sheets) == [("/w/a.xlsm", "Forecast", 30_000, 2)]
+    assert collect_set(rejects) == [("/w/b.xlsm", "corrupt")]
+
+
+def test_links_of_odd_markup(spark):
+    long = "x" * 20_000
+    body = (f"<a href=/download/{long}>l</a><a {long}"
+            "<script>if (a <!-- b) {}</script>"
+            "<a title=\"see href='/wrong'\" href='/right'>t</a><a class=\"b\"href=\"/near\">n</a>"
+            "<a-x href='/no'>x</a-x><a href=''>e</a><a data-href='/no'>d</a><a href>v</a>")
+    got = collect_set(L.extract_links(spark.createDataFrame([(1, "https://site.test/p", body)], "page_id long, url string, html string")),
+                      "pos", "url", "css_class")
+    assert [(p, u[-20:], c) for p, u, c in got] == [(0, "x" * 20, None), (1, "https://site.test/right"[-20:], None),
+                                                    (2, "https://site.test/near"[-20:], "b"), (3, "https://site.test/p"[-20:], None)]

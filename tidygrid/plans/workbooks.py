@@ -23,15 +23,15 @@ def decoded_tables(files: DataFrame, sheet_names=("Forecast", "YesterdayGen")):
 
 
 def workbook_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_decoded(decode_workbooks(tables.workbook_files(spark, data_dir)))[0]
+    return decoded_tables(tables.workbook_files(spark, data_dir))[0]
 
 
 def workbook_sheet_extents_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_decoded(decode_workbooks(tables.workbook_files(spark, data_dir)))[1]
+    return decoded_tables(tables.workbook_files(spark, data_dir))[1]
 
 
 def workbook_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_decoded(decode_workbooks(tables.workbook_files(spark, data_dir)))[2]
+    return decoded_tables(tables.workbook_files(spark, data_dir))[2]
 
 
 def _decode_rejects(job: str, rejects: DataFrame) -> DataFrame:

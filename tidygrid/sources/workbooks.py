@@ -10,23 +10,28 @@ parsed exactly once.
 Rules: shared and inline strings give text; numbers give ``num`` and their
 decimal text; numbers styled as dates give ``ts`` (serial days from
 1899-12-30, or from 1904-01-01 in the 1904 date system) and no ``num``;
-formula cells give their cached value; error cells, empty strings and
-formulas without a cached value are blank. A file that is not a readable
-zip workbook, or fails anywhere while being parsed, gives no cells and one
-reject: ``unsupported_format`` for legacy compound-file bytes, else
-``corrupt``.
+formula cells give their cached value; error cells, empty strings, formulas
+without a cached value, and numbers or dates out of range are blank. A file
+that is not a readable zip workbook, or fails anywhere while being parsed,
+gives no cells and one reject: ``unsupported_format`` for legacy compound-file
+bytes, else ``corrupt``. Sheets are streamed and cells handed on in chunks, so
+a task holds neither a sheet nor a file's cells; cells that a file gave before
+it failed are taken out again when the decode is split.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import io
+import math
 import posixpath
 import re
 import xml.etree.ElementTree as ET
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,10 +40,6 @@ from pyspark.sql import types as T
 DEFAULT_SHEETS = ("Forecast", "YesterdayGen")
 # Legacy binary workbooks start with the compound-file signature.
 CFB_SIGNATURE = bytes.fromhex("D0CF11E0A1B11AE1")
-# Refuse archives that unpack to more than this (guards against zip bombs).
-MAX_UNZIPPED_BYTES = 1 << 30
-# Sheet parts up to this size are parsed whole; larger ones are streamed.
-IN_MEMORY_PART_BYTES = 32 << 20
 # Rows of output per pandas frame handed back to Spark.
 OUTPUT_CHUNK_ROWS = 50_000
 
@@ -111,9 +112,6 @@ class _Workbook:
             self.zf = zipfile.ZipFile(io.BytesIO(content))
         except (zipfile.BadZipFile, OSError, ValueError) as e:
             raise WorkbookError(str(e)) from e
-        total = sum(i.file_size for i in self.zf.infolist())
-        if total > MAX_UNZIPPED_BYTES:
-            raise WorkbookError("unpacked size over limit")
         names = set(self.zf.namelist())
         if "xl/workbook.xml" not in names:
             raise WorkbookError("no workbook part")
@@ -180,30 +178,24 @@ class _Workbook:
         epoch = _dt.datetime(1904, 1, 1) if self.date1904 else _dt.datetime(1899, 12, 30)
         return epoch + _dt.timedelta(days=serial)
 
-    def cells(self, part: str):
-        """Yield (row, col, text, num, ts) for each non-blank cell of a sheet part.
-
-        Parts up to IN_MEMORY_PART_BYTES are parsed in one call (the C parser
-        builds the tree); larger ones are streamed row by row, so memory stays
-        bounded by a row, not by the sheet.
-        """
+    def _row_elements(self, part: str):
+        """The row elements of a sheet part, each forgotten once it is used."""
         if part not in self.names:
             raise WorkbookError("missing sheet part")
-        if self.zf.getinfo(part).file_size <= IN_MEMORY_PART_BYTES:
-            root = ET.fromstring(self.zf.read(part))
-            ns = root.tag[: root.tag.index("}") + 1] if root.tag.startswith("{") else ""
-            yield from self._rows(root.iter(ns + "row"), ns, clear=False)
-        else:
-            with self.zf.open(part) as fh:
-                rows = (el for _, el in ET.iterparse(fh, events=("end",))
-                        if el.tag == "row" or el.tag.endswith("}row"))
-                yield from self._rows(rows, None, clear=True)
-
-    def _rows(self, rows, ns, clear: bool):
+        with self.zf.open(part) as fh:
+            table = None
+            for event, el in ET.iterparse(fh, events=("start", "end")):
+                if event == "start" and _local(el.tag) == "sheetData":
+                    table = el
+                elif event == "end" and _local(el.tag) == "row":
+                    yield el
+                    (el if table is None else table).clear()
+
+    def cells(self, part: str):
+        """Yield (row, col, text, num, ts) for each non-blank cell of a sheet part."""
         next_row = 0
-        for el in rows:
-            if ns is None:
-                ns = el.tag[: el.tag.index("}") + 1] if el.tag.startswith("{") else ""
+        for el in self._row_elements(part):
+            ns = el.tag[: el.tag.index("}") + 1] if el.tag.startswith("{") else ""
             c_tag, v_tag, is_tag = ns + "c", ns + "v", ns + "is"
             r_attr = el.get("r")
             row = int(r_attr) - 1 if r_attr else next_row
@@ -218,8 +210,6 @@ class _Workbook:
                 value = self._cell_value(c, v_tag, is_tag)
                 if value is not None:
                     yield (row, col) + value
-            if clear:
-                el.clear()
 
     def _col_of(self, ref: str) -> int:
         letters = ref.rstrip("0123456789")
@@ -241,9 +231,14 @@ class _Workbook:
                 inline = child
         if t == "n" and v is not None:
             x = float(v)
+            if not math.isfinite(x):
+                return None
             s = c.get("s")
             if s is not None and int(s) in self.date_styles:
-                ts = self._to_ts(x)
+                try:
+                    ts = self._to_ts(x)
+                except OverflowError:
+                    return None
                 return (ts.strftime("%Y-%m-%d %H:%M:%S"), None, ts)
             return (_number_text(x), x, None)
         if t == "inlineStr":
@@ -264,14 +259,13 @@ class _Workbook:
         raise WorkbookError(f"unknown cell type {t}")
 
 
-def _decode_into(out: dict[str, list], path: str, content: bytes, wanted: Sequence[str]) -> None:
-    """Append one file's tagged output rows to the column lists ``out``."""
+def _decode_into(out: dict[str, list], path: str, content: bytes, wanted: Sequence[str]) -> Iterator[None]:
+    """Append one file's tagged output rows to the column lists ``out``,
+    pausing whenever a chunk is full so that the caller can hand it on."""
     def add(kind, sheet=None, row=None, col=None, text=None, num=None, ts=None,
             n_rows=None, n_cols=None, reason=None):
-        for k, v in (("kind", kind), ("path", path), ("sheet", sheet), ("row", row), ("col", col),
-                     ("text", text), ("num", num), ("ts", ts), ("n_rows", n_rows), ("n_cols", n_cols),
-                     ("reason", reason)):
-            out[k].append(v)
+        for values, v in zip(out.values(), (kind, path, sheet, row, col, text, num, ts, n_rows, n_cols, reason)):
+            values.append(v)
 
     if content[:8] == CFB_SIGNATURE:
         add("reject", reason="unsupported_format")
@@ -280,37 +274,19 @@ def _decode_into(out: dict[str, list], path: str, content: bytes, wanted: Sequen
         wb = _Workbook(content)
         if not wb.sheets:
             raise WorkbookError("no sheets")
-        cells = {k: [] for k in ("sheet", "row", "col", "text", "num", "ts")}
-        extents = []
         for name, part in wb.sheets:
             n_rows = n_cols = 0
             keep = name in wanted
             for row, col, text, num, ts in wb.cells(part):
-                if row >= n_rows:
-                    n_rows = row + 1
-                if col >= n_cols:
-                    n_cols = col + 1
+                n_rows, n_cols = max(n_rows, row + 1), max(n_cols, col + 1)
                 if keep:
-                    cells["sheet"].append(name)
-                    cells["row"].append(row)
-                    cells["col"].append(col)
-                    cells["text"].append(text)
-                    cells["num"].append(num)
-                    cells["ts"].append(ts)
-            extents.append((name, n_rows, n_cols))
+                    add("cell", name, row, col, text, num, ts)
+                    if len(out["kind"]) >= OUTPUT_CHUNK_ROWS:
+                        yield
+            add("sheet", name, n_rows=n_rows, n_cols=n_cols)
     except (WorkbookError, zipfile.BadZipFile, ET.ParseError, KeyError, ValueError, IndexError,
-            EOFError, OSError, OverflowError, zipfile.LargeZipFile, RuntimeError):
+            EOFError, OSError, OverflowError, zipfile.LargeZipFile, RuntimeError, zlib.error):
         add("reject", reason="corrupt")
-        return
-    for name, n_rows, n_cols in extents:
-        add("sheet", sheet=name, n_rows=n_rows, n_cols=n_cols)
-    n = len(cells["row"])
-    out["kind"].extend(["cell"] * n)
-    out["path"].extend([path] * n)
-    for k in ("sheet", "row", "col", "text", "num", "ts"):
-        out[k].extend(cells[k])
-    for k in ("n_rows", "n_cols", "reason"):
-        out[k].extend([None] * n)
 
 
 def _empty_columns() -> dict[str, list]:
@@ -320,32 +296,40 @@ def _empty_columns() -> dict[str, list]:
 def decode_workbook(path: str, content: bytes, wanted: Sequence[str] = DEFAULT_SHEETS) -> list[dict]:
     """Decode one file into tagged output rows (see module docstring)."""
     out = _empty_columns()
-    _decode_into(out, path, content, wanted)
-    keys = list(out)
+    for _ in _decode_into(out, path, content, wanted):
+        pass
     fields = {"cell": ("sheet", "row", "col", "text", "num", "ts"), "sheet": ("sheet", "n_rows", "n_cols"),
               "reject": ("reason",)}
-    rows = [dict(zip(keys, values)) for values in zip(*out.values())]
-    return [{k: r[k] for k in ("kind", "path", *fields[r["kind"]])} for r in rows]
+    rows = [dict(zip(out, values)) for values in zip(*out.values())]
+    rejected = [r for r in rows if r["kind"] == "reject"]
+    return [{k: r[k] for k in ("kind", "path", *fields[r["kind"]])} for r in rejected or rows]
 
 
 def _frame(cols: dict[str, list]) -> pd.DataFrame:
     df = pd.DataFrame({name: pd.Series(values, dtype=object) for name, values in cols.items()})
     df["num"] = pd.to_numeric(df["num"], errors="coerce").astype("float64")
-    df["ts"] = pd.to_datetime(df["ts"])
+    df["ts"] = np.array(cols["ts"], "datetime64[us]")  # nanoseconds would end in 2262
     return df
 
 
 def _decode_batches(wanted: Sequence[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pending = _empty_columns()
+
+        def chunk() -> pd.DataFrame:
+            frame = _frame(pending)
+            for values in pending.values():
+                values.clear()
+            return frame
+
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                _decode_into(pending, path, bytes(content), wanted)
+                for _ in _decode_into(pending, path, bytes(content), wanted):
+                    yield chunk()
                 if len(pending["kind"]) >= OUTPUT_CHUNK_ROWS:
-                    yield _frame(pending)
-                    pending = _empty_columns()
+                    yield chunk()
         if pending["kind"]:
-            yield _frame(pending)
+            yield chunk()
     return run
 
 
@@ -363,8 +347,9 @@ def read_workbook_cells(files: DataFrame, sheet_names: Sequence[str] = DEFAULT_S
 
 
 def split_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(cells, sheets, rejects) from a tagged decode."""
+    """(cells, sheets, rejects) from a tagged decode; a rejected file keeps neither cells nor sheets."""
+    rejects = decoded.filter(F.col("kind") == "reject").select("path", "reason")
+    decoded = decoded.join(rejects.select("path").distinct(), "path", "left_anti")
     cells = decoded.filter(F.col("kind") == "cell").select("path", "sheet", "row", "col", "text", "num", "ts")
     sheets = decoded.filter(F.col("kind") == "sheet").select("path", "sheet", "n_rows", "n_cols")
-    rejects = decoded.filter(F.col("kind") == "reject").select("path", "reason")
     return cells, sheets, rejects
