@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from tidygrid.llm.suffix_dedup import PassageFinder, remove_repeats, repeated_strings
 
@@ -45,7 +46,8 @@ def test_equal_strings_are_filed_alike():
             assert filed.setdefault(bytes(data[i:i + 100]), k) == k
 
 
-def test_removed_bytes_equal_a_plain_table(spark):
+@pytest.mark.parametrize("crowded", [1000, 3])
+def test_removed_bytes_equal_a_plain_table(spark, crowded):
     rng = random.Random(4)
     words = ["".join(rng.choices("abcdeé ", k=rng.randrange(2, 9))) for _ in range(500)]
     text = lambda n: " ".join(rng.choices(words, k=n))
@@ -67,7 +69,7 @@ def test_removed_bytes_equal_a_plain_table(spark):
         rows.append((i, base))
     shuffled = rng.sample(rows, len(rows))
     docs = spark.createDataFrame([(d, t, 0) for d, t in shuffled + rows[5:7]], "doc_id long, text string, kept int").repartition(7)
-    got = remove_repeats(docs).collect()
+    got = remove_repeats(docs, crowded=crowded).collect()
     want = plain(rows, 100)
     assert len(got) == len(rows) + 2
     for r in got:

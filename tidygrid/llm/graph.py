@@ -3,15 +3,25 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidygrid.session import scratch_path
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let go of the shuffle files of finished steps.
+
+    Spark deletes them once the driver's JVM has collected the step's objects,
+    which a driver with little to do may put off until disks are full.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """The rows written to the shared checkpoint folder and read back: cuts lineage, survives lost executors."""
     spark = df.sparkSession
+    free_shuffles(spark)
     path = scratch_path(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

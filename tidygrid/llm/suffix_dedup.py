@@ -21,11 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidygrid.llm.common import add_arrow_columns, documents, ranges, row_ranges
-from tidygrid.llm.graph import saved
+from tidygrid.llm.common import add_arrow_columns, documents, row_ranges
+from tidygrid.llm.graph import free_shuffles, saved
 
 #: Bytes by which whole texts, and then the passages that need a closer look, are filed.
 FIRST_CHOICE, SECOND_CHOICE = 32, 80
+#: Passages that differ but are filed alike, beyond which they are cut up and filed anew by the second choice.
+CROWDED = 1000
 #: Bytes hashed at once; longer texts go in overlapping blocks.
 BLOCK = 1 << 22
 #: Passages in one suffix array, unless more are filed alike.
@@ -110,7 +112,7 @@ def filed_passages(docs: DataFrame, length: int, parts: int) -> DataFrame:
     return docs.select("doc", "sum", "text").mapInArrow(find, "part long, passages binary")
 
 
-def settle_equal(table: pa.Table) -> pa.Table:
+def settle_equal(table: pa.Table, crowded: int) -> pa.Table:
     """Of the passages of one range: those equal to an earlier one (key null), and the first of each kind if others are filed alike."""
     found = np.frombuffer(b"".join(table["passages"].to_pylist()), PASSAGE)
     found = found[np.lexsort([found[f] for f in ("start", "sum", "doc", "content", "key")])]
@@ -120,10 +122,10 @@ def settle_equal(table: pa.Table) -> pa.Table:
     # Copies of a row are one document: what lies at the same place is no repetition.
     leader = found[np.flatnonzero(first)[np.cumsum(first) - 1]]
     again = ~first & ((found["doc"] != leader["doc"]) | (found["sum"] != leader["sum"]) | (found["start"] != leader["start"]))
-    kept = found[again | first & (kinds > 1)]
-    again = again[again | first & (kinds > 1)]
+    again_or_led = again | first & (kinds > 1)
+    kept, again = found[again_or_led], again[again_or_led]
     return pa.table({"doc": kept["doc"], "sum": kept["sum"].astype(np.int64), "start": kept["start"].astype(np.int64),
-                     "number": kept["number"].astype(np.int64), "key": pa.array(kept["key"].view(np.int64) if len(kept) else [], pa.int64(), mask=again)})
+                     "number": kept["number"].astype(np.int64), "crowded": kinds[again_or_led] > crowded, "key": pa.array(kept["key"].view(np.int64) if len(kept) else [], pa.int64(), mask=again)})
 
 
 class GrowingSuffixArray:
@@ -233,42 +235,46 @@ def differing_repeats(passages: DataFrame, length: int) -> DataFrame:
         .mapInArrow(compare, "doc long, sum long, start long, number long")
 
 
-def repeats(docs: DataFrame, length: int) -> DataFrame:
+def repeats(docs: DataFrame, length: int, crowded: int = CROWDED) -> DataFrame:
     """Runs (doc, sum, start, number) of strings of ``length`` bytes that start earlier too, in the rows (doc, sum, text)."""
     parts = max(4, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     settled = saved(filed_passages(docs, length, parts).groupBy("part").applyInArrow(
-        settle_equal, "doc long, sum long, start long, number long, key long"), "passages")
+        lambda table: settle_equal(table, crowded), "doc long, sum long, start long, number long, crowded boolean, key long"), "passages")
 
     def cut(batches: Iterator[pa.RecordBatch]):
         finder = PassageFinder(length, SECOND_CHOICE)
         for batch in batches:
+            rows = []
             for doc, sum_, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
-                pieces = [text[s["start"]:s["start"] + s["number"] + length - 1] for s in spans]
-                ends = np.cumsum([len(p) for p in pieces])
-                whole = b"".join(pieces)
-                key, _, first, number = finder(np.frombuffer(whole, np.uint8), ends)
-                piece = np.searchsorted(ends, first.astype(np.int64), "right")
-                starts = np.array([s["start"] for s in spans]) - np.r_[0, ends[:-1]]
-                rows = [(k, whole[f:f + n + length - 1], {"doc": doc, "sum": sum_, "start": f + s}) for k, f, n, s in
-                        zip(key.view(np.int64).tolist(), first.tolist(), number.tolist(), starts[piece].tolist())]
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=["key", "passage", "place"])
+                for span in spans:
+                    start, passage = span["start"], text[span["start"]:span["start"] + span["number"] + length - 1]
+                    if not span["crowded"]:
+                        rows.append((span["key"], passage, {"doc": doc, "sum": sum_, "start": start}))
+                        continue
+                    key, _, first, number = finder(np.frombuffer(passage, np.uint8), np.array([len(passage)]))
+                    rows += [(k, passage[f:f + n + length - 1], {"doc": doc, "sum": sum_, "start": start + f})
+                             for k, f, n in zip(key.view(np.int64).tolist(), first.tolist(), number.tolist())]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=["key", "passage", "place"])
 
     kinds = [pa.int64(), pa.binary(), pa.struct([(c, pa.int64()) for c in ("doc", "sum", "start")])]
-    wanted = settled.where("key is not null").groupBy("doc", "sum").agg(F.collect_list(F.struct("start", "number")).alias("spans"))
+    wanted = settled.where("key is not null").groupBy("doc", "sum").agg(F.collect_list(F.struct("start", "number", "key", "crowded")).alias("spans"))
     passages = saved(docs.join(wanted, ["doc", "sum"]).select("doc", "sum", F.col("text").cast("binary"), "spans")
                      .mapInArrow(cut, "key long, passage binary, place struct<doc long, sum long, start long>"), "differing")
-    firsts = passages.groupBy("key", "passage").agg(F.min("place").alias("place"))
+    firsts = saved(passages.groupBy("key", "passage").agg(F.min("place").alias("place")), "different")
     equal = passages.join(firsts.withColumnRenamed("place", "first"), ["key", "passage"]).where("place > first") \
         .select("place.*", (F.length("passage") - length + 1).cast("long").alias("number"))
-    return settled.where("key is null").drop("key").unionByName(equal).unionByName(differing_repeats(firsts, length))
+    free_shuffles(docs.sparkSession)
+    return settled.where("key is null").drop("key", "crowded").unionByName(equal).unionByName(differing_repeats(firsts, length))
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", text: str = "text", as_text: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", text: str = "text", as_text: bool = False,
+                   crowded: int = CROWDED) -> DataFrame:
     """Append n_bytes, n_removed, n_spans and kept to each row.
 
     kept holds the remaining bytes or, with ``as_text``, a string without the
-    characters of which only a part is left.
+    characters of which only a part is left. More than ``crowded`` different
+    passages that are filed alike are filed anew by longer strings.
 
     Removed is every byte of a string of ``length`` bytes that also starts
     earlier: in a document with a smaller id (null is last), or before in the
@@ -279,7 +285,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", t
     keyed = docs.withColumn("__doc", F.coalesce(F.col(doc_id).cast("long"), F.lit((1 << 63) - 1))) \
         .withColumn("__sum", F.crc32(F.coalesce(F.col(text), F.lit("")).cast("binary")))
     narrow = keyed.select(F.col("__doc").alias("doc"), F.col("__sum").alias("sum"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    spans = repeats(narrow, length).groupBy(F.col("doc").alias("__doc"), F.col("sum").alias("__sum")) \
+    spans = repeats(narrow, length, crowded).groupBy(F.col("doc").alias("__doc"), F.col("sum").alias("__sum")) \
         .agg(F.collect_list(F.struct("start", "number")).alias("__spans"))
 
     def make():
