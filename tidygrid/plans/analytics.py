@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidygrid.functions.names import folder_of
+from tidygrid.functions.names import folder_of, match_key
 from tidygrid.plans import area as area_plan
 from tidygrid.plans import generation as gen
 from tidygrid.plans import registry as reg
@@ -83,21 +83,19 @@ def area_demand_forecast(area_rows: DataFrame, days: int = ROLLING_DAYS) -> Data
     report date: the mean of the trailing week blended with the value one
     week before the target day (same weekday), the mean alone when that day
     is missing. ``actual_mw`` holds the observed demand of the target day
-    where the history has it, so the forecast can be scored."""
-    daily = daily_area_demand(area_rows).filter(F.col("demand").isNotNull()).withColumn("_d", _day_number("date"))
+    where the history has it, so the forecast can be scored. Spellings of an
+    area that differ in case and white space are one area, in lower case."""
+    daily = daily_area_demand(area_rows.withColumn("area", match_key("area"))).filter(F.col("demand").isNotNull()).withColumn("_d", _day_number("date"))
     w = Window.partitionBy("area").orderBy("_d")
     trailing = F.avg("demand").over(w.rangeBetween(-(days - 1), 0))
     seasonal = F.first("demand").over(w.rangeBetween(-(days - 1), -(days - 1)))
     base = daily.select("area", "_d", trailing.alias("trailing"), seasonal.alias("seasonal"),
-                        F.count(F.lit(1)).over(w.rangeBetween(-(days - 1), 0)).alias("history_days"))
+                        F.count(F.lit(1)).over(w.rangeBetween(-(days - 1), 0)).alias("history_days"),
+                        F.first("demand").over(w.rangeBetween(1, 1)).alias("actual_mw"))
     fc = F.when(F.col("seasonal").isNotNull(), 0.5 * F.col("trailing") + 0.5 * F.col("seasonal")) \
         .otherwise(F.col("trailing"))
-    out = base.select("area", (F.col("_d") + 1).alias("_t"), fc.alias("forecast_mw"),
-                      F.col("history_days").cast("int").alias("history_days"))
-    actual = daily.select("area", F.col("_d").alias("_t"), F.col("demand").alias("actual_mw"))
-    return (out.join(actual, ["area", "_t"], "left")
-            .select("area", F.date_add(F.lit("1970-01-01").cast("date"), F.col("_t")).alias("forecast_date"),
-                    "forecast_mw", "history_days", "actual_mw"))
+    return base.select("area", F.date_add(F.lit("1970-01-01").cast("date"), F.col("_d") + 1).alias("forecast_date"),
+                       fc.alias("forecast_mw"), F.col("history_days").cast("int").alias("history_days"), "actual_mw")
 
 
 def fuel_requirement_estimate(area_rows: DataFrame, generation: DataFrame, published: DataFrame) -> DataFrame:
@@ -114,13 +112,12 @@ def fuel_requirement_estimate(area_rows: DataFrame, generation: DataFrame, publi
     daily = (m.groupBy("date", fuel.alias("fuel_type"))
              .agg(F.sum("energy_produced_kwh").alias("e"), F.sum("fuel_cost").alias("c"))
              .withColumn("_d", _day_number("date")))
-    w = Window.partitionBy("fuel_type").orderBy("_d").rangeBetween(-(ROLLING_DAYS - 1), 0)
-    week = daily.select("fuel_type", "_d", F.sum("e").over(w).alias("we"), F.sum("c").over(w).alias("wc"))
-    total = week.groupBy("_d").agg(F.sum("we").alias("te"))
-    mix = (week.join(total, "_d")
-           .select("fuel_type", (F.col("_d") + 1).alias("_t"),
-                   F.try_divide(F.col("we"), F.col("te")).alias("share"),
-                   F.when(F.col("we") > 0, F.try_divide(F.col("wc"), F.col("we"))).alias("cost_per_kwh")))
+    # Each day counts for the seven days after it, so a fuel without a row on the last day keeps its share.
+    week = (daily.withColumn("_t", F.explode(F.sequence(F.col("_d") + 1, F.col("_d") + ROLLING_DAYS)))
+            .groupBy("fuel_type", "_t").agg(F.sum("e").alias("we"), F.sum("c").alias("wc")))
+    total = F.sum("we").over(Window.partitionBy("_t"))
+    mix = week.select("fuel_type", "_t", F.try_divide(F.col("we"), total).alias("share"),
+                      F.when(F.col("we") > 0, F.try_divide(F.col("wc"), F.col("we"))).alias("cost_per_kwh"))
     need = fc.select(_day_number("forecast_date").alias("_t"), "forecast_date",
                      (F.col("demand_mw") * 24 * 1000).alias("demand_kwh"))
     return (need.join(mix, "_t")

@@ -33,8 +33,8 @@ b AS (SELECT c.path, c."row", kept.date,
       GROUP BY c.path, c."row", kept.date)
 SELECT path, area, demand, supply, date FROM b
 WHERE area IS NOT NULL OR demand IS NOT NULL OR supply IS NOT NULL),
-daily AS (SELECT area, date, avg(demand) AS demand FROM ar WHERE date IS NOT NULL
-          GROUP BY area, date HAVING avg(demand) IS NOT NULL),
+daily AS (SELECT lower(regexp_replace(regexp_replace(ar.area, '^[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+', ' ', 'g')) AS area, date, avg(demand) AS demand
+          FROM ar WHERE date IS NOT NULL GROUP BY 1, 2 HAVING avg(demand) IS NOT NULL),
 b AS (SELECT d.area, d.date, avg(d.demand) OVER w AS trail, count(*) OVER w AS history_days
       FROM daily d WINDOW w AS (PARTITION BY area ORDER BY date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)),
 s AS (SELECT b.*, d6.demand AS seasonal FROM b LEFT JOIN daily d6

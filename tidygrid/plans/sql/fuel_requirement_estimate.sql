@@ -33,8 +33,8 @@ b AS (SELECT c.path, c."row", kept.date,
       GROUP BY c.path, c."row", kept.date)
 SELECT path, area, demand, supply, date FROM b
 WHERE area IS NOT NULL OR demand IS NOT NULL OR supply IS NOT NULL),
-daily AS (SELECT area, date, avg(demand) AS demand FROM ar WHERE date IS NOT NULL
-          GROUP BY area, date HAVING avg(demand) IS NOT NULL),
+daily AS (SELECT lower(regexp_replace(regexp_replace(ar.area, '^[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+', ' ', 'g')) AS area, date, avg(demand) AS demand
+          FROM ar WHERE date IS NOT NULL GROUP BY 1, 2 HAVING avg(demand) IS NOT NULL),
 b AS (SELECT d.area, d.date, avg(d.demand) OVER w AS trail, count(*) OVER w AS history_days
       FROM daily d WINDOW w AS (PARTITION BY area ORDER BY date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)),
 s AS (SELECT b.*, d6.demand AS seasonal FROM b LEFT JOIN daily d6
@@ -89,13 +89,13 @@ need AS (SELECT CAST(forecast_date AS DATE) AS forecast_date, sum(forecast_mw) *
 fd AS (SELECT date, CASE WHEN r_power_station IS NULL THEN 'unregistered' ELSE r_fuel_type END AS fuel_type,
               sum(energy_produced_kwh) AS e, sum(fuel_cost) AS c
        FROM m WHERE date IS NOT NULL GROUP BY 1, 2),
-wk AS (SELECT fuel_type, date, sum(e) OVER w AS we, sum(c) OVER w AS wc FROM fd
-       WINDOW w AS (PARTITION BY fuel_type ORDER BY date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)),
-tot AS (SELECT date, sum(we) AS te FROM wk GROUP BY date),
-mix AS (SELECT wk.fuel_type, wk.date + 1 AS target,
+wk AS (SELECT fuel_type, date + CAST(k AS INTEGER) AS target, sum(e) AS we, sum(c) AS wc
+       FROM fd, range(1, 8) AS days(k) GROUP BY 1, 2),
+tot AS (SELECT target, sum(we) AS te FROM wk GROUP BY target),
+mix AS (SELECT wk.fuel_type, wk.target,
                CASE WHEN te <> 0 THEN we / te END AS share,
                CASE WHEN we > 0 THEN wc / we END AS cost_per_kwh
-        FROM wk JOIN tot USING (date))
+        FROM wk JOIN tot USING (target))
 SELECT need.forecast_date, mix.fuel_type, need.demand_kwh * mix.share AS energy_kwh,
        need.demand_kwh * mix.share * mix.cost_per_kwh AS fuel_cost_estimate
 FROM need JOIN mix ON mix.target = need.forecast_date
