@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidygrid.llm.common import add_arrow_columns, documents, row_ranges
+from tidygrid.llm.common import add_arrow_columns, documents, ranges, row_ranges
 from tidygrid.llm.graph import free_shuffles, saved
 
 #: Bytes by which whole texts, and then the passages that need a closer look, are filed.
@@ -31,7 +31,7 @@ CROWDED = 1000
 #: Bytes hashed at once; longer texts go in overlapping blocks.
 BLOCK = 1 << 22
 #: Passages in one suffix array, unless more are filed alike.
-PASSAGES_AT_ONCE = 20_000
+PASSAGES_AT_ONCE = 2000
 MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -131,33 +131,44 @@ def settle_equal(table: pa.Table, crowded: int) -> pa.Table:
 class GrowingSuffixArray:
     """Suffixes of many passages in order, built from their ends by one symbol of each passage a round.
 
-    The files hold, for each suffix in order: the symbol before it (0: none),
+    The files hold, for each suffix in order: the symbol before it (0: none; texts in UTF-8 leave a value free),
     the length of the prefix that it shares with the suffix before it, and its
     passage and length.
     """
-    FILES = {"before": np.uint16, "shared": np.int32, "suffix": np.int64}
 
     def __init__(self, passages: list[bytes], folder: str) -> None:
-        self.folder = folder
         self.sizes = np.array([len(p) for p in passages])
+        self.shift = int(self.sizes.max(initial=0)).bit_length()
+        self.kinds = {"before": np.uint8, "shared": np.int16, "suffix": np.int32 if len(passages) << self.shift < 1 << 31 else np.int64}
+        self.files = {name: open(os.path.join(folder, name), "w+b", buffering=0) for name in self.kinds}
         self.ends = np.cumsum(self.sizes)
         self.data = np.frombuffer(b"".join(passages), np.uint8)
         n = len(passages)
-        self.write(before=self.symbols(np.arange(n), 0), shared=np.zeros(n, np.int32), suffix=np.arange(n) << 32)
+        self.write(before=self.symbols(np.arange(n), 0), shared=np.zeros(n, np.int16), suffix=np.arange(n) << self.shift)
         for size in range(1, self.sizes.max(initial=0) + 1):
             self.insert(size)
 
     def symbols(self, passage: np.ndarray, size: int) -> np.ndarray:
         """The symbol before each passage's suffix of this size."""
         more = self.sizes[passage] > size
-        return np.where(more, self.data[(self.ends[passage] - size - 1) * more] + 1, 0).astype(np.uint16)
+        return np.where(more, self.data[(self.ends[passage] - size - 1) * more] + np.uint8(1), 0).astype(np.uint8)
 
     def write(self, **columns: np.ndarray) -> None:
         for name, values in columns.items():
-            values.astype(self.FILES[name], copy=False).tofile(os.path.join(self.folder, name))
+            self.files[name].seek(0)
+            self.files[name].write(values.astype(self.kinds[name], copy=False).data)
 
     def read(self) -> list[np.ndarray]:
-        return [np.fromfile(os.path.join(self.folder, name), kind) for name, kind in self.FILES.items()]
+        for file in self.files.values():
+            file.seek(0)
+        return [np.fromfile(file, self.kinds[name]) for name, file in self.files.items()]
+
+    def suffixes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Passage, size and shared prefix of all suffixes in order; closes the files."""
+        _, shared, suffix = self.read()
+        for file in self.files.values():
+            file.close()
+        return suffix >> self.shift, suffix & ((1 << self.shift) - 1), shared
 
     def insert(self, size: int) -> None:
         """Insert each passage's suffix of this size.
@@ -169,24 +180,24 @@ class GrowingSuffixArray:
         order = np.argsort(before, kind="stable")
         ended = np.count_nonzero(before == 0)
         order = order[ended:]
-        new = suffix[order] & 0xFFFFFFFF == size - 1
+        new = (suffix & ((1 << self.shift) - 1) == size - 1)[order]
         at = np.flatnonzero(new)
         # Only the new suffixes and those after them get new common prefixes.
         touched = np.flatnonzero(new | np.r_[False, new[:-1]])
         touched = touched[touched > 0]
         left, right = order[touched - 1], order[touched]
         same = before[left] == before[right]
-        spans = np.stack([left[same] + 1, right[same] + 1], axis=1).ravel()
-        common = np.zeros(len(touched), np.int32)
-        if len(spans):
-            common[same] = 1 + np.minimum.reduceat(np.r_[shared, np.int32(0)], spans)[::2]
+        common = np.zeros(len(touched), np.int16)
+        if same.any():
+            between = (right - left)[same]
+            common[same] = 1 + np.minimum.reduceat(shared[ranges(left[same] + 1, between)], np.cumsum(between) - between)
 
         empty = len(self.sizes)
         total = len(before) + len(at)
         old = np.ones(total, bool)
         old[empty + at] = False
-        passage = suffix[order[at]] >> 32
-        columns = {"before": (before, self.symbols(passage, size)), "shared": (shared, 0), "suffix": (suffix, passage << 32 | size)}
+        passage = suffix[order[at]] >> self.shift
+        columns = {"before": (before, self.symbols(passage, size)), "shared": (shared, 0), "suffix": (suffix, passage << self.shift | size)}
         merged = {}
         for name, (values, added) in columns.items():
             merged[name] = np.empty(total, values.dtype)
@@ -198,12 +209,11 @@ class GrowingSuffixArray:
 def repeated_strings(passages: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
     """(passage, first byte) of each string of ``length`` bytes that an earlier passage has too."""
     with tempfile.TemporaryDirectory() as folder:
-        _, shared, suffix = GrowingSuffixArray(passages, folder).read()
-    size = suffix & 0xFFFFFFFF
+        passage, size, shared = GrowingSuffixArray(passages, folder).suffixes()
     long_ = size >= length
     # Strings are equal as long as the shared prefixes between them reach their length.
     kind = np.cumsum(shared < length)[long_]
-    passage, size = suffix[long_] >> 32, size[long_]
+    passage, size = passage[long_], size[long_]
     order = np.lexsort([passage, kind])
     again = order[1:][kind[order[1:]] == kind[order[:-1]]]
     return passage[again], np.array([len(p) for p in passages], np.int64)[passage[again]] - size[again]
