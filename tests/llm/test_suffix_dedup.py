@@ -4,7 +4,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.cloudpickle import cloudpickle
 
+from tidygrid.llm import suffix_dedup
 from tidygrid.llm.suffix_dedup import PassageFinder, remove_repeats, repeated_strings
 
 
@@ -78,5 +80,24 @@ def test_removed_bytes_equal_a_plain_table(spark, crowded):
     assert sum(r.n_removed for r in got) > 10_000
 
 
+def test_a_line_with_a_number_in_every_document_is_no_single_task(spark, monkeypatch):
+    def small_array(passages, length, compare=repeated_strings):
+        assert len(passages) < 100, "too many passages in one suffix array"
+        return compare(passages, length)
+
+    monkeypatch.setattr(suffix_dedup, "repeated_strings", small_array)
+    monkeypatch.setattr(suffix_dedup, "PASSAGES_AT_ONCE", 50)
+    cloudpickle.register_pickle_by_value(suffix_dedup)  # workers get the small limits too
+    try:
+        line = "".join(random.Random(5).choices("abcdefghijklmnop ", k=90))
+        rows = [(i, f"{i * 7919 % 1000:09} {line}{i % 300:05} and {i * 31 % 1000:09}") for i in range(600)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+        got = {r.doc_id: bytes(r.kept) for r in remove_repeats(docs, crowded=20).collect()}
+    finally:
+        cloudpickle.unregister_pickle_by_value(suffix_dedup)
+    assert got == plain(rows, 100)
+    assert sum(len(t) for _, t in rows) > sum(map(len, got.values())) + 10_000
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -7,7 +7,9 @@ their hashes. Passages that are filed alike but differ are cut out of their
 texts and compared by a suffix array over all of them: it grows from the
 passages' ends by one symbol of each passage a round, and keeps the preceding
 symbols (the collection's Burrows-Wheeler transform) and the lengths of common
-prefixes in files that each round reads and writes from front to back.
+prefixes in files that each round reads and writes from front to back. Where
+too many different passages are filed alike for one array, each of their strings
+is looked up by its hash instead.
 """
 
 from __future__ import annotations
@@ -26,11 +28,11 @@ from tidygrid.llm.graph import free_shuffles, saved
 
 #: Bytes by which whole texts, and then the passages that need a closer look, are filed.
 FIRST_CHOICE, SECOND_CHOICE = 32, 80
-#: Passages that differ but are filed alike, beyond which they are cut up and filed anew by the second choice.
+#: Passages that differ but are filed alike, beyond which they are cut up and filed anew: by the second choice, then string by string.
 CROWDED = 1000
 #: Bytes hashed at once; longer texts go in overlapping blocks.
 BLOCK = 1 << 22
-#: Passages in one suffix array, unless more are filed alike.
+#: Passages in one suffix array, about.
 PASSAGES_AT_ONCE = 2000
 MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -219,8 +221,30 @@ def repeated_strings(passages: list[bytes], length: int) -> tuple[np.ndarray, np
     return passage[again], np.array([len(p) for p in passages], np.int64)[passage[again]] - size[again]
 
 
-def differing_repeats(passages: DataFrame, length: int) -> DataFrame:
-    """Repeated strings (doc, sum, start, number) among different passages (key, passage, place) that are filed alike."""
+def strings_of(passages: DataFrame, length: int) -> DataFrame:
+    """Each string (key, string, doc, sum, start) of the rows (key, passage, doc, sum, start), ``string`` being its hash."""
+    def cut(batches: Iterator[pa.RecordBatch]):
+        finder = PassageFinder(length, length)
+        for batch in batches:
+            for lo, n in row_ranges(batch.column(1)):
+                part = batch.slice(lo, n)
+                data, ends = text_bytes(part.column(1))
+                string, _, first, _ = finder(data, ends)
+                first = first.astype(np.int64)
+                row = np.searchsorted(ends, first, "right")
+                key, doc, sum_, start = (np.asarray(part.column(i))[row] for i in (0, 2, 3, 4))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (key, string.view(np.int64), doc, sum_, start + first - np.r_[0, ends][row])],
+                                                 names=["key", "string", "doc", "sum", "start"])
+
+    return passages.select("key", "passage", "doc", "sum", "start").mapInArrow(cut, "key long, string long, doc long, sum long, start long")
+
+
+def differing_repeats(passages: DataFrame, length: int, crowded: int = CROWDED) -> DataFrame:
+    """Repeated strings (doc, sum, start, number) among different passages (key, passage, place) that are filed alike.
+
+    A suffix array takes all passages of a key, up to ``crowded``. The strings
+    of a key with more are spread over all tasks by their hashes.
+    """
     def compare(batches: Iterator[pa.RecordBatch]):
         held: list[dict] = []
 
@@ -240,9 +264,13 @@ def differing_repeats(passages: DataFrame, length: int) -> DataFrame:
             yield settle(held)
 
     schema = pa.schema([(c, pa.int64()) for c in ("doc", "sum", "start", "number")])
-    shared = passages.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    return passages.join(shared, "key").select("key", "passage", "place.*").repartition("key").sortWithinPartitions("key") \
+    kinds = passages.groupBy("key").agg(F.count("*").alias("kinds"))
+    filed_alike = lambda number: passages.join(kinds.where(number), "key").select("key", "passage", "place.*")
+    few = filed_alike(F.col("kinds").between(2, crowded)).repartition("key").sortWithinPartitions("key") \
         .mapInArrow(compare, "doc long, sum long, start long, number long")
+    strings = strings_of(filed_alike(F.col("kinds") > max(1, crowded)), length).withColumn("place", F.struct("doc", "sum", "start"))
+    firsts = strings.groupBy("key", "string").agg(F.min("place").alias("first"), F.count("*").alias("times")).where("times > 1")
+    return few.unionByName(strings.join(firsts, ["key", "string"]).where("place > first").select("place.*", F.lit(1).cast("long").alias("number")))
 
 
 def repeats(docs: DataFrame, length: int, crowded: int = CROWDED) -> DataFrame:
@@ -275,7 +303,7 @@ def repeats(docs: DataFrame, length: int, crowded: int = CROWDED) -> DataFrame:
     equal = passages.join(firsts.withColumnRenamed("place", "first"), ["key", "passage"]).where("place > first") \
         .select("place.*", (F.length("passage") - length + 1).cast("long").alias("number"))
     free_shuffles(docs.sparkSession)
-    return settled.where("key is null").drop("key", "crowded").unionByName(equal).unionByName(differing_repeats(firsts, length))
+    return settled.where("key is null").drop("key", "crowded").unionByName(equal).unionByName(differing_repeats(firsts, length, crowded))
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", text: str = "text", as_text: bool = False,
@@ -284,7 +312,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", t
 
     kept holds the remaining bytes or, with ``as_text``, a string without the
     characters of which only a part is left. More than ``crowded`` different
-    passages that are filed alike are filed anew by longer strings.
+    passages that are filed alike are filed anew by longer strings, in the end
+    by all ``length`` bytes.
 
     Removed is every byte of a string of ``length`` bytes that also starts
     earlier: in a document with a smaller id (null is last), or before in the
