@@ -1,4 +1,4 @@
-"""The word-pair model: probabilities sum to one, counts and base score are exact, held-out text scores better."""
+"""The language model: probabilities sum to one, counts and base score are exact, held-out text scores better."""
 
 import math
 import random
@@ -47,6 +47,16 @@ def test_scores(spark):
     assert np.isfinite(ends) and math.isclose(after, 1, rel_tol=1e-6)
 
 
+def test_two_words_before_tell_the_next(spark):
+    # After "x" alone, b and d are equally likely; the word before it decides.
+    train = spark.createDataFrame([("a x b",), ("c x d",)] * 50 + [("a y",), ("c z",)], "text string")
+    docs = spark.createDataFrame([(1, "a x b"), (2, "a x d")], "doc_id long, text string")
+    likely, unlikely = (r.score for r in score_texts(docs, learn_pairs(train)).orderBy("doc_id").collect())
+    assert likely > unlikely + 1
+    pairs = [r.score for r in score_texts(docs, learn_pairs(train, order=2)).orderBy("doc_id").collect()]
+    assert math.isclose(*pairs, rel_tol=1e-9)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     folder = learn_pairs(docs)

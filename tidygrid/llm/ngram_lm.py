@@ -1,9 +1,11 @@
-"""Scoring texts with a word-pair language model.
-
-The model is an interpolated modified Kneser-Ney model of order two. Tasks count
-word pairs and hand them on packed, by ranges of the first word; other tasks
-add them up and write each range as sorted arrays to a folder that all workers
-see. Workers map these files into memory and look pairs up in sorted order.
+"""Scoring texts with a language model over sequences of words.
+
+The model is an interpolated modified Kneser-Ney model, of order three unless
+asked otherwise. Tasks count the longest sequences and hand them on packed, by
+ranges of their contexts, which are all words but the last. Other tasks add them
+up, write each range as sorted arrays to a folder that all workers see, and hand
+on the sequences without their first word, until single words are left. Workers
+map these files into memory and look sequences up in sorted order.
 """
 
 from __future__ import annotations
@@ -21,13 +23,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tidygrid.llm.common import WordRows, add_arrow_columns, documents, fold_of, text_chunks
-from tidygrid.llm.graph import saved
 from tidygrid.session import require_checkpoint_root
 
 #: A text's beginning and end, which no word of a text can equal.
 START, END = b" start", b" end"
-#: Pairs that a task gathers before it hands them on.
-PAIRS_AT_ONCE = 1 << 22
+#: Sequences that a task gathers before it hands them on.
+GRAMS_AT_ONCE = 1 << 22
+#: Files of a level besides its sequences' own: the raw counts of words, and in how many different places words follow another.
+RAW, FOLLOWING = 0, 1
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
     root = urlparse(require_checkpoint_root(spark))
     if root.scheme not in ("", "file"):
         raise ValueError(f"workers can't map files below {root.geturl()} into memory; pass a mounted folder as model_folder")
-    return os.path.join(root.path, f"word-pairs-{uuid.uuid4().hex}")
+    return os.path.join(root.path, f"word-model-{uuid.uuid4().hex}")
 
 
 def write_arrays(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
@@ -47,19 +50,14 @@ def write_arrays(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
         os.replace(f"{path}.{os.getpid()}", path)
 
 
-def summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, and the sum of their times."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
-    return keys[first], np.add.reduceat(times[order], first) if len(keys) else times
+def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """Which of ``parts`` equal ranges each hash is in."""
+    return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
-def range_cuts(keys: np.ndarray, parts: int) -> np.ndarray:
-    """Where sorted keys go over from one to the next of ``parts`` equal ranges of their type."""
-    bits = 8 * keys.itemsize
-    edges = np.array([(i << bits) // parts for i in range(1, parts)], keys.dtype)
-    return np.r_[0, np.searchsorted(keys, edges), len(keys)]
+def part_cuts(part: np.ndarray, parts: int) -> np.ndarray:
+    """Where sorted part numbers go over from one to the next."""
+    return np.searchsorted(part, np.arange(parts + 1))
 
 
 class TextWords:
@@ -88,90 +86,121 @@ class TextWords:
         return self.words.rows(words), np.array(starts, np.int64)
 
 
-def pair_keys(hashes: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A key for each word but the texts' beginnings: 32 bits each of the word before it and of its own hash."""
-    short = hashes >> np.uint64(32)
-    keys = short[rows[:-1]] << np.uint64(32) | short[rows[1:]]
-    return np.delete(keys, starts[1:] - 1)
+def grams(rows: np.ndarray, starts: np.ndarray, order: int) -> np.ndarray:
+    """For each word but the texts' beginnings, a column of the ``order`` - 1 words before it and itself; beginnings repeat."""
+    own = np.delete(np.arange(len(rows)), starts)
+    begin = np.repeat(starts, np.diff(np.r_[starts, len(rows)]) - 1)
+    return np.stack([rows[np.maximum(own - back, begin)] for back in range(order - 1, -1, -1)])
+
+
+def gram_keys(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the contexts and of the whole sequences, given the words' hashes in columns; a single word is both."""
+    context = key = words[0]
+    for word in words[1:]:
+        context = key
+        key = (context ^ context >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + word
+        key = (key ^ key >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+        key ^= key >> np.uint64(32)
+    return context, key
 
 
-PACKED = pa.schema({"part": pa.string(), "keys": pa.binary(), "times": pa.binary()})
+def summed(words: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct sequences in order of their keys, the sum of their times, and the keys."""
+    keys = gram_keys(words)[1]
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    return words[:, order[first]], np.add.reduceat(times[order], first), keys[first]
+
 
+PACKED = pa.schema({"part": pa.string(), "words": pa.binary(), "places": pa.binary(), "times": pa.binary()})
+PACKED_DDL = "part string, words binary, places binary, times binary"
 
-def packed(kind: str, parts: int, keys: np.ndarray, times: np.ndarray) -> pa.Table:
-    """Sorted keys and their times as one row for each range."""
-    cuts = range_cuts(keys, parts)
-    rows = [(f"{kind}{i}", keys[a:b].tobytes(), times[a:b].astype(np.int64).tobytes())
-            for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+
+def packed(level: int, parts: int, words: np.ndarray, times: np.ndarray) -> pa.Table:
+    """Sequences and their times as one row for each range of contexts: its distinct words, and their places in the sequences."""
+    context = gram_keys(words)[0]
+    order = np.argsort(context, kind="stable")
+    cuts, rows = part_cuts(part_of(context[order], parts), parts), []
+    for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        if b > a:
+            known, place = np.unique(words[:, order[a:b]], return_inverse=True)
+            rows.append((f"{level}.{i}", known.tobytes(), place.astype(np.int32).tobytes(), times[order[a:b]].astype(np.int64).tobytes()))
     return pa.Table.from_pylist([dict(zip(PACKED.names, r)) for r in rows], PACKED)
 
 
-def unpacked(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    return summed(*(np.frombuffer(b"".join(table[c].to_pylist()), k) for c, k in (("keys", kind), ("times", np.int64))))
+def unpacked(table: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
+    words = [np.frombuffer(known, np.uint64)[np.frombuffer(place, np.int32)].reshape(order, -1)
+             for known, place in zip(table["words"].to_pylist(), table["places"].to_pylist())]
+    return np.concatenate(words, axis=1), np.frombuffer(b"".join(table["times"].to_pylist()), np.int64)
 
 
-def count_pairs(docs: DataFrame, parts: int) -> DataFrame:
-    """Counts of words (parts w0, w1, ...) and of word pairs (p0, p1, ...)."""
+def count_grams(docs: DataFrame, order: int, parts: int) -> DataFrame:
+    """Packed counts of single words and of sequences of ``order`` words."""
     def count(batches: Iterator[pa.RecordBatch]):
-        words, pairs, numbers = TextWords(), [], []
+        words, found, numbers = TextWords(), [], []
 
         def gathered():
-            keys = np.concatenate(pairs)
-            yield from packed("p", parts, *summed(keys, np.ones(len(keys), np.int64))).to_batches()
+            seen = words.hashes[np.concatenate(found, axis=1)]
+            found.clear()
+            yield from packed(order, parts, *summed(seen, np.ones(seen.shape[1], np.int64))[:2]).to_batches()
             times = np.bincount(np.concatenate(numbers), minlength=len(words.hashes))
             times[0] = 0  # a text's beginning is no token
+            numbers.clear()
             seen = np.flatnonzero(times)
-            yield from packed("w", parts, *summed(words.hashes[seen], times[seen])).to_batches()
-            pairs.clear(), numbers.clear()
+            yield from packed(RAW, parts, words.hashes[None, seen], times[seen]).to_batches()
 
         for batch in batches:
             for chunk in text_chunks(batch.column(0), binary=True):
                 rows, starts = words.rows(chunk)
                 words.hash_new()
-                pairs.append(pair_keys(words.hashes, rows, starts))
+                found.append(grams(rows.astype(np.int32), starts, order))
                 numbers.append(rows)
-                if words.words.full() or sum(map(len, pairs)) > PAIRS_AT_ONCE:
+                if words.words.full() or sum(f.shape[1] for f in found) > GRAMS_AT_ONCE:
                     yield from gathered()
                     if words.words.full():
                         words.forget()
-        if pairs:
+        if found:
             yield from gathered()
 
-    return docs.select("text").mapInArrow(count, "part string, keys binary, times binary")
+    return docs.select("text").mapInArrow(count, PACKED_DDL)
 
 
-def learn_pairs(docs: DataFrame, model_folder: str | None = None) -> str:
+def learn_pairs(docs: DataFrame, model_folder: str | None = None, order: int = 3) -> str:
     """Learn from the whole texts of ``docs`` (null: empty) and return the model's folder.
 
-    ``model_folder`` is a new folder that the driver and all workers see under
-    this path; without it, one below the checkpoint folder is taken.
+    The model looks at ``order`` words (two or more) at a time: pairs, triples
+    and so on. ``model_folder`` is a new folder that the driver and all workers
+    see under this path; without it, one below the checkpoint folder is taken.
     """
+    if order < 2:
+        raise ValueError(f"a model needs sequences of at least two words, not {order}")
     spark = docs.sparkSession
     folder = model_folder or shared_folder(spark)
     parts = max(4, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    stats = lambda times: pa.Table.from_pylist([{"part": "n", "keys": b"", "times": np.array(
-        [len(times), times.sum(), *((times == i).sum() for i in (1, 2, 3, 4))], np.int64).tobytes()}], PACKED)
 
     def add_up(table: pa.Table) -> pa.Table:
-        """Write one range of the model; hand on its counts of counts and, for pairs, how many words precede each second word."""
+        """Write one range of a level; hand on its distinct sequences without their first word."""
         part = table["part"][0].as_py()
-        keys, times = unpacked(table, np.uint32 if part[0] == "b" else np.uint64)
-        write_arrays(folder, part, {"keys": keys, "times": times.astype(np.uint32 if part[0] == "p" else np.int64)})
-        out = stats(times).set_column(0, "part", pa.array([f"n{part[0]}"]))
-        if part[0] != "p":
-            return out
-        contexts, first = np.unique(keys >> np.uint64(32), return_index=True)
-        sums = {f"of{i}": np.add.reduceat((times == i if i < 3 else times > 2).astype(np.int64), first) for i in (1, 2, 3)}
-        write_arrays(folder, f"c{part[1:]}", {"keys": contexts.astype(np.uint32), "times": np.add.reduceat(times, first), **sums})
-        return pa.concat_tables([out, packed("b", parts, *np.unique((keys & np.uint64(0xFFFFFFFF)).astype(np.uint32), return_counts=True))])
-
-    ddl = "part string, keys binary, times binary"
-    first = saved(count_pairs(docs, parts).groupBy("part").applyInArrow(add_up, ddl), "pair-ranges")
-    second = first.where("part like 'b%'").groupBy("part").applyInArrow(add_up, ddl)
-    counts = {"nw": np.zeros(6, np.int64), "np": np.zeros(6, np.int64), "nb": np.zeros(6, np.int64)}
-    for r in first.where("part like 'n%'").unionByName(second).select("part", "times").toLocalIterator():
-        counts[r.part] += np.frombuffer(r.times, np.int64)
-    write_arrays(folder, "model", {"counts": np.concatenate([[parts], *counts.values()])})
+        level = int(part.split(".")[0])
+        words, times, keys = summed(*unpacked(table, max(level, 1)))
+        counts = np.array([len(times), times.sum(), *((times == i).sum() for i in (1, 2, 3, 4))], np.int64)
+        write_arrays(folder, part, {"keys": keys, "times": times.astype(np.uint32 if level > FOLLOWING else np.int64), "counts": counts})
+        if level <= FOLLOWING:
+            return PACKED.empty_table()
+        context = gram_keys(words)[0]
+        order = np.argsort(context, kind="stable")
+        context, times = context[order], times[order]
+        first = np.flatnonzero(np.r_[True, context[1:] != context[:-1]])
+        sums = {f"of{i}": np.add.reduceat(times == i if i < 3 else times > 2, first, dtype=np.uint32) for i in (1, 2, 3)}
+        write_arrays(folder, f"c{part}", {"keys": context[first], "times": np.add.reduceat(times, first), **sums})
+        return packed(level - 1, parts, *summed(words[1:], np.ones(len(times), np.int64))[:2])
+
+    left = count_grams(docs, order, parts)
+    for _ in range(order):
+        left = left.groupBy("part").applyInArrow(add_up, PACKED_DDL)
+    left.write.format("noop").mode("overwrite").save()
+    write_arrays(folder, "model", {"shape": np.array([parts, order])})
     return folder
 
 
@@ -185,26 +214,34 @@ def discounts(n: np.ndarray) -> np.ndarray:
 
 
 class Ranges:
-    """Sorted arrays in ranges of their keys, mapped from the model's files."""
+    """Sorted arrays in ranges of hashes, mapped from the model's files."""
 
-    def __init__(self, folder: str, kind: str, parts: int, key: type, fields: dict[str, type]) -> None:
+    def __init__(self, folder: str, kind: str, parts: int, fields: dict[str, type]) -> None:
         def opened(i: int, field: str, of: type) -> np.ndarray:
-            path = os.path.join(folder, f"{kind}{i}.{field}")
+            path = os.path.join(folder, f"{kind}.{i}.{field}")
             return np.memmap(path, of, "r") if os.path.exists(path) else np.zeros(0, of)
-        self.parts = [(opened(i, "keys", key), [opened(i, f, of) for f, of in fields.items()]) for i in range(parts)]
+        self.parts = [(opened(i, "keys", np.uint64), [opened(i, f, of) for f, of in fields.items()]) for i in range(parts)]
         self.fields = len(fields)
+        #: Number of keys, sum of their times, and how many have times of 1 to 4.
+        self.counts = sum((np.array(c) for i in range(parts) if len(c := opened(i, "counts", np.int64))), np.zeros(6, np.int64))
+
+    def find(self, keys: np.ndarray, contexts: np.ndarray | None = None) -> np.ndarray:
+        """A row of fields for each key, 0 where the key is unknown. Keys are looked up in order, so files are read forwards.
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """A row of fields for each key, 0 where the key is unknown. Keys are looked up in order, so files are read forwards."""
-        wanted, place = np.unique(keys, return_inverse=True)
+        Sequences are in the range of their ``contexts``, other keys in their own.
+        """
+        wanted, first, place = np.unique(keys, return_index=True, return_inverse=True)
         out = np.zeros((self.fields, len(wanted)), np.int64)
-        cuts = range_cuts(wanted, len(self.parts))
+        part = part_of(wanted if contexts is None else contexts[first], len(self.parts))
+        order = np.argsort(part, kind="stable")
+        cuts = part_cuts(part[order], len(self.parts))
         for (known, fields), a, b in zip(self.parts, cuts, cuts[1:]):
             if b > a and len(known):
-                at = np.searchsorted(known, wanted[a:b]).clip(max=len(known) - 1)
-                hit = known[at] == wanted[a:b]
+                rows = order[a:b]
+                at = np.searchsorted(known, wanted[rows]).clip(max=len(known) - 1)
+                hit = known[at] == wanted[rows]
                 for row, values in zip(out, fields):
-                    row[a:b] = np.where(hit, values[at], 0)
+                    row[rows] = np.where(hit, values[at], 0)
         return out[:, place]
 
 
@@ -212,35 +249,40 @@ class PairScorer:
     """Scores texts with the model in ``folder``."""
 
     def __init__(self, folder: str) -> None:
-        parts, *counts = np.fromfile(os.path.join(folder, "model.counts"), np.int64)
-        (self.vocabulary, self.tokens, *_), (_, _, *pairs), (second_words, self.pairs, *befores) = np.reshape(counts, (3, 6))
-        self.pair_discounts, self.word_discounts = discounts(np.array(pairs)), discounts(np.array(befores))
-        self.word = Ranges(folder, "w", parts, np.uint64, {"times": np.int64})
-        self.before = Ranges(folder, "b", parts, np.uint32, {"times": np.int64})
-        self.context = Ranges(folder, "c", parts, np.uint32, {"times": np.int64, "of1": np.int64, "of2": np.int64, "of3": np.int64})
-        self.pair = Ranges(folder, "p", parts, np.uint64, {"times": np.uint32})
+        parts, self.order = np.fromfile(os.path.join(folder, "model.shape"), np.int64).tolist()
+        self.word, self.before = (Ranges(folder, str(level), parts, {"times": np.int64}) for level in (RAW, FOLLOWING))
+        self.vocabulary, self.tokens = self.word.counts[:2]
+        second_words, self.pairs, *befores = self.before.counts
+        self.word_discounts = discounts(np.array(befores))
         seen = np.array([*befores[:2], second_words - sum(befores[:2])])
         self.kept_for_any = float(seen @ self.word_discounts[1:]) / max(self.pairs, 1) if self.pairs else 1.0
+        self.levels = []
+        for level in range(2, self.order + 1):
+            known = Ranges(folder, str(level), parts, {"times": np.uint32})
+            context = Ranges(folder, f"c{level}", parts, {"times": np.int64, "of1": np.uint32, "of2": np.uint32, "of3": np.uint32})
+            self.levels.append((known, context, discounts(known.counts[2:])))
         self.words = TextWords()
-        self.known = np.zeros((5, 0))
+        self.known = np.zeros((3, 0))
         self.look_up_new(self.words.hashes)
 
     def look_up_new(self, hashes: np.ndarray) -> None:
-        """Of each new word: its count, its base score, its probability after any word, and as a context its total and kept share."""
-        short = (hashes >> np.uint64(32)).astype(np.uint32)
-        (count,), (before,), (total, *of) = self.word.find(hashes), self.before.find(short), self.context.find(short)
+        """Of each new word: its count, its base score and its probability after any word."""
+        (count,), (before,) = self.word.find(hashes), self.before.find(hashes)
         base = np.log10((count + 0.5) / (self.tokens + 0.5 * (self.vocabulary + 1)))
         any_ = (before - self.word_discounts[before.clip(max=3)]) / max(self.pairs, 1) + self.kept_for_any / (self.vocabulary + 1)
-        kept = np.where(total > 0, self.pair_discounts[1:] @ np.array(of) / total.clip(min=1), 1)
-        self.known = np.concatenate([self.known, [count, base, any_, total.clip(min=1), kept]], axis=1)
+        self.known = np.concatenate([self.known, [count, base, any_]], axis=1)
 
     def token_scores(self, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """log10 probability of every word and end, given the numbers of texts' words and where the texts begin."""
         self.look_up_new(self.words.hash_new())
-        (times,) = self.pair.find(pair_keys(self.words.hashes, rows, starts))
-        before, own = np.delete(rows, np.r_[starts[1:] - 1, len(rows) - 1]), np.delete(rows, starts)
-        _, _, any_, total, kept = self.known
-        return np.log10((times - self.pair_discounts[times.clip(max=3)]) / total[before] + kept[before] * any_[own])
+        numbers = grams(rows, starts, self.order)
+        words, chance = self.words.hashes[numbers], self.known[2, numbers[-1]]
+        for level, (known, context, taken) in enumerate(self.levels, 2):
+            contexts, keys = gram_keys(words[-level:])
+            (times,), (total, *of) = known.find(keys, contexts), context.find(contexts)
+            kept = np.where(total > 0, taken[1:] @ np.array(of) / total.clip(min=1), 1)
+            chance = (times - taken[times.clip(max=3)]) / total.clip(min=1) + kept * chance
+        return np.log10(chance)
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         """Per text: tokens, known tokens, base score and the model's score."""
@@ -249,7 +291,7 @@ class PairScorer:
             self.known = self.known[:, :2]
         rows, starts = self.words.rows(texts)
         scores = self.token_scores(rows, starts)
-        count, base, *_ = self.known[:, np.delete(rows, starts)]
+        count, base, _ = self.known[:, np.delete(rows, starts)]
         return np.add.reduceat(np.stack([np.ones(len(scores)), count > 0, base, scores]), starts - np.arange(len(starts)), axis=1)
 
 
