@@ -99,5 +99,19 @@ def test_a_line_with_a_number_in_every_document_is_no_single_task(spark, monkeyp
     assert sum(len(t) for _, t in rows) > sum(map(len, got.values())) + 10_000
 
 
+def test_copies_of_a_passage_are_never_gathered_in_one_call(spark, monkeypatch):
+    plans = []
+
+    def noted(df, purpose, save=suffix_dedup.saved):
+        plans.append(df._jdf.queryExecution().toString())
+        return save(df, purpose)
+
+    monkeypatch.setattr(suffix_dedup, "saved", noted)
+    passage = "".join(random.Random(6).choices("abcdefghijklmnop ", k=300))
+    docs = spark.createDataFrame([(i, passage) for i in range(50)], "doc_id long, text string")
+    assert sorted(r.n_removed for r in remove_repeats(docs).collect()) == [0] + [300] * 49
+    assert plans and not any("FlatMapGroups" in plan for plan in plans)
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -83,51 +83,42 @@ class PassageFinder:
         return keys[chosen[first]], content, (first + offset).astype(np.uint64), number.astype(np.uint64)
 
 
-PASSAGE = np.dtype([("key", "u8"), ("content", "u8"), ("doc", "i8"), ("sum", "u4"), ("start", "u4"), ("number", "u1")])
-
-
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts' bytes end to end, and where each ends."""
     parts = [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
     return np.frombuffer(b"".join(parts), np.uint8), np.cumsum([len(p) for p in parts])
 
 
-def filed_passages(docs: DataFrame, length: int, parts: int) -> DataFrame:
-    """All passages of the rows (doc, sum, text), packed by ranges of their keys."""
+def filed_passages(docs: DataFrame, length: int) -> DataFrame:
+    """All passages (key, content, place, number) of the rows (doc, sum, text)."""
     def find(batches: Iterator[pa.RecordBatch]):
         finder = PassageFinder(length, FIRST_CHOICE)
         for batch in batches:
             for lo, n in row_ranges(batch.column(2)):
                 data, ends = text_bytes(batch.column(2).slice(lo, n))
-                key, content, first, number = finder(data, ends)
-                row = np.searchsorted(ends, first.astype(np.int64), "right")
-                found = np.empty(len(key), PASSAGE)
-                found["key"], found["content"], found["number"] = key, content, number
-                found["doc"], found["sum"] = (np.asarray(batch.column(i).slice(lo, n))[row] for i in (0, 1))
-                found["start"] = first - np.r_[0, ends].astype(np.uint64)[row]
-                part = (key >> np.uint64(40)) * np.uint64(parts) >> np.uint64(24)
-                order = np.argsort(part, kind="stable")
-                names, cuts = np.unique(part[order], return_index=True)
-                rows = [found[order[a:b]].tobytes() for a, b in zip(cuts, np.r_[cuts[1:], len(order)])]
-                yield pa.RecordBatch.from_arrays([pa.array(names.astype(np.int64)), pa.array(rows, pa.binary())], names=["part", "passages"])
-
-    return docs.select("doc", "sum", "text").mapInArrow(find, "part long, passages binary")
-
-
-def settle_equal(table: pa.Table, crowded: int) -> pa.Table:
-    """Of the passages of one range: those equal to an earlier one (key null), and the first of each kind if others are filed alike."""
-    found = np.frombuffer(b"".join(table["passages"].to_pylist()), PASSAGE)
-    found = found[np.lexsort([found[f] for f in ("start", "sum", "doc", "content", "key")])]
-    new_key = np.r_[True, found["key"][1:] != found["key"][:-1]]
-    first = new_key | np.r_[True, found["content"][1:] != found["content"][:-1]]
-    kinds = np.add.reduceat(first, np.flatnonzero(new_key))[np.cumsum(new_key) - 1]
-    # Copies of a row are one document: what lies at the same place is no repetition.
-    leader = found[np.flatnonzero(first)[np.cumsum(first) - 1]]
-    again = ~first & ((found["doc"] != leader["doc"]) | (found["sum"] != leader["sum"]) | (found["start"] != leader["start"]))
-    again_or_led = again | first & (kinds > 1)
-    kept, again = found[again_or_led], again[again_or_led]
-    return pa.table({"doc": kept["doc"], "sum": kept["sum"].astype(np.int64), "start": kept["start"].astype(np.int64),
-                     "number": kept["number"].astype(np.int64), "crowded": kinds[again_or_led] > crowded, "key": pa.array(kept["key"].view(np.int64) if len(kept) else [], pa.int64(), mask=again)})
+                key, content, first, number = (c.view(np.int64) for c in finder(data, ends))
+                row = np.searchsorted(ends, first, "right")
+                doc, sum_ = (np.asarray(batch.column(i).slice(lo, n))[row] for i in (0, 1))
+                found = (key, content, doc, sum_, first - np.r_[0, ends][row], number)
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], names=["key", "content", "doc", "sum", "start", "number"])
+
+    return docs.select("doc", "sum", "text").mapInArrow(find, "key long, content long, doc long, sum long, start long, number long") \
+        .select("key", "content", F.struct("doc", "sum", "start").alias("place"), "number")
+
+
+def settle_equal(passages: DataFrame, crowded: int) -> DataFrame:
+    """Passages (doc, sum, start, number, crowded, key) equal to an earlier one (key null), and the first of each kind if others are filed alike.
+
+    Copies of a row are one document: what lies at the same place is no repetition.
+    """
+    shared = passages.groupBy("key").agg(F.count("*").alias("times")).where("times > 1")
+    passages = saved(passages.join(shared, "key", "left_semi"), "shared-keys")
+    kinds = passages.groupBy("key", "content").agg(F.min("place").alias("first"), F.count("*").alias("times"), F.max("number").alias("number"))
+    alike = kinds.groupBy("key").agg(F.count("*").alias("kinds"))
+    kinds = saved(kinds.join(alike, "key").where("kinds > 1 or times > 1"), "kinds")
+    again = passages.join(kinds.where("times > 1").select("key", "content", "first"), ["key", "content"]).where("place > first") \
+        .select("place.*", "number", F.lit(False).alias("crowded"), F.lit(None).cast("long").alias("key"))
+    return again.unionByName(kinds.where("kinds > 1").select("first.*", "number", (F.col("kinds") > crowded).alias("crowded"), "key"))
 
 
 class GrowingSuffixArray:
@@ -275,9 +266,7 @@ def differing_repeats(passages: DataFrame, length: int, crowded: int = CROWDED)
 
 def repeats(docs: DataFrame, length: int, crowded: int = CROWDED) -> DataFrame:
     """Runs (doc, sum, start, number) of strings of ``length`` bytes that start earlier too, in the rows (doc, sum, text)."""
-    parts = max(4, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    settled = saved(filed_passages(docs, length, parts).groupBy("part").applyInArrow(
-        lambda table: settle_equal(table, crowded), "doc long, sum long, start long, number long, crowded boolean, key long"), "passages")
+    settled = saved(settle_equal(filed_passages(docs, length), crowded), "passages")
 
     def cut(batches: Iterator[pa.RecordBatch]):
         finder = PassageFinder(length, SECOND_CHOICE)
