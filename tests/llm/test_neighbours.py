@@ -32,6 +32,16 @@ def test_recall_and_scores(spark):
     assert got == {a: [(1, b, 2.0)], b: [(1, a, 2.0)]}
 
 
+def test_long_vectors_close_together(spark):
+    rng = np.random.default_rng(6)
+    vectors = 100 + rng.normal(size=(200, 16)) * 0.05
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in nearest_vectors(table, table.where("vec_id < 50")).collect()}
+    far = ((vectors[:50, None] - vectors) ** 2).sum(2)
+    want = {(q, int(v)) for q in range(50) for v in [v for v in np.argsort(far[q]) if v != q][:10]}
+    assert len(got & want) >= 0.99 * len(want)
+
+
 def test_empty_table(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert nearest_vectors(table, table).count() == 0

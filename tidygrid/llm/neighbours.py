@@ -143,11 +143,14 @@ def search_index(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 wanted = np.array([q["vector"] for q in queries], np.float64)
                 vectors = np.frombuffer(vectors, np.float64).reshape(-1, wanted.shape[1])
                 found, _ = PrunedGraph(vectors, np.frombuffer(edges, np.int32).reshape(-1, EDGES)).search(wanted.astype(np.float32), SEARCH_BEAM)
-                found = found[:, :k + 6]  # a few more, as single precision may swap neighbours
-                far = np.sqrt(((vectors[found] - wanted[:, None]) ** 2).sum(2))
+                # Single precision may swap neighbours anywhere in the beam.
+                far = np.stack([np.sqrt(((vectors[nodes] - query) ** 2).sum(1)) for nodes, query in zip(found, wanted)])
+                far[found < 0] = np.inf
+                last = min(k, far.shape[1] - 1)  # one more than wanted, as the query may be among them
+                near_enough = (far <= np.partition(far, last, axis=1)[:, last:last + 1]) & (found >= 0)
                 rows = []
-                for query, nodes, scores in zip(queries, found.tolist(), far.tolist()):
-                    near = sorted((s, i) for n, s in zip(nodes, scores) if n >= 0 for i in ids[n] if i != query["id"])
+                for query, nodes, scores, near in zip(queries, found, far, near_enough):
+                    near = sorted((s, i) for n, s in zip(nodes[near].tolist(), scores[near].tolist()) for i in ids[n] if i != query["id"])
                     rows += [(query["id"], i, s) for s, i in near[:k]]
                 yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], t) for c, t in enumerate((pa.int64(), pa.int64(), pa.float64()))],
                                                  names=["query_id", "vec_id", "score"])
