@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from xxhash import xxh64_intdigest
 
 from tidygrid.llm.ngram_lm import PairScorer, learn_pairs, score_texts
 
@@ -57,6 +58,15 @@ def test_two_words_before_tell_the_next(spark):
     assert math.isclose(*pairs, rel_tol=1e-9)
 
 
+def test_words_that_share_half_their_hash_are_told_apart(spark):
+    seen = {}
+    word, twin = next((seen[h], w) for w in map("n{}".format, range(1_000_000)) if seen.setdefault(h := xxh64_intdigest(w) >> 32, w) != w)
+    train = spark.createDataFrame([(f"a {word} b",)] * 20 + [("a c",), ("d b",)], "text string")
+    docs = spark.createDataFrame([(1, f"a {twin} b"), (2, "a unseen b")], "doc_id long, text string")
+    scores = [r.score for r in score_texts(docs, learn_pairs(train)).collect()]
+    assert math.isclose(*scores, rel_tol=1e-9)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     folder = learn_pairs(docs)
