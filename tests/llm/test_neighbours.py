@@ -4,7 +4,8 @@ import math
 
 import numpy as np
 
-from tidygrid.llm.neighbours import nearest_vectors
+from tidygrid.llm import neighbours
+from tidygrid.llm.neighbours import build_index, nearest_vectors, search_index
 
 
 def test_recall_and_scores(spark):
@@ -42,6 +43,18 @@ def test_long_vectors_close_together(spark):
     assert len(got & want) >= 0.99 * len(want)
 
 
+def test_shards_are_dealt_by_number(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 50)
+    rows = np.random.default_rng(7).normal(size=(400, 4)).tolist()
+    table = spark.createDataFrame(list(enumerate(rows)), "id long, vector array<double>")
+    found = search_index(build_index(table, 3), table.where("id < 20"), 3)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert any("Join Inner" in line and "shard#" in line for line in plan.splitlines())
+    got = {(r.query_id, r.vec_id) for r in found.collect()}
+    far = ((np.array(rows)[:20, None] - np.array(rows)) ** 2).sum(2)
+    assert got == {(q, int(v)) for q in range(20) for v in np.argsort(far[q])[1:4]}
+
+
 def test_empty_table(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert nearest_vectors(table, table).count() == 0

@@ -135,7 +135,9 @@ def search_index(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest found for each of the rows (id, vector), but for the query's own id."""
     blocks = queries.withColumn("size", F.size("vector")).withColumn("block", F.floor(F.rand(1) * F.lit(max(1, queries.count() // QUERY_ROWS)))) \
         .groupBy("size", "block").agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-    pairs = index.join(blocks, "size").select("ids", "vectors", "edges", "queries")
+    # Joined by shard too, so that the shards of one vector length are spread over tasks.
+    shards = index.groupBy("size").agg(F.collect_list("shard").alias("shards"))
+    pairs = index.join(blocks.join(shards, "size").withColumn("shard", F.explode("shards")), ["size", "shard"]).select("ids", "vectors", "edges", "queries")
 
     def search(batches):
         for batch in batches:
