@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidygrid.llm.common import REMEMBERED_WORDS, documents, ranges, row_ranges
-from tidygrid.llm.graph import saved
+from tidygrid.llm.graph import discard, saved
 
 #: Rounds of recompression before windows are filed; a symbol then holds three words on average.
 ROUNDS = 4
 #: Words of a long text that are looked at together.
 PIECE = 1 << 20
+PASSAGE = "doc_id long, first long, number long, anchor long, content long"
 #: An anchor's place takes the low bits of the value by which windows choose it.
 PLACE = (1 << 24) - 1
 
@@ -138,9 +139,17 @@ def passages(ids: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarr
         pick = words[np.arange(len(some)), np.argmin(ids[words], axis=1)]
         chosen[some], key[some] = m + pick, ids[pick]
     new = np.flatnonzero(np.r_[True, (chosen[1:] != chosen[:-1]) | (np.diff(at) != 1)])
-    number = np.diff(np.r_[new, len(at)])
-    first = at[new]
-    return first, number, key[new], name(window_names(ids, first, length), window_names(ids, first + number - 1, length))
+    first, number, key = at[new], np.diff(np.r_[new, len(at)]), key[new]
+    ends = [window_names(ids, first, length), window_names(ids, first + number - 1, length)]
+    content = np.where(number > 1, name(name(*ends), number.astype(np.uint64)), ends[0])
+    first, number, new = alike(first, number, content)
+    return first, number, key[new], content[new]
+
+
+def alike(first: np.ndarray, number: np.ndarray, content: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first, number, place) with successive single windows of equal words, as in a repeated word, joined to one run."""
+    new = np.flatnonzero(np.r_[True, (content[1:] != content[:-1]) | (np.diff(first) != 1) | (number[1:] != 1) | (number[:-1] != 1)])
+    return first[new], np.add.reduceat(number, new), new
 
 
 def _texts(batch: pa.RecordBatch, length: int):
@@ -171,26 +180,37 @@ def _file(length: int):
                 first, number, anchor, content = passages(ids, starts, length)
                 text = np.searchsorted(starts, first, "right") - 1
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(docs[np.array(rows)[text]]), pa.array(first - starts[text] + np.array(firsts)[text]), pa.array(number.astype(np.int16)),
+                    pa.array(docs[np.array(rows)[text]]), pa.array(first - starts[text] + np.array(firsts)[text]), pa.array(number),
                     pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))], names=["doc_id", "first", "number", "anchor", "content"])
     return run
 
 
 def _single_windows(length: int):
-    """Two names of every window of the runs ``at``."""
+    """Every window of the passages ``at``, under the passage's anchor and the window's name."""
     def run(batches):
         ids = WordIds()
         for batch in batches:
-            for i in range(batch.num_rows):
-                text = ids.of(batch.column("text")[i].as_py().encode().split())
-                runs = batch.column("at").slice(i, 1).flatten()
-                at = ranges(np.asarray(runs.field("first")), np.asarray(runs.field("number")).astype(np.int64))
-                for lo in range(0, len(at), PIECE):
-                    some = at[lo:lo + PIECE]
+            for lo, n in row_ranges(batch.column("text")):
+                part = batch.slice(lo, n)
+                texts = [text.split() for text in part.column("text").cast(pa.binary()).to_pylist()]
+                words = ids.of([w for text in texts for w in text])
+                runs = part.column("at").flatten()
+                text = np.repeat(np.arange(n), np.diff(np.asarray(part.column("at").offsets)))
+                start = np.cumsum([0, *map(len, texts)])
+                number = np.asarray(runs.field("number")).astype(np.int64)
+                # A passage of the first document is looked at window by window, a few at a time.
+                cuts = np.flatnonzero(np.diff(np.cumsum(number) // PIECE, prepend=-1))
+                for a, b in zip(cuts, [*cuts[1:], len(number)]):
+                    at = ranges(np.asarray(runs.field("first"))[a:b] + start[text[a:b]], number[a:b])
+                    if not len(at):
+                        continue
+                    content = window_names(words, at, length)
+                    row = np.repeat(np.arange(a, b), number[a:b])
+                    first, count, new = alike(at, np.ones(len(at), np.int64), content)
+                    row = row[new]
                     yield pa.RecordBatch.from_arrays([
-                        pa.array(np.full(len(some), batch.column("doc_id")[i].as_py())), pa.array(some),
-                        pa.array(window_names(text, some, length).view(np.int64)),
-                        pa.array(window_names(~text, some, length).view(np.int64))], names=["doc_id", "first", "anchor", "content"])
+                        part.column("doc_id").take(pa.array(text[row])), pa.array(first - start[text[row]]), pa.array(count),
+                        runs.field("anchor").take(pa.array(row)), pa.array(content[new].view(np.int64))], names=["doc_id", "first", "number", "anchor", "content"])
     return run
 
 
@@ -219,17 +239,18 @@ def _cut(length: int):
 def repeated_windows(docs: DataFrame, length: int = 50) -> DataFrame:
     """(doc_id, first, number): runs of windows of ``length`` words whose words also occur in a document with a smaller id."""
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    filed = saved(texts.mapInArrow(_file(length), "doc_id long, first long, number short, anchor long, content long"), "passages")
+    filed = saved(texts.mapInArrow(_file(length), PASSAGE), "passages")
     kinds = filed.groupBy("anchor", "content").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
     shared = kinds.groupBy("anchor").agg(F.min("earliest").alias("low"), F.max("latest").alias("high"), F.count("*").alias("kinds")).where("low < high")
     kinds = kinds.join(shared, "anchor").select("anchor", "content", "earliest", (F.col("kinds") > 1).alias("varied"))
     found = saved(filed.join(kinds, ["anchor", "content"]).where("doc_id > earliest or varied")
-                  .select("doc_id", "first", "number", (F.col("doc_id") > F.col("earliest")).alias("repeats")), "shared-passages")
+                  .select("doc_id", "first", "number", "anchor", (F.col("doc_id") > F.col("earliest")).alias("repeats")), "shared-passages")
+    discard(filed)
     # A passage's first document may still share some of its windows with others that differ around the anchor.
-    single = found.where("not repeats").groupBy("doc_id").agg(F.collect_list(F.struct("first", "number")).alias("at")).join(texts, "doc_id")
-    single = saved(single.mapInArrow(_single_windows(length), "doc_id long, first long, anchor long, content long"), "windows")
+    single = found.where("not repeats").groupBy("doc_id").agg(F.collect_list(F.struct("first", "number", "anchor")).alias("at")).join(texts, "doc_id")
+    single = saved(single.mapInArrow(_single_windows(length), PASSAGE), "windows")
     firsts = single.groupBy("anchor", "content").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest")
-    more = single.join(firsts, ["anchor", "content"]).where("doc_id > earliest").select("doc_id", "first", F.lit(1).cast("short").alias("number"))
+    more = single.join(firsts, ["anchor", "content"]).where("doc_id > earliest").select("doc_id", "first", "number")
     return found.where("repeats").select("doc_id", "first", "number").unionByName(more)
 
 
