@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidygrid.llm.common import REMEMBERED_WORDS, documents, ranges, row_ranges
-from tidygrid.llm.graph import discard, saved
+from tidygrid.llm.graph import discard, free_shuffles, saved
 
 #: Rounds of recompression before windows are filed; a symbol then holds three words on average.
 ROUNDS = 4
@@ -250,7 +250,9 @@ def repeated_windows(docs: DataFrame, length: int = 50) -> DataFrame:
     single = found.where("not repeats").groupBy("doc_id").agg(F.collect_list(F.struct("first", "number", "anchor")).alias("at")).join(texts, "doc_id")
     single = saved(single.mapInArrow(_single_windows(length), PASSAGE), "windows")
     firsts = single.groupBy("anchor", "content").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest")
-    more = single.join(firsts, ["anchor", "content"]).where("doc_id > earliest").select("doc_id", "first", "number")
+    more = saved(single.join(firsts, ["anchor", "content"]).where("doc_id > earliest").select("doc_id", "first", "number"), "shared-windows")
+    discard(single)
+    free_shuffles(docs.sparkSession)
     return found.where("repeats").select("doc_id", "first", "number").unionByName(more)
 
 
