@@ -81,6 +81,20 @@ def test_rejects_and_dates(spark):
     assert dates == {"/z/no_yesterday.xlsm": None, "/z/text_date.xlsm": dt.date(2021, 3, 13)}
 
 
+def test_marker_and_date_text_as_people_write_them(spark):
+    texts = {"2020-06-14 00:00:00": dt.date(2020, 6, 14), "25-12-2020": dt.date(2020, 12, 25), "25.12.2020": dt.date(2020, 12, 25),
+             "3/4/2020 12:30 PM": dt.date(2020, 3, 4), "4-Mar-2021 0:00": dt.date(2021, 3, 4), "14 o'clock": None}
+    rows = []
+    for i, text in enumerate(texts):
+        rows += [(*r[:4], r[4].replace("(Yesterday)", "(YESTERDAY)"), *r[5:]) for r in forecast(f"/z/{i}.xlsm", date=text)]
+    table, rejects = run_area(spark, rows)
+    got = {r.path: r.date for r in table.collect()}
+    assert got == {f"/z/{i}.xlsm": d for i, d in enumerate(texts.values()) if d}
+    assert [r.path for r in rejects.collect()] == ["/z/5.xlsm"]
+    # The list of anchor rows names the marker as it is spelt in the layout.
+    assert {r.yesterday_row for r in area.report_anchor_rows(cells_df(spark, rows), sheets_df(spark, extents(rows))).collect()} == {None}
+
+
 def test_repeated_cells_count_once(spark):
     rows = forecast("/z/a.xlsm")
     table, _ = run_area(spark, rows + rows)

@@ -160,7 +160,7 @@ def test_forecast_beats_yesterday_on_held_out_days(spark):
     fc = analytics.area_demand_forecast(df).filter("actual_mw is not null and history_days = 7").toPandas()
     assert len(fc) > 100
     daily = {(r[1], r[4]): r[2] for r in rows}
-    naive = [abs(daily[(r.area, r.forecast_date - dt.timedelta(days=1))] - r.actual_mw) for r in fc.itertuples()]
+    naive = [abs(daily[(r.area.title(), r.forecast_date - dt.timedelta(days=1))] - r.actual_mw) for r in fc.itertuples()]
     model = [abs(r.forecast_mw - r.actual_mw) for r in fc.itertuples()]
     assert sum(model) < sum(naive)
     est = analytics.fuel_requirement_estimate(

@@ -9,10 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tidygrid.plans import area, generation, naming, registry
-from tidygrid.schemas import AREA
+from tidygrid.plans import area, generation, registry
+from tidygrid.plans.workbooks import decoded_tables, readable_reports, report_folder_to_tables
+from tidygrid.schemas import AREA, GENERATION, REGISTRY_OUT
 from tidygrid.sources import tables
 from tidygrid.sources.csv import read_csv, write_csv
-from tidygrid.sources.files import scan_report_files
+from tidygrid.sources.files import list_folders, scan_report_files
 from tidygrid.sources.registry import read_plant_registry
 from tidygrid.sources.workbooks import read_workbook_cells
 
@@ -30,17 +32,47 @@ def test_scan_and_decode_real_files(spark, scratch):
                        (".DS_Store", b"x"), ("_index.csv", b"x"), ("nested/2021-03-07.xlsm", book)]:
         with open(f"{folder}/{name}", "wb") as fh:
             fh.write(data)
-    listed = {r.file_name for r in scan_report_files(spark, folder, with_content=False).collect()}
-    # The file source lists the folder itself only; it leaves out hidden
-    # ('.', '_') names and zero-length files, which the archive listing table
-    # still carries.
-    assert {"2021-03-05.xlsm", "Daily Report 05-03-2021 (1).xlsm", "2021-03-06.XLSM", "notes.txt"} <= listed
-    assert not listed & {".DS_Store", "_index.csv", "2021-03-07.xlsm", "partial.xlsm"}
-    files = scan_report_files(spark, folder, glob="*.xlsm")
+    listed = {r.file_name: r.length for r in list_folders(spark, [folder, f"{folder}/nested"]).collect()}
+    # Every entry is listed, hidden and empty ones too; subfolders only if they are named.
+    assert listed == {"2021-03-05.xlsm": len(book), "Daily Report 05-03-2021 (1).xlsm": len(book), "2021-03-06.XLSM": len(book),
+                      "notes.txt": 1, "partial.xlsm": 0, "truncated.xlsm": len(book) // 3, ".DS_Store": 1, "_index.csv": 1,
+                      "2021-03-07.xlsm": len(book)}
+    files = scan_report_files(spark, [folder])
     cells, sheets, rejects = read_workbook_cells(files)
     by_file = collect_set(cells.groupBy(F.substring_index("path", "/", -1).alias("f")).count(), "f", "count")
     assert by_file == [("2021-03-05.xlsm", 8), ("Daily Report 05-03-2021 (1).xlsm", 8)]
-    assert collect_set(rejects.select(F.substring_index("path", "/", -1), "reason")) == [("truncated.xlsm", "corrupt")]
+    assert collect_set(rejects.select(F.substring_index("path", "/", -1), "reason")) == [("partial.xlsm", "corrupt"), ("truncated.xlsm", "corrupt")]
+    assert collect_set(readable_reports(files).select(F.substring_index("path", "/", -1), "length", "cells", "reason")) == [
+        ("2021-03-05.xlsm", len(book), 8, None), ("Daily Report 05-03-2021 (1).xlsm", len(book), 8, None),
+        ("partial.xlsm", 0, 0, "corrupt"), ("truncated.xlsm", len(book) // 3, 0, "corrupt")]
+
+
+def test_folder_to_tables(spark, scratch, data_root):
+    """Real files of the stored workbooks give the tables of the decoded cells; files with other names are never opened."""
+    folder, out = f"{scratch}/reports", f"{scratch}/tables"
+    os.makedirs(folder)
+    stored = tables.workbook_files(spark, f"{data_root}/sf0.01").filter("path like '%zone00a/%'").collect()
+    for r in stored:
+        with open(f"{folder}/{r.file_name}", "wb") as fh:
+            fh.write(r.content)
+    # Whole reports under names that no job considers would add rows if they were opened.
+    others = {f"{folder}/{name}" for name in ("2021-01-01.xlsx", "2021-01-01.XLSM", "2021-01-01.xlsm.part")}
+    for path in others:
+        with open(path, "wb") as fh:
+            fh.write(max(stored, key=lambda r: r.length).content)
+    for _ in range(2):  # the second run replaces the first one's output
+        counts = report_folder_to_tables(spark, [folder], out).collect()
+    cells, sheets, bad = decoded_tables(spark.createDataFrame(stored).withColumn("path", F.concat(F.lit(f"{folder}/"), "file_name")))
+    assert {r.path for r in counts} == {f"{folder}/{r.file_name}" for r in stored} | others
+    assert all(r.area_rows == r.generation_rows == r.registry_rows == 0 for r in counts if r.path in others)
+    for column, name, schema, rows in (("area_rows", "area_demand_supply", AREA, area.area_demand_supply(cells, sheets)[0]),
+                                       ("generation_rows", "plant_generation", GENERATION, generation.plant_generation(cells, sheets)[0]),
+                                       ("registry_rows", "plant_registry", REGISTRY_OUT, registry.plant_registry(cells, sheets))):
+        written = collect_set(read_csv(spark, f"{out}/{name}", schema))
+        assert written == collect_set(rows.select(*schema.fieldNames())) and written
+        assert sum(r[column] for r in counts) == len(written)
+    rejects = spark.read.option("header", True).csv(f"{out}/rejects")
+    assert {r.path for r in bad.collect()} == {r.path for r in rejects.filter("stage = 'decode'").collect()}
 
 
 def test_csv_round_trip_keeps_spaces(spark, scratch):

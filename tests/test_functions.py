@@ -63,7 +63,7 @@ def test_cell_date_formats(spark):
     df = spark.createDataFrame(rows, "text string, ts timestamp_ntz")
     got = [r[0] for r in df.select(dates.cell_date("text", "ts")).collect()]
     assert got == [D(2020, 6, 15), D(2021, 5, 3), D(2021, 3, 13), D(2020, 6, 5), None, None,
-                   D(2020, 5, 29), D(2021, 5, 3), None, None]
+                   D(2020, 5, 29), D(2021, 5, 3), None, D(2020, 6, 14)]
 
 
 def test_canonical_and_duplicate(spark):

@@ -31,15 +31,17 @@ def test_extract_links_rules(spark):
     body = ("<!-- <a href='/download/old.xlsm'>x</a> --><script>var s='<a href=\"/download/s.xlsm\">';</script>"
             "<a name='top'></a><A HREF=\"/download/a.xlsm?v=2&amp;s=1#x\" class=\"btn\">a</A>"
             "<a href='../download/b%20c.xlsm' rel=nofollow>b</a><a href=/Download/a.xlsm>m</a>"
-            "<a class=\"x\" title=\"a>b\" href=\"d/e.xlsm\">e</a>")
+            "<a class=\"x\" title=\"a>b\" href=\"d/e.xlsm\">e</a>"
+            "<a href=/download/f title=it's>f</a><a title=say\"so href='g' >g</a>")
     df = L.extract_links(pages_df(spark, [page(1, body)]))
     got = collect_set(df, "pos", "url", "rel", "css_class")
     assert got == [(0, "https://site.test/download/a.xlsm?v=2&s=1#x", None, "btn"),
                    (1, "https://site.test/download/b%20c.xlsm", "nofollow", None),
                    (2, "https://site.test/Download/a.xlsm", None, None),
-                   (3, "https://site.test/d/e.xlsm", None, "x")]
+                   (3, "https://site.test/d/e.xlsm", None, "x"),
+                   (4, "https://site.test/download/f", None, None), (5, "https://site.test/g", None, None)]
     names = collect_set(L.link_file_names(df), "pos", "file_name")
-    assert names == [(0, "a.xlsm"), (1, "b%20c.xlsm")]
+    assert names == [(0, "a.xlsm"), (1, "b%20c.xlsm"), (4, "f")]
 
 
 def test_next_link_is_exact_class(spark):
@@ -147,6 +149,14 @@ def test_decode_workbook_cells_and_extents():
     assert not any(r["kind"] == "cell" and r["sheet"] == "Other" for r in out)
 
 
+def test_phonetic_text_is_left_out():
+    from xml.etree import ElementTree as ET
+
+    from tidygrid.sources.workbooks import _text_of
+    item = "<si><r><t>Ka</t></r><r><t>nji</t></r><rPh sb='0' eb='2'><t>kana</t></rPh><phoneticPr fontId='1'/></si>"
+    assert _text_of(ET.fromstring(item)) == "Kanji"
+
+
 def test_decode_1904_and_rejects():
     c1904 = xlsx({"Forecast": '<row r="1"><c r="A1" s="1"><v>0</v></c></row>'}, date1904=True)
     assert [r["ts"] for r in decode_workbook("/w/b.xlsm", c1904) if r["kind"] == "cell"] == [dt.datetime(1904, 1, 1)]

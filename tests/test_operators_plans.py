@@ -5,7 +5,9 @@ import datetime as dt
 import pytest
 
 from tidygrid.operators import filters, grid, joins, sets
-from tidygrid.plans import analytics, area, downloads, generation, naming, quality, registry, workbooks
+from tidygrid.plans import analytics, area, downloads, generation, naming, quality, registry
+from tidygrid.sources import tables
+from tidygrid.sources.workbooks import decode_workbooks
 
 from helpers import cell, cells_df, collect_set, extents, sheets_df
 
@@ -84,7 +86,8 @@ def test_plan_shape(spark, data_root, name, job):
 
 
 def test_decode_is_the_only_python(spark, data_root):
-    plan = workbooks.workbook_cells_job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    files = tables.workbook_files(spark, f"{data_root}/sf0.001")
+    plan = decode_workbooks(files)._jdf.queryExecution().executedPlan().toString()
     assert "MapInPandas" in plan and "BatchEvalPython" not in plan
 
 

@@ -143,12 +143,20 @@ def test_rename_collisions(spark):
     assert ("/z/daily/Daily Report 05-03-2021.xlsm", "collision") in plan
     assert ("/z/daily/Daily Report 0503-2021.xlsm", "collision") in plan
     assert ("/z/daily/daily_report_05.3.21.xls", "rename") in plan
-    assert ("/z/daily/Daily Report 06-03-2021.xlsm", "collision") in plan
+    # The smallest name gets a free target that several files claim.
+    assert ("/z/daily/Daily Report 06-03-2021.xlsm", "rename") in plan
+    assert ("/z/daily/Daily Report 06.03.2021.xlsm", "collision") in plan
     assert ("/other/Daily Report 06-03-2021.xlsm", "rename") in plan
     coll = collect_set(naming.rename_collisions(files, _overrides(spark)), "path", "target_name")
     assert len(coll) == 4 and all(t in ("2021-03-05.xlsm", "2021-03-06.xlsm") for _, t in coll)
 
 
+def test_standard_names_have_no_messy_date(spark):
+    files = _files(spark, ["2020-05-29.xlsm", "Daily Report 2021-03-05.xlsm", "Daily Report 05-03-2021 (1).xlsm"])
+    got = collect_set(naming.dmy_name_dates(files), "file_name", "name_date")
+    assert got == [("Daily Report 05-03-2021 (1).xlsm", dt.date(2021, 3, 5)), ("Daily Report 2021-03-05.xlsm", dt.date(2005, 3, 21))]
+
+
 def test_coverage_fixture(spark):
     files = _files(spark, ["2020-02-27.xlsm", "2020-02-27.xls", "x_2020.03.01.txt", "2020_03_03.xlsm",
                            "2020-02-30.xlsm", "notes.txt"])

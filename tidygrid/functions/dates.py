@@ -106,12 +106,14 @@ def dmy_name_date(name: ColumnOrName) -> Column:
 # Text forms accepted for a report date typed into a cell, tried in order:
 # ISO first, then month-first, then day-first, then day-month name-year.
 CELL_DATE_FORMATS = ("yyyy-MM-dd", "M/d/yyyy", "M-d-yyyy", "M.d.yyyy",
-                     "d/M/yyyy", "d-MMM-yyyy")
+                     "d/M/yyyy", "d-M-yyyy", "d.M.yyyy", "d-MMM-yyyy")
+# A time of day after the date, as spreadsheets write it.
+TIME_OF_DAY = r"[\sT]+[0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(\s*[AaPp][Mm])?$"
 
 
 def text_date(text: ColumnOrName) -> Column:
-    """Date typed as text, by the fixed format list; null when unreadable."""
-    t = F.regexp_replace(_col(text), r"(?U)^\s+|\s+$", "")
+    """Date typed as text, by the fixed format list; null when unreadable. A time of day after it is ignored."""
+    t = F.regexp_replace(F.regexp_replace(_col(text), r"(?U)^\s+|\s+$", ""), TIME_OF_DAY, "")
     return _no_year_zero(F.coalesce(*[F.try_to_date(t, f) for f in CELL_DATE_FORMATS]))
 
 

@@ -21,21 +21,25 @@ _PATH_ONLY = r"^([^?#]*)"
 
 # HTML comments and script elements, whichever opens first; an unclosed one runs to the end.
 HIDDEN_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script\s*>|\z)"
-# An opening anchor tag; quoted attribute values may hold '>'. Possessive, so
-# that long tags are matched in a loop and not by recursion.
-ANCHOR_TAG = r"""(?is)<a(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
-# One attribute of a tag: a name and, after '=', a double-, single- or unquoted value.
-ATTRIBUTE = r"""[^\s"'>/=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>]++))?+"""
+# One attribute of a tag: a name and, after '=', a double-, single- or unquoted value. A quote
+# opens a value only right after '='. Possessive, so that long tags are matched in a loop and not by recursion.
+ATTRIBUTE = r"""[^\s>/][^\s>/=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]++)?+)?+"""
+ANCHOR_TAG = rf"""(?is)<a(?=[\s/>])(?:[\s/]++|{ATTRIBUTE})*+>"""
 ATTRIBUTE_VALUE = r"""(?s)^[^=]*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(.*+))$"""
 
 
-def attribute_value(tag: ColumnOrName, name: str) -> Column:
-    """Value of a tag's first attribute ``name``, '' for an empty value, null when absent.
+def attributes_of(tag: ColumnOrName) -> Column:
+    """The attributes of an anchor tag, as written, in order."""
+    return F.regexp_extract_all(F.substring(_col(tag), 3, 1 << 30), F.lit(ATTRIBUTE), F.lit(0))
 
-    The tag is read attribute by attribute, so names within quoted values don't count.
-    """
-    attributes = F.regexp_extract_all(F.substring(_col(tag), 3, 1 << 30), F.lit(ATTRIBUTE), F.lit(0))
-    own = F.get(F.filter(attributes, lambda a: a.rlike(rf"(?i)^{name}\s*+=")), F.lit(0))
+
+def has_attribute(attributes: Column, name: str) -> Column:
+    return F.exists(attributes, lambda a: a.rlike(rf"(?i)^{name}\s*+="))
+
+
+def attribute_value(attributes: ColumnOrName, name: str) -> Column:
+    """Value of the first attribute ``name``, '' for an empty value, null when absent."""
+    own = F.get(F.filter(_col(attributes), lambda a: a.rlike(rf"(?i)^{name}\s*+=")), F.lit(0))
     return F.concat(*[F.regexp_extract(own, ATTRIBUTE_VALUE, i) for i in (1, 2, 3)])
 
 

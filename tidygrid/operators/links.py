@@ -14,8 +14,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidygrid.functions.urls import (ANCHOR_TAG, attribute_value, decode_amp, resolve_url,
-                                     strip_comments_and_scripts, url_file_name)
+from tidygrid.functions.urls import (ANCHOR_TAG, attribute_value, attributes_of, decode_amp, has_attribute,
+                                     resolve_url, strip_comments_and_scripts, url_file_name)
 from tidygrid.session import materialize
 
 NEXT_CLASS = "page-link"
@@ -27,7 +27,7 @@ def extract_links(pages: DataFrame) -> DataFrame:
     """(page_id, pos, url, rel, css_class): one row per anchor with an href,
     ``pos`` counting only such anchors, ``url`` absolute."""
     tags = F.regexp_extract_all(strip_comments_and_scripts("html"), F.lit(ANCHOR_TAG), 0)
-    with_href = F.filter(tags, lambda t: attribute_value(t, "href").isNotNull())
+    with_href = F.filter(F.transform(tags, attributes_of), lambda attributes: has_attribute(attributes, "href"))
     exploded = pages.select("page_id", "url", F.posexplode(with_href).alias("pos", "tag"))
     href = F.regexp_replace(decode_amp(attribute_value("tag", "href")), r"^[ \t\r\n\f]+|[ \t\r\n\f]+$", "")
     return exploded.select(

@@ -80,11 +80,16 @@ def contested_targets(claims: DataFrame, existing: DataFrame, *, scope: str, tar
 
 
 def resolve_name_collisions(claims: DataFrame, existing: DataFrame, *, scope: str = "folder",
-                            target: str = "target_name", existing_name: str = "file_name",
-                            out: str = "collides") -> DataFrame:
-    """``claims`` with a boolean ``out``: true when the claimed ``target`` is
-    already held by an ``existing`` name in the same ``scope`` or is claimed
-    by more than one row there; nobody gets a contested name."""
-    hits = contested_targets(claims, existing, scope=scope, target=target,
-                             existing_name=existing_name).withColumn(out, F.lit(True))
-    return claims.join(hits, [scope, target], "left").fillna(False, [out])
+                            target: str = "target_name", claimant: str = "file_name",
+                            existing_name: str = "file_name", out: str = "collides") -> DataFrame:
+    """``claims`` with a boolean ``out``: false for the smallest ``claimant`` of
+    a ``target`` that no ``existing`` name in the same ``scope`` holds, true
+    for all other claims on it and for claims on a held name.
+
+    Winners are an aggregation, combined map-side, so a name that very many
+    rows claim never meets in one task.
+    """
+    winners = claims.groupBy(scope, target).agg(F.min(claimant).alias("_winner"))
+    free = winners.join(existing.select(scope, F.col(existing_name).alias(target)).distinct(), [scope, target], "left_anti")
+    return (claims.join(free, [scope, target], "left")
+            .withColumn(out, ~F.col(claimant).eqNullSafe(F.col("_winner"))).drop("_winner"))

@@ -25,7 +25,7 @@ from tidygrid.sources import tables
 
 FORECAST = "Forecast"
 # Labels of the Forecast sheet: the area block's title (matched in any case)
-# and the marker of yesterday's figures (matched exactly).
+# and the marker of yesterday's figures (in any case for dating the area rows).
 AREA_LABEL = "area wise demand"
 YESTERDAY_LABEL = "(Yesterday)"
 # The date of yesterday's figures is in column D of the marker's row.
@@ -42,31 +42,33 @@ BLOCK_COLUMNS = [("area", "text", AREA_COL), ("demand", "num", DEMAND_COL),
 
 
 def forecast_anchors(cells: DataFrame, sheets: DataFrame) -> DataFrame:
-    """(path, n_cols, area_row, yesterday_row) for every report with a
-    Forecast sheet; both labels are found in one pass over its cells."""
+    """(path, n_cols, area_row, yesterday_row, date_row) for every report with
+    a Forecast sheet; the labels are found in one pass over its cells.
+    ``yesterday_row`` holds the marker as it is spelt, ``date_row`` in any case."""
     extent = sheet_extents(sheets, FORECAST).select("path", "n_cols")
     labels = find_label_rows(cells, FORECAST, {"area_row": (AREA_LABEL, True),
-                                               "yesterday_row": (YESTERDAY_LABEL, False)})
+                                               "yesterday_row": (YESTERDAY_LABEL, False),
+                                               "date_row": (YESTERDAY_LABEL, True)})
     return extent.join(labels, "path", "left")
 
 
 def forecast_values(cells: DataFrame, anchors: DataFrame) -> DataFrame:
     """The cells every area job needs, in one pass and one aggregation: the
-    date cell (column D) on each report's '(Yesterday)' row and the block
+    date cell (column D) on each report's ``date_row`` and the block
     columns J to M on its nine block rows, pivoted per (path, row).
 
     The area table reads both the report dates and the block rows from this
     one result, so it scans and shuffles the cell table once for both.
     """
-    a = anchors.select("path", "area_row", "yesterday_row")
+    a = anchors.select("path", "area_row", "date_row")
     wanted = [DATE_COL, AREA_COL, DEMAND_COL, SUPPLY_COL, LOADSHED_COL]
     picked = sheet_cells(cells, FORECAST).filter(F.col("col").isin(wanted))
     row, col = F.col("row"), F.col("col")
     in_block = F.col("area_row").isNotNull() & row.between(F.col("area_row") + BLOCK_OFFSET,
                                                            F.col("area_row") + BLOCK_OFFSET + BLOCK_HEIGHT - 1)
-    keep = ((col == DATE_COL) & (row == F.col("yesterday_row"))) | ((col >= AREA_COL) & in_block)
+    keep = ((col == DATE_COL) & (row == F.col("date_row"))) | ((col >= AREA_COL) & in_block)
     j = picked.join(a, "path").filter(keep)
-    return (j.groupBy("path", "row", "area_row", "yesterday_row")
+    return (j.groupBy("path", "row", "area_row", "date_row")
             .agg(F.max(F.when(col >= AREA_COL, F.lit(True))).alias("has_block_cell"),
                  F.max(F.when(col == DATE_COL, F.col("text"))).alias("date_text"),
                  F.max(F.when(col == DATE_COL, F.col("ts"))).alias("date_ts"),
@@ -74,7 +76,7 @@ def forecast_values(cells: DataFrame, anchors: DataFrame) -> DataFrame:
 
 
 def _dates_of(values: DataFrame) -> DataFrame:
-    return (values.filter(F.col("row") == F.col("yesterday_row"))
+    return (values.filter(F.col("row") == F.col("date_row"))
             .select("path", cell_date("date_text", "date_ts").alias("report_date")))
 
 
@@ -107,7 +109,8 @@ def area_blocks(cells: DataFrame, sheets: DataFrame) -> DataFrame:
 
 def area_report_dates(cells: DataFrame, sheets: DataFrame) -> DataFrame:
     """(path, report_date, readable) for every report with a '(Yesterday)' label."""
-    anchors = forecast_anchors(cells, sheets).filter(F.col("yesterday_row").isNotNull())
+    anchors = (forecast_anchors(cells, sheets).filter(F.col("yesterday_row").isNotNull())
+               .withColumn("date_row", F.col("yesterday_row")))
     dates = report_dates(cells, anchors)
     return (anchors.select("path").join(dates, "path", "left")
             .select("path", "report_date", F.col("report_date").isNotNull().alias("readable")))
@@ -119,11 +122,16 @@ def _area_status(anchors: DataFrame, sheets: DataFrame, dates: DataFrame) -> Dat
     return reports.join(anchors, "path", "left").join(dates, "path", "left")
 
 
+def considered(file_name: str) -> F.Column:
+    """Whether the area job opens a file of this name."""
+    return has_extension(file_name, AREA_EXTENSIONS)
+
+
 def _area_reason() -> F.Column:
     return (F.when(F.col("n_cols").isNull(), F.lit("no_forecast"))
             .when(F.col("area_row").isNull(), F.lit("no_area_anchor"))
             .when(F.col("n_cols") < MIN_COLS, F.lit("too_few_columns"))
-            .when(F.col("yesterday_row").isNotNull() & F.col("report_date").isNull(),
+            .when(F.col("date_row").isNotNull() & F.col("report_date").isNull(),
                   F.lit("bad_report_date")))
 
 
@@ -145,9 +153,9 @@ def area_demand_supply(cells: DataFrame, sheets: DataFrame) -> tuple[DataFrame,
     values = forecast_values(cells, usable)
     # At most one date row and nine block rows per report reach this window.
     per_report = Window.partitionBy("path")
-    dated = values.withColumn("date", F.max(F.when(F.col("row") == F.col("yesterday_row"),
+    dated = values.withColumn("date", F.max(F.when(F.col("row") == F.col("date_row"),
                                                    cell_date("date_text", "date_ts"))).over(per_report))
-    readable = F.col("yesterday_row").isNull() | F.col("date").isNotNull()
+    readable = F.col("date_row").isNull() | F.col("date").isNotNull()
     rows = drop_blank_rows(_blocks_of(dated).filter(readable), ["area", "demand", "supply"], how="all")
     return rows.select("path", "area", "demand", "supply", "date"), rejects
 

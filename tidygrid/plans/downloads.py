@@ -16,6 +16,7 @@ from tidygrid.functions.names import folder_of, listing_of, zone_of
 from tidygrid.operators import links as L
 from tidygrid.operators.joins import new_downloads
 from tidygrid.plans.naming import file_days
+from tidygrid.session import materialize
 from tidygrid.sources import tables
 
 # Page caps of a walk: the daily crawl handles 131 pages, the monthly one 132.
@@ -24,9 +25,11 @@ MONTHLY_MAX_PAGES = 132
 CAPS = {"daily": DAILY_MAX_PAGES, "monthly": MONTHLY_MAX_PAGES}
 
 
-def page_walk(pages: DataFrame, seeds: DataFrame, caps: dict[str, int] = CAPS) -> DataFrame:
-    """(seed_id, page_no, page_id) along each seed's chain, up to its cap."""
-    links = L.extract_links(pages)
+def page_walk(pages: DataFrame, seeds: DataFrame, caps: dict[str, int] = CAPS,
+              links: DataFrame | None = None) -> DataFrame:
+    """(seed_id, page_no, page_id) along each seed's chain, up to its cap;
+    ``links`` are the pages' links where they are at hand already."""
+    links = L.extract_links(pages) if links is None else links
     edges = L.page_edges(pages, links)
     cap = F.lit(None).cast("int")
     for listing, n in caps.items():
@@ -39,8 +42,9 @@ def page_walk(pages: DataFrame, seeds: DataFrame, caps: dict[str, int] = CAPS) -
 
 def _walk_links(pages: DataFrame, seeds: DataFrame, listing: str, max_pages: int) -> DataFrame:
     chosen = seeds.filter(F.col("listing") == listing)
-    walk = page_walk(pages, chosen, {listing: max_pages})
-    dl = L.link_file_names(L.extract_links(pages))
+    links = materialize(L.extract_links(pages))  # each page is parsed once, for the walk and for its files
+    walk = page_walk(pages, chosen, {listing: max_pages}, links)
+    dl = L.link_file_names(links)
     return (walk.join(dl, "page_id")
             .join(chosen.select("seed_id", "archive", "listing"), "seed_id")
             .select("seed_id", "archive", "listing", "page_no", "pos", "url", "file_name"))

@@ -68,6 +68,17 @@ def generation_records(cells: DataFrame, sheets: DataFrame, reports: DataFrame |
             .select("path", "col", "date", F.col("key").alias("power_plant_name"), *MEASURE_NAMES))
 
 
+def considered(file_name: str, start: str = DEFAULT_START, extensions=GENERATION_EXTENSIONS) -> F.Column:
+    """Whether the generation job opens a file of this name: by extension and a readable day on or after ``start``."""
+    return has_extension(file_name, extensions) & (name_prefix_date(file_name) >= F.lit(start).cast("date"))
+
+
+def name_rejects(files: DataFrame, extensions=GENERATION_EXTENSIONS) -> DataFrame:
+    """The rejects of report files (path) whose name holds no readable day; they need no opening."""
+    unnamed = files.select("path").filter(has_extension(file_name_of("path"), extensions) & name_prefix_date(file_name_of("path")).isNull())
+    return rejects_from_reasons(unnamed, "plant_generation", F.lit("bad_name_date"))
+
+
 def plant_generation(cells: DataFrame, sheets: DataFrame, start: str = DEFAULT_START,
                      extensions=GENERATION_EXTENSIONS) -> tuple[DataFrame, DataFrame]:
     """Generation records of reports named on or after ``start``, and rejects.

@@ -83,8 +83,9 @@ def rename_plan(files: DataFrame, overrides: DataFrame) -> DataFrame:
     unparsed, with the standard name where one applies.
 
     Checks run in that order and the first that applies wins. A target that
-    is already a file in the folder, or is claimed by several files there,
-    turns every claimant into a collision; the target is still reported.
+    is already a file in the folder turns every claimant into a collision; of
+    several claimants of a free one, the smallest name gets it. Collisions
+    keep the target they wanted.
     """
     base = _plan_base(files, overrides)
     existing = files.select(folder_of("path").alias("folder"), "file_name")
@@ -238,19 +239,23 @@ def normalized_report_labels_job(spark: SparkSession, data_dir: str) -> DataFram
     return _files(spark, data_dir).select("path", normalize_report_label("file_name").alias("normalized_name"))
 
 
-def dmy_name_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (_files(spark, data_dir).select("path", dmy_name_date("file_name").alias("name_date"))
+def dmy_name_dates(files: DataFrame) -> DataFrame:
+    """(path, file_name, name_date) of files whose name isn't standard yet and holds a day-first date."""
+    return (files.filter(~is_canonical_name("file_name"))
+            .select("path", "file_name", dmy_name_date("file_name").alias("name_date"))
             .filter(F.col("name_date").isNotNull()))
 
 
+def dmy_name_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dmy_name_dates(_files(spark, data_dir)).select("path", "name_date")
+
+
 def ymd_name_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _files(spark, data_dir).select("path", ymd_name_date("file_name").alias("name_date"))
 
 
 def canonical_target_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = _files(spark, data_dir).select("path", "file_name", dmy_name_date("file_name").alias("_d"))
-    return (d.filter(F.col("_d").isNotNull())
-            .select("path", canonical_file_name("_d", "file_name").alias("target_name")))
+    return dmy_name_dates(_files(spark, data_dir)).select("path", canonical_file_name("name_date", "file_name").alias("target_name"))
 
 
 def late_downloads_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def report_layout_validation(cells: DataFrame, sheets: DataFrame) -> DataFrame:
     """(path, check) for each failed layout check of each report. Checks of a
     sheet are not repeated when the sheet itself is missing."""
     paths = sheets.select("path").distinct()
-    anchors = area.forecast_anchors(cells, sheets)
+    anchors = area.forecast_anchors(cells, sheets).withColumn("date_row", F.col("yesterday_row"))
     fc = anchors.select("path", F.col("n_cols").alias("fc_cols"), "area_row")
     dates = area.report_dates(cells, anchors).select(
         "path", F.col("report_date").isNotNull().alias("readable"))

@@ -64,12 +64,18 @@ def _registry_candidates(cells: DataFrame, sheets: DataFrame, direction: str) ->
             .select(F.col("name").alias("power_station"), "area", F.col("fuel").alias("fuel_type"),
                     F.col("installed").alias("installed_capacity"),
                     F.col("present").alias("present_capacity"), "producer",
-                    file_name_of("path").alias("file_name"), "row"))
+                    file_name_of("path").alias("file_name"), "row", "path"))
 
 
 def plant_registry(cells: DataFrame, sheets: DataFrame, known: DataFrame | None = None,
                    direction: str = "forward") -> DataFrame:
-    """Every plant as first seen, in ascending file name order.
+    """Every plant as first seen, in ascending file name order."""
+    return plant_registry_sources(cells, sheets, known, direction).select(*REGISTRY_COLUMNS)
+
+
+def plant_registry_sources(cells: DataFrame, sheets: DataFrame, known: DataFrame | None = None,
+                           direction: str = "forward") -> DataFrame:
+    """The registry's rows with the ``path`` of the report that each was read from.
 
     A name's rows all come from the smallest file name that holds it, so a
     name repeated inside that report is kept as often as it occurs there.
@@ -77,7 +83,7 @@ def plant_registry(cells: DataFrame, sheets: DataFrame, known: DataFrame | None
     registered before the selection.
     """
     cand = _registry_candidates(cells, sheets, direction)
-    return first_seen(cand, "power_station", "file_name", known).select(*REGISTRY_COLUMNS)
+    return first_seen(cand, "power_station", "file_name", known).select(*REGISTRY_COLUMNS, "path")
 
 
 def plant_first_seen_log(registry: DataFrame) -> DataFrame:

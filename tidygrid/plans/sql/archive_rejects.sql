@@ -5,8 +5,8 @@ fc AS (SELECT path, max(n_cols) AS n_cols FROM report_sheets WHERE sheet = 'Fore
 a AS (SELECT path, min("row") AS area_row FROM report_cells
       WHERE sheet = 'Forecast' AND strpos(lower(text), 'area wise demand') > 0 GROUP BY path),
 y AS (SELECT path, min("row") AS yrow FROM report_cells
-      WHERE sheet = 'Forecast' AND strpos(text, '(Yesterday)') > 0 GROUP BY path),
-v AS (SELECT y.path, max(c.text) AS text, max(c.ts) AS ts
+      WHERE sheet = 'Forecast' AND strpos(lower(text), '(yesterday)') > 0 GROUP BY path),
+v AS (SELECT y.path, regexp_replace(trim(max(c.text)), '[ T]+[0-9]+:[0-9]{2}(:[0-9]{2})?$', '') AS text, max(c.ts) AS ts
       FROM y LEFT JOIN report_cells c
         ON c.path = y.path AND c.sheet = 'Forecast' AND c."row" = y.yrow AND c.col = 3
       GROUP BY y.path),
@@ -17,6 +17,8 @@ d AS (SELECT path, CAST(coalesce(
         CAST(try_strptime(trim(text), '%m-%d-%Y') AS DATE),
         CAST(try_strptime(trim(text), '%m.%d.%Y') AS DATE),
         CAST(try_strptime(trim(text), '%d/%m/%Y') AS DATE),
+        CAST(try_strptime(trim(text), '%d-%m-%Y') AS DATE),
+        CAST(try_strptime(trim(text), '%d.%m.%Y') AS DATE),
         CAST(try_strptime(trim(text), '%d-%b-%Y') AS DATE)) AS DATE) AS dt
       FROM v),
 area_reasons AS (

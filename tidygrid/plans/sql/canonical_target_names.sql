@@ -7,4 +7,4 @@ WITH dmy AS (SELECT path, file_name,
   FROM archive_files),
 nd AS (SELECT path, file_name, coalesce(r4, r3, r2, r1) AS name_date FROM dmy)
 SELECT path, strftime(name_date, '%Y-%m-%d') || regexp_extract(file_name, '^\.*[^.].*(\.[^.]*)$', 1) AS target_name
-FROM nd WHERE name_date IS NOT NULL
+FROM nd WHERE name_date IS NOT NULL AND NOT regexp_matches(file_name, '^[0-9]{4}-[0-9]{2}-[0-9]{2}\.\w+$')

@@ -37,6 +37,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidygrid.sources.files import read_file
+
 DEFAULT_SHEETS = ("Forecast", "YesterdayGen")
 # Legacy binary workbooks start with the compound-file signature.
 CFB_SIGNATURE = bytes.fromhex("D0CF11E0A1B11AE1")
@@ -97,12 +99,12 @@ def _text_of(el) -> str:
     """Text of a string item: its ``t`` parts (rich runs joined), phonetic
     runs left out."""
     parts = []
-    for node in el.iter():
+    for node in el:
         name = _local(node.tag)
-        if name == "rPh":
-            continue
-        if name == "t" and node.text:
-            parts.append(node.text)
+        if name == "t":
+            parts.append(node.text or "")
+        elif name == "r":
+            parts += [t.text or "" for t in node if _local(t.tag) == "t"]
     return "".join(parts)
 
 
@@ -312,7 +314,7 @@ def _frame(cols: dict[str, list]) -> pd.DataFrame:
     return df
 
 
-def _decode_batches(wanted: Sequence[str]):
+def _decode_batches(wanted: Sequence[str], stored: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pending = _empty_columns()
 
@@ -323,7 +325,7 @@ def _decode_batches(wanted: Sequence[str]):
             return frame
 
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
+            for path, content in zip(batch["path"], batch["content"] if stored else map(read_file, batch["path"])):
                 for _ in _decode_into(pending, path, bytes(content), wanted):
                     yield chunk()
                 if len(pending["kind"]) >= OUTPUT_CHUNK_ROWS:
@@ -334,8 +336,10 @@ def _decode_batches(wanted: Sequence[str]):
 
 
 def decode_workbooks(files: DataFrame, sheet_names: Sequence[str] = DEFAULT_SHEETS) -> DataFrame:
-    """The tagged decode of every file: one distributed pass over the bytes."""
-    return files.select("path", "content").mapInPandas(_decode_batches(tuple(sheet_names)), DECODED)
+    """The tagged decode of every file: one distributed pass over the bytes.
+    Files without a ``content`` column are read from their ``path``, one at a time."""
+    stored = "content" in files.columns
+    return files.select("path", *(["content"] if stored else [])).mapInPandas(_decode_batches(tuple(sheet_names), stored), DECODED)
 
 
 def read_workbook_cells(files: DataFrame, sheet_names: Sequence[str] = DEFAULT_SHEETS
