@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidygrid.session import materialize
+
 DEFAULT_BUCKET_ROWS = 4096
 
 
@@ -50,6 +52,27 @@ def carry_group_label(rows: DataFrame, *, key: str, order: str, marker_label: Co
             .drop("_lbl", "_bkt", "_in", "_prev"))
 
 
+def running_totals(rows: DataFrame, *, group: str, order: Sequence[str], value: str, total: str, position: str) -> DataFrame:
+    """``rows`` with their ``position`` (from 1) in their group by ``order``, and the ``total`` of ``value`` up to and including each row.
+
+    Rows are dealt into sorted ranges; a group as large as the table spreads
+    over all of them, and only one sum per range and group is carried on.
+    ``order`` has to tell the rows of a group apart.
+    """
+    keys = [group, *order]
+    dealt = materialize(rows.repartitionByRange(*keys).withColumn("_range", F.spark_partition_id()))
+    within = Window.partitionBy(group, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (dealt.groupBy(group, "_range").agg(F.sum(value).alias("_sum"), F.count(F.lit(1)).alias("_rows"))
+               .select(F.col(group).alias("_group"), F.col("_range").alias("_of"),
+                       F.sum("_sum").over(earlier).alias("_sum"), F.sum("_rows").over(earlier).alias("_rows")))
+    return (dealt.withColumn(total, F.sum(value).over(within)).withColumn(position, F.count(F.lit(1)).over(within))
+            .join(carried, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_range") == F.col("_of")))
+            .withColumn(total, F.col(total) + F.coalesce("_sum", F.lit(0)))
+            .withColumn(position, F.col(position) + F.coalesce("_rows", F.lit(0)))
+            .drop("_range", "_of", "_group", "_sum", "_rows"))
+
+
 def first_seen(rows: DataFrame, key: str, order: str = "file_name",
                known: DataFrame | None = None) -> DataFrame:
     """Keep each key's rows from the first ``order`` value holding it (all of
