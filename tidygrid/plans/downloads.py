@@ -40,7 +40,7 @@ def page_walk(pages: DataFrame, seeds: DataFrame, caps: dict[str, int] = CAPS,
     return L.follow_next_pages(edges, starts, max(caps.values()))
 
 
-def _walk_links(pages: DataFrame, seeds: DataFrame, listing: str, max_pages: int) -> DataFrame:
+def walk_links(pages: DataFrame, seeds: DataFrame, listing: str, max_pages: int) -> DataFrame:
     chosen = seeds.filter(F.col("listing") == listing)
     links = materialize(L.extract_links(pages))  # each page is parsed once, for the walk and for its files
     walk = page_walk(pages, chosen, {listing: max_pages}, links)
@@ -54,7 +54,7 @@ def daily_download_manifest(pages: DataFrame, seeds: DataFrame, files: DataFrame
                             max_pages: int = DAILY_MAX_PAGES) -> DataFrame:
     """Daily report links still to fetch: names neither held in the seed's
     zone folder nor listed earlier on the walk (first by page_no, then pos)."""
-    links = _walk_links(pages, seeds, "daily", max_pages)
+    links = walk_links(pages, seeds, "daily", max_pages)
     held = (files.select(zone_of(folder_of("path")).alias("archive"),
                          listing_of(folder_of("path")).alias("listing"), "file_name")
             .join(seeds.select("seed_id", "archive", "listing"), ["archive", "listing"]))
@@ -66,7 +66,7 @@ def daily_download_manifest(pages: DataFrame, seeds: DataFrame, files: DataFrame
 def monthly_download_manifest(pages: DataFrame, seeds: DataFrame,
                               max_pages: int = MONTHLY_MAX_PAGES) -> DataFrame:
     """Every download link on every visit of the monthly walks, repeats kept."""
-    return _walk_links(pages, seeds, "monthly", max_pages).select("seed_id", "page_no", "pos", "url", "file_name")
+    return walk_links(pages, seeds, "monthly", max_pages).select("seed_id", "page_no", "pos", "url", "file_name")
 
 
 def listing_gaps_vs_archive(pages: DataFrame, seeds: DataFrame, files: DataFrame) -> DataFrame:

@@ -58,7 +58,8 @@ def area_labels(cells: DataFrame, sheets: DataFrame, direction: str = "forward")
     return label_areas(plant_table_rows(cells, sheets), direction).select("path", "row", "name", "area")
 
 
-def _registry_candidates(cells: DataFrame, sheets: DataFrame, direction: str) -> DataFrame:
+def registry_candidates(cells: DataFrame, sheets: DataFrame, direction: str = "forward") -> DataFrame:
+    """Every report's plants in the registry's columns, with the report's path."""
     rows = plant_table_rows(cells, sheets).filter(has_extension(file_name_of("path"), REGISTRY_EXTENSIONS))
     return (label_areas(rows, direction)
             .select(F.col("name").alias("power_station"), "area", F.col("fuel").alias("fuel_type"),
@@ -82,7 +83,7 @@ def plant_registry_sources(cells: DataFrame, sheets: DataFrame, known: DataFrame
     ``known`` (a table with ``power_station``) removes names already
     registered before the selection.
     """
-    cand = _registry_candidates(cells, sheets, direction)
+    cand = registry_candidates(cells, sheets, direction)
     return first_seen(cand, "power_station", "file_name", known).select(*REGISTRY_COLUMNS, "path")
 
 
