@@ -41,7 +41,8 @@ def renamed_archive_generation(cells: DataFrame, sheets: DataFrame, files: DataF
     those before renaming, ``file_name`` is the name after it.
     """
     extents = sheet_extents(sheets, gen.GENERATION_SHEET).select("path", "n_rows")
-    reports = (names_after_renaming(files, overrides).join(sheets.select("path").distinct(), "path", "left_semi")
+    # Written first: the rules on new names would repeat the long expressions that make them.
+    reports = (materialize(names_after_renaming(files, overrides)).join(sheets.select("path").distinct(), "path", "left_semi")
                .filter(has_extension("file_name", gen.GENERATION_EXTENSIONS)).join(extents, "path", "left"))
     day = name_prefix_date("file_name")
     reports = reports.filter(day.isNull() | (day >= F.lit(gen.DEFAULT_START).cast("date")))

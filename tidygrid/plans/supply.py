@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidygrid.functions.names import contains_ci, file_name_of, folder_of, strip_ws
-from tidygrid.operators.grid import sheet_cells, sheet_extents
+from tidygrid.operators.grid import lookup_cell, sheet_cells, sheet_extents
 from tidygrid.operators.windows import running_totals
 from tidygrid.plans import area as area_plan
 from tidygrid.plans import generation as gen
@@ -51,23 +51,20 @@ def area_demand_daily_series(area_rows: DataFrame) -> DataFrame:
 def hourly_load_curve(cells: DataFrame, sheets: DataFrame) -> DataFrame:
     """(path, hour, date, generation_mw, plants): output of all plants per hour of the reports that the generation job takes.
 
-    Columns named as totals are left out, columns without a name count. One
-    record per sheet column holds its name and 24 hours, so the mask costs no
-    join, and repeated cells fold into one.
+    Columns named as totals are left out, columns without a name count, and
+    repeated cells count once.
     """
     kept = (sheet_extents(sheets, gen.GENERATION_SHEET)
-            .filter((F.col("n_rows") >= gen.MIN_ROWS) & (F.col("n_cols") > 1) & gen.considered(file_name_of("path"))))
-    row, col = F.col("row"), F.col("col")
-    picked = (sheet_cells(cells, gen.GENERATION_SHEET).filter(row.isin(gen.DATE_ROW, gen.NAME_ROW, *HOUR_ROWS))
-              .select("path", "row", "col", "text", "num", "ts").join(kept.select("path"), "path", "left_semi"))
-    columns = picked.groupBy("path", "col").agg(
-        F.max(F.when(row == gen.NAME_ROW, F.col("text"))).alias("name"),
-        F.max(F.when((row == gen.DATE_ROW) & (col == gen.DATE_COL), F.col("ts"))).alias("ts"),
-        *[F.max(F.when((row == r) & (col >= 1), F.col("num"))).alias(f"h{h}") for h, r in enumerate(HOUR_ROWS, 1)])
-    hours = [F.when(~is_total("name"), F.col(f"h{h}")) for h in range(1, len(HOUR_ROWS) + 1)]
-    reports = columns.groupBy("path").agg(F.to_date(F.max("ts")).alias("date"), F.array(*[
-        F.struct(F.lit(h).alias("hour"), F.sum(mw).alias("generation_mw"), F.count(mw).alias("plants")) for h, mw in enumerate(hours, 1)]).alias("hours"))
-    return reports.select("path", "date", F.explode("hours").alias("h")).select("path", "h.hour", "date", "h.generation_mw", "h.plants").filter("plants > 0")
+            .filter((F.col("n_rows") >= gen.MIN_ROWS) & (F.col("n_cols") > 1) & gen.considered(file_name_of("path"))).select("path"))
+    plants = sheet_cells(cells, gen.GENERATION_SHEET).filter(F.col("col") >= 1)
+    totals = plants.filter((F.col("row") == gen.NAME_ROW) & is_total("text")).select("path", "col")
+    output = (plants.filter(F.col("row").between(HOUR_ROWS[0], HOUR_ROWS[-1]) & F.col("num").isNotNull())
+              .groupBy("path", "row", "col").agg(F.max("num").alias("mw"))
+              .join(kept, "path", "left_semi").join(totals, ["path", "col"], "left_anti"))
+    hours = (output.groupBy("path", (F.col("row") - (HOUR_ROWS[0] - 1)).alias("hour"))
+             .agg(F.sum("mw").alias("generation_mw"), F.count(F.lit(1)).alias("plants")))
+    dates = lookup_cell(cells, gen.GENERATION_SHEET, gen.DATE_ROW, gen.DATE_COL).select("path", F.to_date("ts").alias("date"))
+    return hours.join(dates, "path", "left").select("path", "hour", "date", "generation_mw", "plants")
 
 
 def merit_order(generation: DataFrame) -> DataFrame:
