@@ -62,6 +62,27 @@ def test_stream_batches_and_restart_equal_batch(spark, data_root, scratch):
     assert first <= expected.count()
 
 
+def test_registry_state_in_any_order_and_after_a_restart(spark, data_root, scratch):
+    """Cells of one report arrive in different batches, early file names last."""
+    src, dst = f"{data_root}/sf0.001", f"{scratch}/tables"
+    parts = _split_cells(spark, src, dst, 3, "row")
+    cells, sheets = tables.cells(spark, src), tables.sheets(spark, src)
+
+    def read_all():
+        stream = (spark.readStream.schema(cells.schema).option("maxFilesPerTrigger", 1)
+                  .option("pathGlobFilter", f"{tables.CELLS}.parquet.*").parquet(dst))
+        return incremental.maintain_registry(stream, sheets, f"{scratch}/state")
+
+    _arrive(parts[2], dst, 0)
+    assert read_all()().count() > 0
+    for n in (0, 1):
+        _arrive(parts[n], dst, n + 1)
+    want = collect_set(registry.plant_registry(cells, sheets))
+    assert collect_set(read_all()()) == want
+    # A restart without new files finds its state again.
+    assert collect_set(read_all()()) == want
+
+
 def test_stream_jobs_equal_batch_jobs(spark, data_root):
     d = f"{data_root}/sf0.001"
     cells, sheets = tables.cells(spark, d), tables.sheets(spark, d)

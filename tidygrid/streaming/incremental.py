@@ -20,7 +20,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidygrid.functions.names import folder_of
+from tidygrid.functions.names import contains_ci, file_name_of, folder_of, has_extension
+from tidygrid.operators.grid import sheet_extents
 from tidygrid.plans import area, generation, registry
 from tidygrid.session import scratch_path
 from tidygrid.sources import tables
@@ -44,18 +45,22 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
 
 
 def maintain(cells: DataFrame, sheets: DataFrame, compute: Callable[[DataFrame, DataFrame], DataFrame],
-             state_dir: str, cell_filter: Column | None = None) -> Callable[[], DataFrame]:
+             state_dir: str, cell_filter: Column | None = None,
+             also: Callable[[DataFrame, int], None] | None = None) -> Callable[[], DataFrame]:
     """Stage the cells of the stream ``cells`` and return a function that
     gives the result of ``compute(cells, sheets)`` over everything staged.
 
-    ``cell_filter`` keeps the cells that the job reads. The stream runs until
-    all input available at start is processed (``availableNow``).
+    ``cell_filter`` keeps the cells that the job reads; ``also`` gets each batch
+    and its id after it is staged. The stream runs until all input available
+    at start is processed (``availableNow``).
     """
     spark = cells.sparkSession
     staged_dir = f"{state_dir}/cells"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{staged_dir}/{BATCH_COL}={batch_id}")
+        if also is not None:
+            also(batch, batch_id)
 
     # An empty batch makes the staging table readable before any cell arrives.
     spark.createDataFrame([], cells.schema).write.mode("ignore").parquet(f"{staged_dir}/{BATCH_COL}=-1")
@@ -92,10 +97,51 @@ def stream_plant_generation(spark: SparkSession, data_dir: str, state_dir: str |
     return read().select(*generation.OUTPUT_COLUMNS)
 
 
+def maintain_registry(cells: DataFrame, sheets: DataFrame, state_dir: str) -> Callable[[], DataFrame]:
+    """The first-seen registry over the stream ``cells``, as :func:`maintain`.
+
+    The state holds the smallest file name per plant. Every batch merges its own
+    into that of the batch before, so arrival order doesn't matter, nor whether
+    a report's cells come in one batch: a plant's name is a single cell. The
+    registry is then read from the few reports that some plant was first seen
+    in, not from everything staged.
+    """
+    spark = cells.sparkSession
+    schema = "power_station string, file_name string"
+    firsts = f"{state_dir}/firsts"
+    wide = sheet_extents(sheets, registry.FORECAST).filter(F.col("n_cols") >= registry.MIN_COLS).select("path")
+
+    def state_of(batch_id: int) -> DataFrame:
+        return spark.read.schema(schema).parquet(f"{firsts}/{batch_id}")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        names = (batch.filter((F.col("row") >= registry.FIRST_ROW) & (F.col("col") == 0) & ~contains_ci("text", registry.SUBTOTAL)
+                              & has_extension(file_name_of("path"), registry.REGISTRY_EXTENSIONS))
+                 .join(wide, "path", "left_semi").select(F.col("text").alias("power_station"), file_name_of("path").alias("file_name")))
+        (state_of(batch_id - 1).unionByName(names).groupBy("power_station").agg(F.min("file_name").alias("file_name"))
+         .write.mode("overwrite").parquet(f"{firsts}/{batch_id}"))
+        newest.append(batch_id)
+
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{firsts}/-1")
+    newest: list[int] = []
+
+    def compute(staged: DataFrame, sheets: DataFrame) -> DataFrame:
+        last = newest[-1] if newest else staged_batches(spark, state_dir)
+        sources = state_of(last).select("file_name").distinct()
+        chosen = [t.withColumn("file_name", file_name_of("path")).join(sources, "file_name", "left_semi").drop("file_name") for t in (staged, sheets)]
+        return registry.plant_registry(*chosen)
+
+    return maintain(cells, sheets, compute, state_dir, cell_filter=_forecast_cells(), also=merge)
+
+
+def staged_batches(spark: SparkSession, state_dir: str) -> int:
+    """The last batch that is staged below ``state_dir``, -1 if none is."""
+    return spark.read.parquet(f"{state_dir}/cells").agg(F.coalesce(F.max(BATCH_COL), F.lit(-1))).first()[0]
+
+
 def stream_registry_first_seen(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     state = state_dir or scratch_path(spark, "stream-registry")
-    read = maintain(cell_stream(spark, data_dir), tables.sheets(spark, data_dir), registry.plant_registry, state,
-                    cell_filter=_forecast_cells())
+    read = maintain_registry(cell_stream(spark, data_dir), tables.sheets(spark, data_dir), state)
     return read().select(*registry.REGISTRY_COLUMNS)
 
 
