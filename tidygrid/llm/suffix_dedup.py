@@ -3,8 +3,8 @@
 Every string of ``length`` bytes is filed under one of the shorter strings in
 it, chosen by hash, so equal strings are always filed alike. Neighbouring
 strings under the same choice form a passage. Equal passages are settled by
-their hashes. Passages that are filed alike but differ are cut out of their
-texts and compared by a suffix array over all of them: it grows from the
+their hashes. Passages that are filed alike but differ are filed anew by longer
+strings; those that still are alike are compared by a suffix array over all of them: it grows from the
 passages' ends by one symbol of each passage a round, and keeps the preceding
 symbols (the collection's Burrows-Wheeler transform) and the lengths of common
 prefixes in files that each round reads and writes from front to back. Where
@@ -28,7 +28,7 @@ from tidygrid.llm.graph import free_shuffles, saved
 
 #: Bytes by which whole texts, and then the passages that need a closer look, are filed.
 FIRST_CHOICE, SECOND_CHOICE = 32, 80
-#: Passages that differ but are filed alike, beyond which they are cut up and filed anew: by the second choice, then string by string.
+#: Passages that differ but are filed alike by both choices, beyond which they are filed string by string.
 CROWDED = 1000
 #: Bytes hashed at once; longer texts go in overlapping blocks.
 BLOCK = 1 << 22
@@ -106,8 +106,8 @@ def filed_passages(docs: DataFrame, length: int) -> DataFrame:
         .select("key", "content", F.struct("doc", "sum", "start").alias("place"), "number")
 
 
-def settle_equal(passages: DataFrame, crowded: int) -> DataFrame:
-    """Passages (doc, sum, start, number, crowded, key) equal to an earlier one (key null), and the first of each kind if others are filed alike.
+def settle_equal(passages: DataFrame) -> DataFrame:
+    """Passages (doc, sum, start, number, key) equal to an earlier one (key null), and the first of each kind if others are filed alike.
 
     Copies of a row are one document: what lies at the same place is no repetition.
     """
@@ -117,8 +117,8 @@ def settle_equal(passages: DataFrame, crowded: int) -> DataFrame:
     alike = kinds.groupBy("key").agg(F.count("*").alias("kinds"))
     kinds = saved(kinds.join(alike, "key").where("kinds > 1 or times > 1"), "kinds")
     again = passages.join(kinds.where("times > 1").select("key", "content", "first"), ["key", "content"]).where("place > first") \
-        .select("place.*", "number", F.lit(False).alias("crowded"), F.lit(None).cast("long").alias("key"))
-    return again.unionByName(kinds.where("kinds > 1").select("first.*", "number", (F.col("kinds") > crowded).alias("crowded"), "key"))
+        .select("place.*", "number", F.lit(None).cast("long").alias("key"))
+    return again.unionByName(kinds.where("kinds > 1").select("first.*", "number", "key"))
 
 
 class GrowingSuffixArray:
@@ -266,33 +266,35 @@ def differing_repeats(passages: DataFrame, length: int, crowded: int = CROWDED)
 
 def repeats(docs: DataFrame, length: int, crowded: int = CROWDED) -> DataFrame:
     """Runs (doc, sum, start, number) of strings of ``length`` bytes that start earlier too, in the rows (doc, sum, text)."""
-    settled = saved(settle_equal(filed_passages(docs, length), crowded), "passages")
+    settled = saved(settle_equal(filed_passages(docs, length)), "passages")
 
     def cut(batches: Iterator[pa.RecordBatch]):
         finder = PassageFinder(length, SECOND_CHOICE)
         for batch in batches:
-            rows = []
-            for doc, sum_, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
-                for span in spans:
-                    start, passage = span["start"], text[span["start"]:span["start"] + span["number"] + length - 1]
-                    if not span["crowded"]:
-                        rows.append((span["key"], passage, {"doc": doc, "sum": sum_, "start": start}))
-                        continue
-                    key, _, first, number = finder(np.frombuffer(passage, np.uint8), np.array([len(passage)]))
-                    rows += [(k, passage[f:f + n + length - 1], {"doc": doc, "sum": sum_, "start": start + f})
-                             for k, f, n in zip(key.view(np.int64).tolist(), first.tolist(), number.tolist())]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=["key", "passage", "place"])
-
-    kinds = [pa.int64(), pa.binary(), pa.struct([(c, pa.int64()) for c in ("doc", "sum", "start")])]
-    wanted = settled.where("key is not null").groupBy("doc", "sum").agg(F.collect_list(F.struct("start", "number", "key", "crowded")).alias("spans"))
+            for lo, n in row_ranges(batch.column(2)):
+                part = batch.slice(lo, n)
+                doc, sum_ = np.asarray(part.column(0)), np.asarray(part.column(1))
+                texts, spans = part.column(2).to_pylist(), part.column(3).flatten()
+                text = np.repeat(np.arange(n), np.diff(np.asarray(part.column(3).offsets)))
+                start, number = np.asarray(spans.field("start")), np.asarray(spans.field("number"))
+                # The passages of many texts end to end, so that short ones cost no call each.
+                pieces = [texts[t][s:s + m + length - 1] for t, s, m in zip(text.tolist(), start.tolist(), number.tolist())]
+                data, ends = b"".join(pieces), np.cumsum([len(p) for p in pieces])
+                key, _, first, number = (c.view(np.int64) for c in finder(np.frombuffer(data, np.uint8), ends))
+                row = np.searchsorted(ends, first, "right")
+                place = (doc[text[row]], sum_[text[row]], start[row] + first - np.r_[0, ends][row])
+                passages = [data[f:f + m + length - 1] for f, m in zip(first.tolist(), number.tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(passages, pa.binary()), pa.StructArray.from_arrays(
+                    [pa.array(c, pa.int64()) for c in place], names=["doc", "sum", "start"])], names=["key", "passage", "place"])
+
+    wanted = settled.where("key is not null").groupBy("doc", "sum").agg(F.collect_list(F.struct("start", "number")).alias("spans"))
     passages = saved(docs.join(wanted, ["doc", "sum"]).select("doc", "sum", F.col("text").cast("binary"), "spans")
                      .mapInArrow(cut, "key long, passage binary, place struct<doc long, sum long, start long>"), "differing")
     firsts = saved(passages.groupBy("key", "passage").agg(F.min("place").alias("place")), "different")
     equal = passages.join(firsts.withColumnRenamed("place", "first"), ["key", "passage"]).where("place > first") \
         .select("place.*", (F.length("passage") - length + 1).cast("long").alias("number"))
     free_shuffles(docs.sparkSession)
-    return settled.where("key is null").drop("key", "crowded").unionByName(equal).unionByName(differing_repeats(firsts, length, crowded))
+    return settled.where("key is null").drop("key").unionByName(equal).unionByName(differing_repeats(firsts, length, crowded))
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", text: str = "text", as_text: bool = False,
@@ -301,8 +303,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", t
 
     kept holds the remaining bytes or, with ``as_text``, a string without the
     characters of which only a part is left. More than ``crowded`` different
-    passages that are filed alike are filed anew by longer strings, in the end
-    by all ``length`` bytes.
+    passages that are filed alike are filed anew by all ``length`` bytes.
 
     Removed is every byte of a string of ``length`` bytes that also starts
     earlier: in a document with a smaller id (null is last), or before in the
