@@ -118,7 +118,8 @@ def build_index(vectors: DataFrame, others: int) -> DataFrame:
     distinct = vectors.withColumn("node", F.xxhash64("vector")).withColumn("rank", F.row_number().over(node)).where(F.col("rank") <= others + 1) \
         .groupBy("node").agg(F.sort_array(F.collect_list("id")).alias("ids"), F.first("vector").alias("vector"))
     distinct = saved(distinct.withColumn("size", F.size("vector")), "distinct-vectors")
-    shards = distinct.groupBy("size").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("shards"))
+    shards = saved(distinct.groupBy("size").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("shards")), "shards")
+    tasks = shards.agg(F.sum("shards")).first()[0] or 1  # a graph takes seconds to build, so each shard gets a task
 
     def build(table: pa.Table) -> pa.Table:
         table = table.sort_by("node")
@@ -127,13 +128,13 @@ def build_index(vectors: DataFrame, others: int) -> DataFrame:
         return pa.table({"size": table["size"][:1], "shard": table["shard"][:1], "ids": pa.array([table["ids"].to_pylist()], pa.list_(pa.list_(pa.int64()))),
                          "vectors": [vectors.tobytes()], "edges": [graph.edges.tobytes()]})
 
-    return saved(distinct.join(shards, "size").withColumn("shard", F.pmod("node", "shards")).groupBy("size", "shard")
+    return saved(distinct.join(shards, "size").withColumn("shard", F.pmod("node", "shards")).repartition(tasks, "size", "shard").groupBy("size", "shard")
                  .applyInArrow(build, "size int, shard long, ids array<array<long>>, vectors binary, edges binary"), "graphs")
 
 
 def search_index(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest found for each of the rows (id, vector), but for the query's own id."""
-    blocks = queries.withColumn("size", F.size("vector")).withColumn("block", F.floor(F.rand(1) * F.lit(max(1, queries.count() // QUERY_ROWS)))) \
+    blocks = queries.withColumn("size", F.size("vector")).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(max(1, queries.count() // QUERY_ROWS)))) \
         .groupBy("size", "block").agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
     # Joined by shard too, so that the shards of one vector length are spread over tasks.
     shards = index.groupBy("size").agg(F.collect_list("shard").alias("shards"))
