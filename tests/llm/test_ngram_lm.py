@@ -48,6 +48,49 @@ def test_scores(spark):
     assert np.isfinite(ends) and math.isclose(after, 1, rel_tol=1e-6)
 
 
+def plain_kneser_ney(texts, order):
+    """log10 probability of a text by the textbook recursion over dictionaries."""
+    def sequences(text):
+        words = ["<"] * (order - 1) + (text or "").lower().split() + [">"]
+        return [tuple(words[i:i + order]) for i in range(len(words) - order + 1)]
+
+    counts = {order: Counter(s for t in texts for s in sequences(t))}
+    for n in range(order - 1, 0, -1):
+        counts[n] = Counter(s[1:] for s in counts[n + 1])
+    vocabulary = len(counts[1]) + 1
+    taken, followers = {}, {}
+    for n, known in counts.items():
+        n1, n2, n3, n4 = (sum(c == i for c in known.values()) for i in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        taken[n] = [0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3]
+        followers[n] = {}
+        for s, c in known.items():
+            followers[n].setdefault(s[:-1], []).append(c)
+
+    def chance(s):
+        if not s:
+            return 1 / vocabulary
+        cut, after = taken[len(s)], followers[len(s)].get(s[:-1])
+        if not after:
+            return chance(s[1:])
+        c = counts[len(s)][s]
+        return (c - cut[min(c, 3)] + sum(cut[min(a, 3)] for a in after) * chance(s[1:])) / sum(after)
+    return lambda text: sum(math.log10(chance(s)) for s in sequences(text))
+
+
+def test_scores_equal_the_textbook_recursion(spark):
+    rng = random.Random(5)
+    text = lambda n: " ".join(f"w{int(rng.paretovariate(0.7)) % 900}" for _ in range(n))
+    texts = [text(rng.randrange(40)) for _ in range(500)] + ["w1 w2 w3"] * 400 + [None]  # 400: counts beyond one byte
+    docs = [text(rng.randrange(60)) for _ in range(40)] + [None, "", "w1 new w2 w3", "w1 w2 w3"]
+    train = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    for order in (2, 3):
+        expected = plain_kneser_ney(texts, order)
+        got = score_texts(spark.createDataFrame([*enumerate(docs)], "doc_id long, text string"), learn_pairs(train, order=order)).collect()
+        for r in got:
+            assert math.isclose(r.score, expected(docs[r.doc_id]), rel_tol=1e-9), (order, docs[r.doc_id])
+
+
 def test_two_words_before_tell_the_next(spark):
     # After "x" alone, b and d are equally likely; the word before it decides.
     train = spark.createDataFrame([("a x b",), ("c x d",)] * 50 + [("a y",), ("c z",)], "text string")

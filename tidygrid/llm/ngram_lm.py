@@ -31,6 +31,10 @@ START, END = b" start", b" end"
 GRAMS_AT_ONCE = 1 << 22
 #: Files of a level besides its sequences' own: the raw counts of words, and in how many different places words follow another.
 RAW, FOLLOWING = 0, 1
+#: Bytes of text for each range of sequences, which one task sorts in memory.
+TEXT_PER_RANGE = 16 << 20
+#: Numbers from here on do not fit into a byte of their column and are kept apart.
+LARGE = 255
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,17 +46,44 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def write_arrays(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
-    """Each array as a file of its own. A repeated task replaces the files with equal ones."""
+    """The arrays as one Arrow file that can be mapped. A repeated task replaces the file with an equal one."""
     os.makedirs(folder, exist_ok=True)
-    for field, values in arrays.items():
-        path = os.path.join(folder, f"{name}.{field}")
-        values.tofile(f"{path}.{os.getpid()}")
-        os.replace(f"{path}.{os.getpid()}", path)
+    path = os.path.join(folder, name)
+    row = pa.record_batch([pa.array([a.tobytes()], pa.large_binary()) for a in arrays.values()], names=list(arrays))
+    with pa.OSFile(f"{path}.{os.getpid()}", "wb") as sink, pa.ipc.new_file(sink, row.schema) as writer:
+        writer.write(row)
+    os.replace(f"{path}.{os.getpid()}", path)
+
+
+def mapped_arrays(folder: str, name: str) -> dict[str, pa.Buffer]:
+    row = pa.ipc.open_file(pa.memory_map(os.path.join(folder, name))).get_batch(0)
+    return {field: row.column(field)[0].as_buffer() for field in row.schema.names}
+
+
+def shortened(keys: np.ndarray, bits: int, kept: np.dtype) -> np.ndarray:
+    """The keys without their first ``bits`` bits, cut to the size of ``kept``."""
+    return (keys << np.uint64(bits) >> np.uint64(64 - 8 * np.dtype(kept).itemsize)).astype(kept)
+
+
+def key_arrays(keys: np.ndarray, columns: dict[str, np.ndarray], kept: type = np.uint32) -> dict[str, np.ndarray]:
+    """Sorted keys and their numbers in little space.
+
+    Some ten neighbours share their first bits, which only a list of starts
+    tells. 32 more bits are kept, so an unknown sequence is taken for a known one
+    about once in 400 million times; with 64 bits, never.
+    """
+    bits = max(len(keys).bit_length() - 4, 1)
+    starts = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
+    arrays = {"starts": np.r_[starts, len(keys)].astype(np.uint32), "keys": shortened(keys, bits, kept)}
+    for field, numbers in columns.items():
+        large = np.flatnonzero(numbers >= LARGE)
+        arrays |= {field: np.minimum(numbers, LARGE).astype(np.uint8), f"{field} at": large, f"{field} large": numbers[large].astype(np.int64)}
+    return arrays
 
 
 def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
-    """Which of ``parts`` equal ranges each hash is in."""
-    return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    """Which of ``parts`` equal ranges the last half of each hash is in; the first half sorts the keys of a range."""
+    return ((hashes & np.uint64(0xFFFFFFFF)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
 def part_cuts(part: np.ndarray, parts: int) -> np.ndarray:
@@ -113,26 +144,50 @@ def summed(words: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return words[:, order[first]], np.add.reduceat(times[order], first), keys[first]
 
 
-PACKED = pa.schema({"part": pa.string(), "words": pa.binary(), "places": pa.binary(), "times": pa.binary()})
-PACKED_DDL = "part string, words binary, places binary, times binary"
+PACKED = pa.schema({"part": pa.string(), "n": pa.int64(), "words": pa.binary(), "places": pa.binary(), "times": pa.binary()})
+PACKED_DDL = "part string, n long, words binary, places binary, times binary"
+
+
+def squeezed(numbers: np.ndarray) -> bytes:
+    """Numbers compressed with all first bytes together, then all second ones and so on, as most high bytes are zero."""
+    planes = np.ascontiguousarray(numbers.reshape(-1).view(np.uint8).reshape(-1, numbers.itemsize).T)
+    return pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unsqueezed(data: bytes, n: int, of: type) -> np.ndarray:
+    size = np.dtype(of).itemsize
+    planes = np.frombuffer(pa.decompress(data, n * size, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, n).T).view(of).reshape(n)
 
 
 def packed(level: int, parts: int, words: np.ndarray, times: np.ndarray) -> pa.Table:
-    """Sequences and their times as one row for each range of contexts: its distinct words, and their places in the sequences."""
-    context = gram_keys(words)[0]
-    order = np.argsort(context, kind="stable")
-    cuts, rows = part_cuts(part_of(context[order], parts), parts), []
+    """Sequences and their times as one row for each range of contexts.
+
+    A row has its distinct words and their places in the sequences. Sequences are
+    sorted by their first two places; of the first, only the steps are kept.
+    """
+    part = part_of(gram_keys(words)[0], parts)
+    order = np.argsort(part, kind="stable")
+    cuts, rows = part_cuts(part[order], parts), []
     for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
         if b > a:
             known, place = np.unique(words[:, order[a:b]], return_inverse=True)
-            rows.append((f"{level}.{i}", known.tobytes(), place.astype(np.int32).tobytes(), times[order[a:b]].astype(np.int64).tobytes()))
+            place = place.reshape(len(words), -1)
+            sort = np.argsort(place[0] << 32 | place[min(1, len(words) - 1)])
+            place = place[:, sort].astype(np.int32)
+            place[0] = np.diff(place[0], prepend=np.int32(0))
+            rows.append((f"{level}.{i}", int(b - a), known.tobytes(), squeezed(place), squeezed(times[order[a:b]][sort].astype(np.int64))))
     return pa.Table.from_pylist([dict(zip(PACKED.names, r)) for r in rows], PACKED)
 
 
 def unpacked(table: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
-    words = [np.frombuffer(known, np.uint64)[np.frombuffer(place, np.int32)].reshape(order, -1)
-             for known, place in zip(table["words"].to_pylist(), table["places"].to_pylist())]
-    return np.concatenate(words, axis=1), np.frombuffer(b"".join(table["times"].to_pylist()), np.int64)
+    words, times = [], []
+    for row in table.to_pylist():
+        place = unsqueezed(row["places"], row["n"] * order, np.int32).reshape(order, -1)
+        place[0] = np.cumsum(place[0])
+        words.append(np.frombuffer(row["words"], np.uint64)[place])
+        times.append(unsqueezed(row["times"], row["n"], np.int64))
+    return np.concatenate(words, axis=1), np.concatenate(times)
 
 
 def count_grams(docs: DataFrame, order: int, parts: int) -> DataFrame:
@@ -177,7 +232,8 @@ def learn_pairs(docs: DataFrame, model_folder: str | None = None, order: int = 3
         raise ValueError(f"a model needs sequences of at least two words, not {order}")
     spark = docs.sparkSession
     folder = model_folder or shared_folder(spark)
-    parts = max(4, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(4, size // TEXT_PER_RANGE)
 
     def add_up(table: pa.Table) -> pa.Table:
         """Write one range of a level; hand on its distinct sequences without their first word."""
@@ -185,15 +241,15 @@ def learn_pairs(docs: DataFrame, model_folder: str | None = None, order: int = 3
         level = int(part.split(".")[0])
         words, times, keys = summed(*unpacked(table, max(level, 1)))
         counts = np.array([len(times), times.sum(), *((times == i).sum() for i in (1, 2, 3, 4))], np.int64)
-        write_arrays(folder, part, {"keys": keys, "times": times.astype(np.uint32 if level > FOLLOWING else np.int64), "counts": counts})
+        write_arrays(folder, part, {**key_arrays(keys, {"times": times}, np.uint32 if level > FOLLOWING else np.uint64), "counts": counts})
         if level <= FOLLOWING:
             return PACKED.empty_table()
         context = gram_keys(words)[0]
         order = np.argsort(context, kind="stable")
         context, times = context[order], times[order]
         first = np.flatnonzero(np.r_[True, context[1:] != context[:-1]])
-        sums = {f"of{i}": np.add.reduceat(times == i if i < 3 else times > 2, first, dtype=np.uint32) for i in (1, 2, 3)}
-        write_arrays(folder, f"c{part}", {"keys": context[first], "times": np.add.reduceat(times, first), **sums})
+        sums = {f"of{i}": np.add.reduceat(times == i if i < 3 else times > 2, first, dtype=np.int64) for i in (1, 2, 3)}
+        write_arrays(folder, f"c{part}", key_arrays(context[first], {"times": np.add.reduceat(times, first), **sums}))
         return packed(level - 1, parts, *summed(words[1:], np.ones(len(times), np.int64))[:2])
 
     left = count_grams(docs, order, parts)
@@ -213,17 +269,45 @@ def discounts(n: np.ndarray) -> np.ndarray:
     return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 1, 2, 3])
 
 
+class KeyFile:
+    """One range of keys and their numbers, mapped from its file."""
+
+    def __init__(self, folder: str, name: str, fields: tuple[str, ...]) -> None:
+        arrays = mapped_arrays(folder, name)
+        self.starts = np.frombuffer(arrays["starts"], np.uint32)
+        self.bits = (len(self.starts) - 1).bit_length() - 1
+        self.keys = np.frombuffer(arrays["keys"], f"u{arrays['keys'].size // int(self.starts[-1])}")
+        self.columns = [(np.frombuffer(arrays[f], np.uint8), np.frombuffer(arrays[f"{f} at"], np.int64), np.frombuffer(arrays[f"{f} large"], np.int64))
+                        for f in fields]
+        self.counts = np.frombuffer(arrays.get("counts", b""), np.int64)
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the keys are known, and a row of numbers for each field of these."""
+        group = (wanted >> np.uint64(64 - self.bits)).astype(np.int64)
+        low, end = self.starts[group].astype(np.int64), self.starts[group + 1].astype(np.int64)
+        wanted, high, last = shortened(wanted, self.bits, self.keys.dtype), end, len(self.keys) - 1
+        for _ in range(int((end - low).max()).bit_length()):  # halves all groups at once
+            middle = (low + high) >> 1
+            after = (low < high) & (self.keys[middle.clip(max=last)] < wanted)
+            low, high = np.where(after, middle + 1, low), np.where(after, high, middle)
+        hit = np.flatnonzero((low < end) & (self.keys[low.clip(max=last)] == wanted))
+        at, rows = low[hit], np.zeros((len(self.columns), len(hit)), np.int64)
+        for row, (small, large_at, large) in zip(rows, self.columns):
+            row[:] = small[at]
+            big = np.flatnonzero(row == LARGE)
+            row[big] = large[np.searchsorted(large_at, at[big])]
+        return hit, rows
+
+
 class Ranges:
-    """Sorted arrays in ranges of hashes, mapped from the model's files."""
+    """Sorted keys in ranges of hashes, mapped from the model's files."""
 
-    def __init__(self, folder: str, kind: str, parts: int, fields: dict[str, type]) -> None:
-        def opened(i: int, field: str, of: type) -> np.ndarray:
-            path = os.path.join(folder, f"{kind}.{i}.{field}")
-            return np.memmap(path, of, "r") if os.path.exists(path) else np.zeros(0, of)
-        self.parts = [(opened(i, "keys", np.uint64), [opened(i, f, of) for f, of in fields.items()]) for i in range(parts)]
+    def __init__(self, folder: str, kind: str, parts: int, *fields: str) -> None:
+        names = [f"{kind}.{i}" for i in range(parts)]
+        self.parts = [KeyFile(folder, n, fields) if os.path.exists(os.path.join(folder, n)) else None for n in names]
         self.fields = len(fields)
         #: Number of keys, sum of their times, and how many have times of 1 to 4.
-        self.counts = sum((np.array(c) for i in range(parts) if len(c := opened(i, "counts", np.int64))), np.zeros(6, np.int64))
+        self.counts = sum((p.counts for p in self.parts if p and len(p.counts)), np.zeros(6, np.int64))
 
     def find(self, keys: np.ndarray, contexts: np.ndarray | None = None) -> np.ndarray:
         """A row of fields for each key, 0 where the key is unknown. Keys are looked up in order, so files are read forwards.
@@ -235,13 +319,11 @@ class Ranges:
         part = part_of(wanted if contexts is None else contexts[first], len(self.parts))
         order = np.argsort(part, kind="stable")
         cuts = part_cuts(part[order], len(self.parts))
-        for (known, fields), a, b in zip(self.parts, cuts, cuts[1:]):
-            if b > a and len(known):
+        for known, a, b in zip(self.parts, cuts, cuts[1:]):
+            if b > a and known:
                 rows = order[a:b]
-                at = np.searchsorted(known, wanted[rows]).clip(max=len(known) - 1)
-                hit = known[at] == wanted[rows]
-                for row, values in zip(out, fields):
-                    row[rows] = np.where(hit, values[at], 0)
+                hit, values = known.find(wanted[rows])
+                out[:, rows[hit]] = values
         return out[:, place]
 
 
@@ -249,8 +331,8 @@ class PairScorer:
     """Scores texts with the model in ``folder``."""
 
     def __init__(self, folder: str) -> None:
-        parts, self.order = np.fromfile(os.path.join(folder, "model.shape"), np.int64).tolist()
-        self.word, self.before = (Ranges(folder, str(level), parts, {"times": np.int64}) for level in (RAW, FOLLOWING))
+        parts, self.order = np.frombuffer(mapped_arrays(folder, "model")["shape"], np.int64).tolist()
+        self.word, self.before = (Ranges(folder, str(level), parts, "times") for level in (RAW, FOLLOWING))
         self.vocabulary, self.tokens = self.word.counts[:2]
         second_words, self.pairs, *befores = self.before.counts
         self.word_discounts = discounts(np.array(befores))
@@ -258,8 +340,8 @@ class PairScorer:
         self.kept_for_any = float(seen @ self.word_discounts[1:]) / max(self.pairs, 1) if self.pairs else 1.0
         self.levels = []
         for level in range(2, self.order + 1):
-            known = Ranges(folder, str(level), parts, {"times": np.uint32})
-            context = Ranges(folder, f"c{level}", parts, {"times": np.int64, "of1": np.uint32, "of2": np.uint32, "of3": np.uint32})
+            known = Ranges(folder, str(level), parts, "times")
+            context = Ranges(folder, f"c{level}", parts, "times", "of1", "of2", "of3")
             self.levels.append((known, context, discounts(known.counts[2:])))
         self.words = TextWords()
         self.known = np.zeros((3, 0))
