@@ -1,11 +1,12 @@
 """Scoring texts with a language model over sequences of words.
 
 The model is an interpolated modified Kneser-Ney model, of order three unless
-asked otherwise. Tasks count the longest sequences and hand them on packed, by
-ranges of their contexts, which are all words but the last. Other tasks add them
-up, write each range as sorted arrays to a folder that all workers see, and hand
-on the sequences without their first word, until single words are left. Workers
-map these files into memory and look sequences up in sorted order.
+asked otherwise. A first pass counts the words; their places in its sorted files
+number them. Tasks then count the longest sequences of numbers and hand them on
+packed, by ranges of their contexts, which are all words but the last. Other
+tasks add them up, write each range as sorted arrays to a folder that all workers
+see, and hand on the sequences without their first word, until single words are
+left. Workers map these files into memory and look sequences up in sorted order.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from tidygrid.session import require_checkpoint_root
 #: A text's beginning and end, which no word of a text can equal.
 START, END = b" start", b" end"
 #: Sequences that a task gathers before it hands them on.
-GRAMS_AT_ONCE = 1 << 22
+GRAMS_AT_ONCE = 1 << 21
 #: Files of a level besides its sequences' own: the raw counts of words, and in how many different places words follow another.
 RAW, FOLLOWING = 0, 1
 #: Bytes of text for each range of sequences, which one task sorts in memory.
@@ -91,30 +92,8 @@ def part_cuts(part: np.ndarray, parts: int) -> np.ndarray:
     return np.searchsorted(part, np.arange(parts + 1))
 
 
-class TextWords:
-    """Numbers the lower-case words of texts; ``hashes`` has the hash of each number."""
-
-    def __init__(self) -> None:
-        self.forget()
-
-    def forget(self) -> None:
-        self.words, self.hashes = WordRows(), np.zeros(0, np.uint64)
-        self.words.rows([START, END])
-        self.hash_new()
-
-    def hash_new(self) -> np.ndarray:
-        new = np.fromiter(map(xxh64_intdigest, self.words.take_new()), np.uint64)
-        self.hashes = np.concatenate([self.hashes, new])
-        return new
-
-    def rows(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of all texts' words, each text between its beginning and end, and where each text begins."""
-        words: list[bytes] = []
-        starts = []
-        for text in texts:
-            starts.append(len(words))
-            words += [START, *text.lower().split(), END]
-        return self.words.rows(words), np.array(starts, np.int64)
+def hashes_of(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
 
 
 def grams(rows: np.ndarray, starts: np.ndarray, order: int) -> np.ndarray:
@@ -125,14 +104,17 @@ def grams(rows: np.ndarray, starts: np.ndarray, order: int) -> np.ndarray:
 
 
 def gram_keys(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the contexts and of the whole sequences, given the words' hashes in columns; a single word is both."""
-    context = key = words[0]
-    for word in words[1:]:
+    """Hashes of the contexts and of the whole sequences, given the words' numbers in columns; a single word is both.
+
+    Different single words never share a hash.
+    """
+    context = key = np.zeros(words.shape[1], np.uint64)
+    for word in words.astype(np.uint64):
         context = key
         key = (context ^ context >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + word
         key = (key ^ key >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
         key ^= key >> np.uint64(32)
-    return context, key
+    return context if len(words) > 1 else key, key
 
 
 def summed(words: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -144,8 +126,8 @@ def summed(words: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return words[:, order[first]], np.add.reduceat(times[order], first), keys[first]
 
 
-PACKED = pa.schema({"part": pa.string(), "n": pa.int64(), "words": pa.binary(), "places": pa.binary(), "times": pa.binary()})
-PACKED_DDL = "part string, n long, words binary, places binary, times binary"
+PACKED = pa.schema({"part": pa.string(), "n": pa.int64(), "words": pa.binary(), "times": pa.binary()})
+PACKED_DDL = "part string, n long, words binary, times binary"
 
 
 def squeezed(numbers: np.ndarray) -> bytes:
@@ -154,67 +136,90 @@ def squeezed(numbers: np.ndarray) -> bytes:
     return pa.compress(planes, codec="zstd", asbytes=True)
 
 
-def unsqueezed(data: bytes, n: int, of: type) -> np.ndarray:
-    size = np.dtype(of).itemsize
-    planes = np.frombuffer(pa.decompress(data, n * size, codec="zstd"), np.uint8)
-    return np.ascontiguousarray(planes.reshape(size, n).T).view(of).reshape(n)
+def unsqueezed(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, n * 8, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view(np.int64).reshape(n)
 
 
 def packed(level: int, parts: int, words: np.ndarray, times: np.ndarray) -> pa.Table:
-    """Sequences and their times as one row for each range of contexts.
-
-    A row has its distinct words and their places in the sequences. Sequences are
-    sorted by their first two places; of the first, only the steps are kept.
-    """
+    """Sequences and their times as one row for each range of contexts, sorted by their first two words; of the first, only the steps are kept."""
     part = part_of(gram_keys(words)[0], parts)
-    order = np.argsort(part, kind="stable")
+    order = np.lexsort((*words[1:2], words[0], part))
+    words, times = words[:, order], times[order]
     cuts, rows = part_cuts(part[order], parts), []
     for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
         if b > a:
-            known, place = np.unique(words[:, order[a:b]], return_inverse=True)
-            place = place.reshape(len(words), -1)
-            sort = np.argsort(place[0] << 32 | place[min(1, len(words) - 1)])
-            place = place[:, sort].astype(np.int32)
-            place[0] = np.diff(place[0], prepend=np.int32(0))
-            rows.append((f"{level}.{i}", int(b - a), known.tobytes(), squeezed(place), squeezed(times[order[a:b]][sort].astype(np.int64))))
+            own = words[:, a:b].copy()
+            own[0] = np.diff(own[0], prepend=0)
+            rows.append((f"{level}.{i}", int(b - a), squeezed(own), squeezed(times[a:b])))
     return pa.Table.from_pylist([dict(zip(PACKED.names, r)) for r in rows], PACKED)
 
 
 def unpacked(table: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
     words, times = [], []
     for row in table.to_pylist():
-        place = unsqueezed(row["places"], row["n"] * order, np.int32).reshape(order, -1)
-        place[0] = np.cumsum(place[0])
-        words.append(np.frombuffer(row["words"], np.uint64)[place])
-        times.append(unsqueezed(row["times"], row["n"], np.int64))
+        own = unsqueezed(row["words"], row["n"] * order).reshape(order, -1)
+        own[0] = np.cumsum(own[0])
+        words.append(own)
+        times.append(unsqueezed(row["times"], row["n"]))
     return np.concatenate(words, axis=1), np.concatenate(times)
 
 
-def count_grams(docs: DataFrame, order: int, parts: int) -> DataFrame:
-    """Packed counts of single words and of sequences of ``order`` words."""
+def key_counts(times: np.ndarray) -> np.ndarray:
+    """Number of keys, sum of their times, and how many have times of 1 to 4."""
+    return np.array([len(times), times.sum(), *((times == i).sum() for i in (1, 2, 3, 4))], np.int64)
+
+
+def count_words(docs: DataFrame, folder: str, parts: int) -> None:
+    """Write the count of every word and of the texts' ends, by ranges of the words' hashes."""
     def count(batches: Iterator[pa.RecordBatch]):
-        words, found, numbers = TextWords(), [], []
+        words, hashes, times = WordRows(), [], np.zeros(0, np.int64)
 
         def gathered():
-            seen = words.hashes[np.concatenate(found, axis=1)]
+            found = np.concatenate(hashes)
+            return pa.RecordBatch.from_arrays([pa.array(part_of(found, parts)), pa.array(found.view(np.int64)), pa.array(times)], names=["part", "word", "times"])
+
+        for batch in batches:
+            for chunk in text_chunks(batch.column(0), binary=True):
+                rows = words.rows([w for text in chunk for w in (*text.lower().split(), END)])
+                hashes.append(hashes_of(words.take_new()))
+                times = np.bincount(rows, minlength=len(words)) + np.pad(times, (0, len(words) - len(times)))
+                if words.full():
+                    yield gathered()
+                    words, hashes, times = WordRows(), [], np.zeros(0, np.int64)
+        if hashes:
+            yield gathered()
+
+    def add_up(table: pa.Table) -> pa.Table:
+        keys, place = np.unique(table["word"].to_numpy().view(np.uint64), return_inverse=True)
+        times = np.zeros(len(keys), np.int64)
+        np.add.at(times, place, table["times"].to_numpy())
+        write_arrays(folder, f"{RAW}.{table['part'][0]}", {**key_arrays(keys, {"times": times}, np.uint64), "counts": key_counts(times)})
+        return table.slice(0, 0)
+
+    ddl = "part long, word long, times long"
+    docs.select("text").mapInArrow(count, ddl).groupBy("part").applyInArrow(add_up, ddl).write.format("noop").mode("overwrite").save()
+
+
+def count_grams(docs: DataFrame, folder: str, order: int, parts: int) -> DataFrame:
+    """Packed counts of sequences of ``order`` words."""
+    def count(batches: Iterator[pa.RecordBatch]):
+        words, found = TextWords(Ranges(folder, str(RAW), parts, "times")), []
+
+        def gathered():
+            seen = np.concatenate(found, axis=1)
             found.clear()
-            yield from packed(order, parts, *summed(seen, np.ones(seen.shape[1], np.int64))[:2]).to_batches()
-            times = np.bincount(np.concatenate(numbers), minlength=len(words.hashes))
-            times[0] = 0  # a text's beginning is no token
-            numbers.clear()
-            seen = np.flatnonzero(times)
-            yield from packed(RAW, parts, words.hashes[None, seen], times[seen]).to_batches()
+            return packed(order, parts, *summed(seen, np.ones(seen.shape[1], np.int64))[:2]).to_batches()
 
         for batch in batches:
             for chunk in text_chunks(batch.column(0), binary=True):
                 rows, starts = words.rows(chunk)
-                words.hash_new()
-                found.append(grams(rows.astype(np.int32), starts, order))
-                numbers.append(rows)
-                if words.words.full() or sum(f.shape[1] for f in found) > GRAMS_AT_ONCE:
+                words.look_up_new()
+                found.append(grams(words.known[0, rows], starts, order))
+                if words.words.full():
+                    words.forget()
+                if sum(f.shape[1] for f in found) > GRAMS_AT_ONCE:
                     yield from gathered()
-                    if words.words.full():
-                        words.forget()
         if found:
             yield from gathered()
 
@@ -239,10 +244,9 @@ def learn_pairs(docs: DataFrame, model_folder: str | None = None, order: int = 3
         """Write one range of a level; hand on its distinct sequences without their first word."""
         part = table["part"][0].as_py()
         level = int(part.split(".")[0])
-        words, times, keys = summed(*unpacked(table, max(level, 1)))
-        counts = np.array([len(times), times.sum(), *((times == i).sum() for i in (1, 2, 3, 4))], np.int64)
-        write_arrays(folder, part, {**key_arrays(keys, {"times": times}, np.uint32 if level > FOLLOWING else np.uint64), "counts": counts})
-        if level <= FOLLOWING:
+        words, times, keys = summed(*unpacked(table, level))
+        write_arrays(folder, part, {**key_arrays(keys, {"times": times}, np.uint32 if level > FOLLOWING else np.uint64), "counts": key_counts(times)})
+        if level == FOLLOWING:
             return PACKED.empty_table()
         context = gram_keys(words)[0]
         order = np.argsort(context, kind="stable")
@@ -252,7 +256,8 @@ def learn_pairs(docs: DataFrame, model_folder: str | None = None, order: int = 3
         write_arrays(folder, f"c{part}", key_arrays(context[first], {"times": np.add.reduceat(times, first), **sums}))
         return packed(level - 1, parts, *summed(words[1:], np.ones(len(times), np.int64))[:2])
 
-    left = count_grams(docs, order, parts)
+    count_words(docs, folder, parts)
+    left = count_grams(docs, folder, order, parts)
     for _ in range(order):
         left = left.groupBy("part").applyInArrow(add_up, PACKED_DDL)
     left.write.format("noop").mode("overwrite").save()
@@ -281,8 +286,8 @@ class KeyFile:
                         for f in fields]
         self.counts = np.frombuffer(arrays.get("counts", b""), np.int64)
 
-    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the keys are known, and a row of numbers for each field of these."""
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which of the keys are known, their places, and a row of numbers for each field of these."""
         group = (wanted >> np.uint64(64 - self.bits)).astype(np.int64)
         low, end = self.starts[group].astype(np.int64), self.starts[group + 1].astype(np.int64)
         wanted, high, last = shortened(wanted, self.bits, self.keys.dtype), end, len(self.keys) - 1
@@ -296,7 +301,7 @@ class KeyFile:
             row[:] = small[at]
             big = np.flatnonzero(row == LARGE)
             row[big] = large[np.searchsorted(large_at, at[big])]
-        return hit, rows
+        return hit, at, rows
 
 
 class Ranges:
@@ -308,25 +313,59 @@ class Ranges:
         self.fields = len(fields)
         #: Number of keys, sum of their times, and how many have times of 1 to 4.
         self.counts = sum((p.counts for p in self.parts if p and len(p.counts)), np.zeros(6, np.int64))
+        self.firsts = np.cumsum([1, *(len(p.keys) if p else 0 for p in self.parts)])
 
-    def find(self, keys: np.ndarray, contexts: np.ndarray | None = None) -> np.ndarray:
-        """A row of fields for each key, 0 where the key is unknown. Keys are looked up in order, so files are read forwards.
+    def find(self, keys: np.ndarray, contexts: np.ndarray | None = None, numbered: bool = False) -> np.ndarray:
+        """A row for each field, 0 where the key is unknown. Keys are looked up in order, so files are read forwards.
 
         Sequences are in the range of their ``contexts``, other keys in their own.
+        If ``numbered``, the first row has the keys' places in the whole level, from 1.
         """
         wanted, first, place = np.unique(keys, return_index=True, return_inverse=True)
-        out = np.zeros((self.fields, len(wanted)), np.int64)
+        out = np.zeros((self.fields + numbered, len(wanted)), np.int64)
         part = part_of(wanted if contexts is None else contexts[first], len(self.parts))
         order = np.argsort(part, kind="stable")
         cuts = part_cuts(part[order], len(self.parts))
-        for known, a, b in zip(self.parts, cuts, cuts[1:]):
+        for known, number, a, b in zip(self.parts, self.firsts, cuts, cuts[1:]):
             if b > a and known:
                 rows = order[a:b]
-                hit, values = known.find(wanted[rows])
-                out[:, rows[hit]] = values
+                hit, at, values = known.find(wanted[rows])
+                out[:, rows[hit]] = np.stack([number + at, *values]) if numbered else values
         return out[:, place]
 
 
+class TextWords:
+    """Rows of the lower-case words of texts; ``known`` has the number and the count of each row's word.
+
+    Numbers come from ``vocabulary``. Unknown words have number 0, texts' beginnings the one after the last word's.
+    """
+
+    def __init__(self, vocabulary: Ranges) -> None:
+        self.vocabulary = vocabulary
+        self.forget()
+
+    def forget(self) -> None:
+        self.words, self.known = WordRows(), np.zeros((2, 0), np.int64)
+        self.words.rows([START, END])
+        self.look_up_new()
+        self.known[:, 0] = self.vocabulary.counts[0] + 1, 0
+
+    def look_up_new(self) -> np.ndarray:
+        """Numbers and counts of the words since the last call."""
+        new = self.vocabulary.find(hashes_of(self.words.take_new()), numbered=True)
+        self.known = np.concatenate([self.known, new], axis=1)
+        return new
+
+    def rows(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of all texts' words, each text between its beginning and end, and where each text begins."""
+        words: list[bytes] = []
+        starts = []
+        for text in texts:
+            starts.append(len(words))
+            words += [START, *text.lower().split(), END]
+        return self.words.rows(words), np.array(starts, np.int64)
+
+
 class PairScorer:
     """Scores texts with the model in ``folder``."""
 
@@ -343,22 +382,22 @@ class PairScorer:
             known = Ranges(folder, str(level), parts, "times")
             context = Ranges(folder, f"c{level}", parts, "times", "of1", "of2", "of3")
             self.levels.append((known, context, discounts(known.counts[2:])))
-        self.words = TextWords()
+        self.words = TextWords(self.word)
         self.known = np.zeros((3, 0))
-        self.look_up_new(self.words.hashes)
+        self.look_up(self.words.known)
 
-    def look_up_new(self, hashes: np.ndarray) -> None:
-        """Of each new word: its count, its base score and its probability after any word."""
-        (count,), (before,) = self.word.find(hashes), self.before.find(hashes)
+    def look_up(self, words: np.ndarray) -> None:
+        """Add of each new word (number and count) its count, its base score and its probability after any word."""
+        count, (before,) = words[1], self.before.find(gram_keys(words[:1])[1])
         base = np.log10((count + 0.5) / (self.tokens + 0.5 * (self.vocabulary + 1)))
         any_ = (before - self.word_discounts[before.clip(max=3)]) / max(self.pairs, 1) + self.kept_for_any / (self.vocabulary + 1)
         self.known = np.concatenate([self.known, [count, base, any_]], axis=1)
 
     def token_scores(self, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """log10 probability of every word and end, given the numbers of texts' words and where the texts begin."""
-        self.look_up_new(self.words.hash_new())
+        self.look_up(self.words.look_up_new())
         numbers = grams(rows, starts, self.order)
-        words, chance = self.words.hashes[numbers], self.known[2, numbers[-1]]
+        words, chance = self.words.known[0, numbers], self.known[2, numbers[-1]]
         for level, (known, context, taken) in enumerate(self.levels, 2):
             contexts, keys = gram_keys(words[-level:])
             (times,), (total, *of) = known.find(keys, contexts), context.find(contexts)
