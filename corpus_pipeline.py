@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, folder) and returns a DataFrame that is written
 as Parquet and read again as the next stage's documents. All but the last keep
-the columns of the documents; the last adds token ids.
+the columns of the documents; the last adds token ids. The documents may have
+further columns of any name, which pass through unchanged; null texts stay null.
 """
 
 from __future__ import annotations
@@ -22,10 +23,16 @@ from tidygrid.llm.suffix_dedup import remove_repeats
 from tidygrid.sources.tables import read_table
 
 
+def stand_in_names(docs: DataFrame) -> dict[str, str]:
+    """Names for the columns while a stage works, which none of its own columns has."""
+    return {name: f"document_column_{i}" for i, name in enumerate(docs.columns)}
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Without documents that are low-quality or toxic."""
     model = learn_quality(docs.select("doc_id", "text"), read_table(spark, folder, "labels"))
-    return judge_quality(docs, model).where("keep").select(*docs.columns)
+    names = stand_in_names(docs)
+    return judge_quality(docs.toDF(*names.values()), model, text=names["text"]).where("keep").select(*names.values()).toDF(*names)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,8 +42,12 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Without passages of 100 bytes and more that occur earlier."""
-    rest = remove_repeats(docs, as_text=True).withColumn("text", F.when(F.col("text").isNotNull(), F.col("kept")))
-    return rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    names = stand_in_names(docs)
+    text, size = names["text"], names["n_chars"]
+    rest = remove_repeats(docs.toDF(*names.values()), doc_id=names["doc_id"], text=text, as_text=True) \
+        .withColumn(text, F.when(F.col(text).isNotNull(), F.col("kept"))) \
+        .withColumn(size, F.length(text).cast(docs.schema["n_chars"].dataType))
+    return rest.select(*names.values()).toDF(*names)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

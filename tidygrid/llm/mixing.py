@@ -122,10 +122,13 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_repeats: in
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix as whole documents: each row repeated as often as the mix takes it; options as in ``mix``."""
+    """The mix as whole documents: each row repeated as often as the mix takes it; options as in ``mix``.
+
+    All columns pass through unchanged, whatever their names.
+    """
     rows = saved(docs.withColumn("__row", F.monotonically_increasing_id()), "unmixed")
-    copies = mix(rows.select("__row", "source", "text"), key="__row", **options)[0].where("copies > 0").select("__row", "copies")
-    return rows.join(copies, "__row").withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))) \
+    copies = mix(rows.select("__row", "source", "text"), key="__row", **options)[0].where("copies > 0").select("__row", F.col("copies").alias("__copies"))
+    return rows.join(copies, "__row").withColumn("__copies", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int")))) \
         .select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
