@@ -5,9 +5,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from xxhash import xxh64_intdigest
 
-from tidygrid.llm.ngram_lm import PairScorer, learn_pairs, score_texts
+from tidygrid.llm.ngram_lm import KeyFile, PairScorer, key_arrays, learn_pairs, score_texts, write_arrays
 
 
 def test_scores(spark):
@@ -91,6 +92,17 @@ def test_scores_equal_the_textbook_recursion(spark):
             assert math.isclose(r.score, expected(docs[r.doc_id]), rel_tol=1e-9), (order, docs[r.doc_id])
 
 
+def test_files_are_mapped_not_copied(scratch):
+    keys = np.sort(np.random.default_rng(1).integers(0, 1 << 63, 300_000).astype(np.uint64) * np.uint64(2))
+    times = np.arange(len(keys)) % 300
+    write_arrays(scratch, "2.0", key_arrays(keys, {"times": times}))
+    before = pa.total_allocated_bytes()
+    file = KeyFile(scratch, "2.0", ("times",))
+    assert pa.total_allocated_bytes() - before < 10_000
+    hit, at, (found,) = file.find(np.r_[keys[::7], keys[:5] + np.uint64(1 << 24)])
+    assert np.array_equal(hit, np.arange(len(keys[::7]))) and np.array_equal(at, np.arange(0, len(keys), 7)) and np.array_equal(found, times[::7])
+
+
 def test_two_words_before_tell_the_next(spark):
     # After "x" alone, b and d are equally likely; the word before it decides.
     train = spark.createDataFrame([("a x b",), ("c x d",)] * 50 + [("a y",), ("c z",)], "text string")

@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
+from copy import copy
 from functools import lru_cache
 from urllib.parse import urlparse
 
@@ -24,16 +25,17 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tidygrid.llm.common import WordRows, add_arrow_columns, documents, fold_of, text_chunks
+from tidygrid.llm.graph import free_shuffles
 from tidygrid.session import require_checkpoint_root
 
 #: A text's beginning and end, which no word of a text can equal.
 START, END = b" start", b" end"
 #: Sequences that a task gathers before it hands them on.
-GRAMS_AT_ONCE = 1 << 21
+GRAMS_AT_ONCE = 1 << 20
 #: Files of a level besides its sequences' own: the raw counts of words, and in how many different places words follow another.
 RAW, FOLLOWING = 0, 1
 #: Bytes of text for each range of sequences, which one task sorts in memory.
-TEXT_PER_RANGE = 16 << 20
+TEXT_PER_RANGE = 8 << 20
 #: Numbers from here on do not fit into a byte of their column and are kept apart.
 LARGE = 255
 
@@ -57,8 +59,10 @@ def write_arrays(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
 
 
 def mapped_arrays(folder: str, name: str) -> dict[str, pa.Buffer]:
+    """The bytes of each array, left in the file: taking them as Arrow values would copy them."""
     row = pa.ipc.open_file(pa.memory_map(os.path.join(folder, name))).get_batch(0)
-    return {field: row.column(field)[0].as_buffer() for field in row.schema.names}
+    buffers = {field: column.buffers() for field, column in zip(row.schema.names, row.columns)}
+    return {field: (data or pa.py_buffer(b"")).slice(0, int(np.frombuffer(ends, np.int64)[1])) for field, (_, ends, data) in buffers.items()}
 
 
 def shortened(keys: np.ndarray, bits: int, kept: np.dtype) -> np.ndarray:
@@ -257,6 +261,7 @@ def learn_pairs(docs: DataFrame, model_folder: str | None = None, order: int = 3
         return packed(level - 1, parts, *summed(words[1:], np.ones(len(times), np.int64))[:2])
 
     count_words(docs, folder, parts)
+    free_shuffles(spark)
     left = count_grams(docs, folder, order, parts)
     for _ in range(order):
         left = left.groupBy("part").applyInArrow(add_up, PACKED_DDL)
@@ -382,6 +387,9 @@ class PairScorer:
             known = Ranges(folder, str(level), parts, "times")
             context = Ranges(folder, f"c{level}", parts, "times", "of1", "of2", "of3")
             self.levels.append((known, context, discounts(known.counts[2:])))
+        self.forget()
+
+    def forget(self) -> None:
         self.words = TextWords(self.word)
         self.known = np.zeros((3, 0))
         self.look_up(self.words.known)
@@ -408,8 +416,7 @@ class PairScorer:
     def score(self, texts: list[bytes]) -> np.ndarray:
         """Per text: tokens, known tokens, base score and the model's score."""
         if self.words.words.full():
-            self.words.forget()
-            self.known = self.known[:, :2]
+            self.forget()
         rows, starts = self.words.rows(texts)
         scores = self.token_scores(rows, starts)
         count, base, _ = self.known[:, np.delete(rows, starts)]
@@ -424,7 +431,8 @@ def score_texts(docs: DataFrame, folder: str, text: str = "text") -> DataFrame:
     ``docs`` has under these names are replaced.
     """
     def make():
-        scorer = scorer_of(folder)
+        scorer = copy(scorer_of(folder))  # the words it gets to know are freed with the task
+        scorer.forget()
 
         def compute(texts: pa.Array) -> list[pa.Array]:
             n, known, base, score = np.concatenate([scorer.score(chunk) for chunk in text_chunks(texts, binary=True)], axis=1)
