@@ -4,6 +4,7 @@ the checkpoint give the batch result."""
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidygrid.plans import area, generation, registry
@@ -114,3 +115,11 @@ def test_folder_tables_late_dates_and_reports_without_values(spark, scratch):
     expected = generation.plant_generation(cells, sheets)[0]
     got = incremental.stream_plant_generation(spark, scratch)
     assert expected.count() > 0 and collect_set(got.select(*expected.columns)) == collect_set(expected)
+
+
+@pytest.mark.parametrize("job", ["stream_registry_first_seen"])
+def test_job_reads_small_files_in_one_batch(spark, data_root, scratch, job):
+    for name in (tables.CELLS, tables.SHEETS, tables.ARCHIVE):
+        tables.read_table(spark, f"{data_root}/sf0.001", name).repartition(12).write.parquet(f"{scratch}/{name}.parquet")
+    assert getattr(incremental, job)(spark, scratch, f"{scratch}/state").count() > 0
+    assert [f for f in os.listdir(f"{scratch}/state/checkpoint/commits") if f.isdigit()] == ["0"]

@@ -27,20 +27,23 @@ from tidygrid.session import scratch_path
 from tidygrid.sources import tables
 
 BATCH_COL = "batch_id"
+#: Bytes of table files in one batch. Every batch costs a few jobs however little it holds, so small files share one.
+BATCH_BYTES = 1 << 30
 
 
-def cell_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def cell_stream(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The cell table of ``data_dir`` as a stream of appended Parquet files."""
-    return table_stream(spark, data_dir, tables.CELLS, max_files_per_trigger)
+    return table_stream(spark, data_dir, tables.CELLS, batch_bytes)
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Table ``name`` of ``data_dir`` as a file stream, whether it is one file
-    or a folder of part files; new part files arrive as batches."""
+    or a folder of part files. The files not read yet arrive in batches of
+    about ``batch_bytes``, at least one file each."""
     schema = tables.read_table(spark, data_dir, name).schema
     # A pattern instead of the plain path, as a stream can't watch a single file.
     return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("maxBytesPerTrigger", batch_bytes)
             .parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]"))
 
 
