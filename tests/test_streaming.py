@@ -117,9 +117,22 @@ def test_folder_tables_late_dates_and_reports_without_values(spark, scratch):
     assert expected.count() > 0 and collect_set(got.select(*expected.columns)) == collect_set(expected)
 
 
-@pytest.mark.parametrize("job", ["stream_registry_first_seen"])
+@pytest.mark.parametrize("job", ["stream_registry_first_seen", "stream_plant_generation"])
 def test_job_reads_small_files_in_one_batch(spark, data_root, scratch, job):
     for name in (tables.CELLS, tables.SHEETS, tables.ARCHIVE):
         tables.read_table(spark, f"{data_root}/sf0.001", name).repartition(12).write.parquet(f"{scratch}/{name}.parquet")
     assert getattr(incremental, job)(spark, scratch, f"{scratch}/state").count() > 0
     assert [f for f in os.listdir(f"{scratch}/state/checkpoint/commits") if f.isdigit()] == ["0"]
+
+
+def test_small_files_share_a_batch(spark, data_root, scratch):
+    src = f"{data_root}/sf0.001"
+    cells, sheets = tables.cells(spark, src), tables.sheets(spark, src)
+    cells.repartition(12).write.parquet(f"{scratch}/{tables.CELLS}.parquet")
+    expected = collect_set(generation.plant_generation(cells, sheets)[0])
+    # The state holds one folder per batch, beside the empty one it starts from.
+    for state, size, batches in (("one", incremental.BATCH_BYTES, 1), ("each", 1, 12)):
+        read = incremental.maintain(incremental.cell_stream(spark, scratch, size), sheets,
+                                    lambda c, s: generation.plant_generation(c, s)[0], f"{scratch}/{state}")
+        assert len([f for f in os.listdir(f"{scratch}/{state}/cells") if f.startswith("batch_id=")]) == batches + 1
+        assert collect_set(read()) == expected
