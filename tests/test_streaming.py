@@ -117,7 +117,7 @@ def test_folder_tables_late_dates_and_reports_without_values(spark, scratch):
     assert expected.count() > 0 and collect_set(got.select(*expected.columns)) == collect_set(expected)
 
 
-@pytest.mark.parametrize("job", ["stream_registry_first_seen", "stream_plant_generation", "stream_daily_arrivals"])
+@pytest.mark.parametrize("job", ["stream_registry_first_seen", "stream_plant_generation", "stream_daily_arrivals", "stream_area_demand_supply"])
 def test_job_reads_small_files_in_one_batch(spark, data_root, scratch, job):
     for name in (tables.CELLS, tables.SHEETS, tables.ARCHIVE):
         tables.read_table(spark, f"{data_root}/sf0.001", name).repartition(12).write.parquet(f"{scratch}/{name}.parquet")
