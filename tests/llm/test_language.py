@@ -1,9 +1,12 @@
 """Language models: held-out accuracy, probabilities that sum to one, and texts without letters."""
 
+import math
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from tidygrid.llm.common import fold_of
 from tidygrid.llm.language import CLASSES, LetterModel, language_job, learn_languages, predict_languages
 
 
@@ -35,3 +38,18 @@ def test_held_out_accuracy(spark, data_root):
     lang = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
     got = language_job(spark, folder).where("held_out").join(lang, "doc_id").where("lang is not null and lang_pred <> 'und'").collect()
     assert sum(r.lang == r.lang_pred for r in got) > 0.95 * len(got)
+
+
+def test_usual_costs_come_from_all_texts(spark, scratch):
+    """Made-up texts of one language, more than any small sample would hold."""
+    rng = random.Random(3)
+    rows = [(i, "".join(rng.choices("abcdefgh", range(1, 9), k=12)), "aa") for i in range(12000)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{scratch}/documents.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet").withColumn("held_out", fold_of(F.col("doc_id")) == 0)
+    models = learn_languages(docs.where("not held_out"))
+    want = {r.doc_id: r for r in predict_languages(docs, models).collect()}
+    costs = sorted(r.cost for r in want.values() if not r.held_out)
+    rank = math.ceil(0.995 * len(costs)) - 1  # the quantile may be off by a ten-thousandth of the ranks
+    assert costs[rank - 1] <= models.usual[0] <= costs[rank + 1]
+    got = language_job(spark, scratch).collect()
+    assert len(got) == len(rows) and all(r.accepted == want[r.doc_id].accepted and r.cost == want[r.doc_id].cost for r in got)

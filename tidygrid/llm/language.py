@@ -18,12 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidygrid.llm.common import WordRows, add_arrow_columns, documents, fold_of, text_chunks
+from tidygrid.session import materialize
 
 #: Letters in a group. With CLASSES below 64, a group packs into 24 bits, which bounds every model.
 ORDER = 4
 #: Letters are told apart by their code point modulo this prime; other signs are class 0.
 CLASSES = 61
 UNKNOWN = "und"
+#: Share of a language's texts whose cost counts as usual.
+USUAL_SHARE = 0.995
 
 
 def letter_table() -> np.ndarray:
@@ -138,23 +141,28 @@ class LanguageScorer:
         return sums[:, :-1] / np.where(sums[:, -1:] > 0, sums[:, -1:], np.nan)
 
 
-def learn_languages(docs: DataFrame, sample_docs: int = 4000, usual_share: float = 0.995) -> LanguageModels | None:
-    """Models of every non-null ``lang`` in the rows (doc_id, text, lang); None without any.
-
-    All rows are counted. The usual cost is the ``usual_share`` quantile over a
-    sample of about ``sample_docs`` rows, drawn by id.
-    """
-    labelled = docs.where("lang is not null and text is not null")
-    table = group_counts(labelled).orderBy("lang", "letters").toPandas()
+def letter_models(docs: DataFrame) -> LanguageModels | None:
+    """Models of every non-null ``lang`` in the rows (text, lang), to which no cost is unusual yet; None without any."""
+    table = group_counts(docs.where("lang is not null and text is not null")).orderBy("lang", "letters").toPandas()
     if table.empty:
         return None
     names = list(table["lang"].unique())
     parts = [table[table["lang"] == name] for name in names]
-    models = LanguageModels(names, [LetterModel(p["letters"].to_numpy(), p["n"].to_numpy()) for p in parts], np.full(len(names), math.inf))
-    share = max(1, labelled.count() // sample_docs)
-    sample = predict_languages(labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0), models).where("lang = lang_pred")
-    usual = {r.lang: r.usual for r in sample.groupBy("lang").agg(F.percentile_approx("cost", usual_share).alias("usual")).collect()}
-    models.usual = np.array([usual.get(name) or math.inf for name in names])
+    return LanguageModels(names, [LetterModel(p["letters"].to_numpy(), p["n"].to_numpy()) for p in parts], np.full(len(names), math.inf))
+
+
+def usual_costs(judged: DataFrame, names: list[str], usual_share: float = USUAL_SHARE) -> np.ndarray:
+    """Per language the ``usual_share`` quantile of the costs of all its rows (lang, lang_pred, cost) that were told right."""
+    costs = judged.where("lang = lang_pred").groupBy("lang").agg(F.percentile_approx("cost", usual_share).alias("usual"))
+    usual = {r.lang: r.usual for r in costs.collect()}
+    return np.array([usual.get(name) or math.inf for name in names])
+
+
+def learn_languages(docs: DataFrame, usual_share: float = USUAL_SHARE) -> LanguageModels | None:
+    """Models of every non-null ``lang`` in the rows (text, lang), with the usual costs of all these rows; None without any."""
+    models = letter_models(docs)
+    if models:
+        models.usual = usual_costs(predict_languages(docs.where("lang is not null and text is not null"), models), models.names, usual_share)
     return models
 
 
@@ -188,8 +196,18 @@ def predict_languages(docs: DataFrame, models: LanguageModels | None, text: str
 
 
 def language_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted language of every document; a fifth of the documents is held out of learning."""
+    """Predicted language of every document; a fifth of the documents is held out of learning.
+
+    Each text is judged once: the usual costs come from the written predictions
+    of all documents learned from, and then tell which predictions are accepted.
+    """
     docs = documents(spark, folder).withColumn("held_out", fold_of(F.col("doc_id")) == 0)
-    models = learn_languages(docs.where("not coalesce(held_out, false)"))
-    return predict_languages(docs.select("doc_id", "held_out", "text"), models) \
-        .select("doc_id", "held_out", "lang_pred", "score", "cost", "accepted")
+    learned = "not coalesce(held_out, false)"
+    models = letter_models(docs.where(learned))
+    judged = materialize(predict_languages(docs.select("doc_id", "held_out", "lang", "text"), models)
+                         .select("doc_id", "held_out", "lang", "lang_pred", "score", "cost"))
+    accepted = F.lit(False)
+    if models:
+        for name, usual in zip(models.names, usual_costs(judged.where(learned), models.names)):
+            accepted = accepted | ((F.col("lang_pred") == name) & (F.col("cost") <= float(usual)))
+    return judged.select("doc_id", "held_out", "lang_pred", "score", "cost", F.coalesce(accepted, F.lit(False)).alias("accepted"))
