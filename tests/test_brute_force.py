@@ -12,6 +12,8 @@ import pytest
 from tidygrid.plans import analytics, area, generation, naming, registry
 from tidygrid.sources import tables
 
+from helpers import cell, cells_df
+
 
 @pytest.fixture(scope="module")
 def inputs(spark, data_root):
@@ -146,6 +148,21 @@ def test_duplicate_copy_verification(inputs, spark):
         assert r.same_cells == (None if a is None or b is None else a == b)
 
 
+def test_cells_of_one_large_report_are_dealt_out_when_compared(spark):
+    """Without a broadcast, cells move by report and part, never by report alone."""
+    files = spark.createDataFrame([("/z/a.xlsm", "a.xlsm"), ("/z/a (1).xlsm", "a (1).xlsm")], "path string, file_name string")
+    cells = cells_df(spark, [cell(path, "Forecast", row, 0, row) for path in ("/z/a.xlsm", "/z/a (1).xlsm") for row in range(500)] * 2)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = naming.duplicate_copy_verification(files, cells)
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert [r.same_cells for r in got.collect()] == [True]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert re.search(r"hashpartitioning\(path#\d+, part#\d+", plan)
+
+
 def test_forecast_beats_yesterday_on_held_out_days(spark):
     # A made-up weekly demand cycle with noise for two areas over twelve weeks.
     import random
