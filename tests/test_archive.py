@@ -73,6 +73,14 @@ def test_few_rows_of_a_sheet_are_read_without_the_rest(spark, data_root, scratch
     assert len(spans) > 3 and sum(lo <= 35 and hi >= 30 for lo, hi in spans) <= len(spans) / 2
 
 
+def test_stored_cells_stay_with_the_task_that_read_them(spark, scratch):
+    cells = cells_df(spark, [cell(f"/z/{name}.xlsm", "Forecast", row, 0, "x") for name in "ab" for row in range(50)])
+    write_cell_store(cells.repartitionByRange(2, "path"), f"{scratch}/cells")
+    files = [pq.read_table(path, partitioning=None).to_pydict() for path in glob.glob(f"{scratch}/cells/sheet=Forecast/*.parquet")]
+    assert sorted(sum((f["row"] for f in files), [])) == sorted([*range(50)] * 2)
+    assert all(len(set(f["path"])) == 1 and f["row"] == sorted(f["row"]) for f in files)
+
+
 def test_registry_grows_by_new_reports_alone(spark, scratch):
     def report(name, *plants):
         path = f"/z/{name}.xlsm"

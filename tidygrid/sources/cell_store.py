@@ -1,8 +1,8 @@
 """A store of report cells from which a few rows of one sheet can be read without the rest.
 
-Cells are kept in one folder per sheet, sorted by row across the files. A
-filter on ``sheet`` skips whole folders, one on ``row`` skips files and row
-groups by their statistics.
+Cells are kept in one folder per sheet, each file sorted by row. A filter on
+``sheet`` skips whole folders, one on ``row`` skips the files' row groups by
+their statistics.
 """
 
 from __future__ import annotations
@@ -12,18 +12,13 @@ from pyspark.sql import functions as F
 
 from tidygrid.schemas import CELLS
 
-#: Cells in one file at about.
-FILE_CELLS = 8_000_000
 #: Bytes of a row group: small enough that a few sheet rows are a small part of a file.
-ROW_GROUP_BYTES = 8 << 20
+ROW_GROUP_BYTES = 1 << 20
 
 
 def write_cell_store(cells: DataFrame, path: str) -> None:
-    """Write ``cells`` to a fresh store at ``path``."""
-    cells = cells.select(*CELLS.fieldNames())
-    n = cells.count()
-    (cells.repartitionByRange(max(cells.sparkSession.sparkContext.defaultParallelism, -(-n // FILE_CELLS)), "sheet", "row", "path", "col")
-     .sortWithinPartitions("sheet", "row", "path", "col")
+    """Write ``cells`` to a fresh store at ``path``. Every task sorts and writes the cells it reads, so none move between tasks."""
+    (cells.select(*CELLS.fieldNames()).sortWithinPartitions("sheet", "row", "path", "col")
      .write.partitionBy("sheet").option("parquet.block.size", ROW_GROUP_BYTES).parquet(path))
 
 
