@@ -163,6 +163,12 @@ def test_cells_of_one_large_report_are_dealt_out_when_compared(spark):
     assert re.search(r"hashpartitioning\(path#\d+, part#\d+", plan)
 
 
+def test_generation_cells_are_not_sorted_where_they_are_scanned(inputs):
+    plan = inputs["gen"]._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan[plan.index("REPARTITION_BY_COL"):]
+    assert "row#" in before_shuffle and "SortAggregate" not in before_shuffle
+
+
 def test_forecast_beats_yesterday_on_held_out_days(spark):
     # A made-up weekly demand cycle with noise for two areas over twelve weeks.
     import random
