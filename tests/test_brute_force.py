@@ -9,7 +9,8 @@ import re
 import pandas as pd
 import pytest
 
-from tidygrid.plans import analytics, area, generation, naming, registry
+from tidygrid.operators import windows
+from tidygrid.plans import analytics, area, generation, naming, registry, supply
 from tidygrid.sources import tables
 
 from helpers import cell, cells_df
@@ -163,10 +164,14 @@ def test_cells_of_one_large_report_are_dealt_out_when_compared(spark):
     assert re.search(r"hashpartitioning\(path#\d+, part#\d+", plan)
 
 
-def test_generation_cells_are_not_sorted_where_they_are_scanned(inputs):
-    plan = inputs["gen"]._jdf.queryExecution().executedPlan().toString()
-    before_shuffle = plan[plan.index("REPARTITION_BY_COL"):]
-    assert "row#" in before_shuffle and "SortAggregate" not in before_shuffle
+@pytest.mark.parametrize("job", [registry.daily_fuel_mix_job, analytics.generation_over_capacity_job])
+def test_generation_cells_are_not_sorted_where_they_are_scanned(spark, inputs, monkeypatch, job):
+    monkeypatch.setattr(windows, "materialize", lambda df: df)  # keeps the whole plan in view
+    lines = job(spark, inputs["dir"])._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = lambda line: re.search(r"[A-Za-z]", line).start()
+    at = next(i for i, line in enumerate(lines) if "hashpartitioning(path#" in line and "REPARTITION_BY_COL" in line)
+    scan = next(i for i in range(at, len(lines)) if "FileScan" in lines[i] and "row#" in lines[i])
+    assert all(depth(line) > depth(lines[at]) and "Aggregate" not in line for line in lines[at + 1:scan + 1])
 
 
 def test_forecast_beats_yesterday_on_held_out_days(spark):
