@@ -164,7 +164,7 @@ def test_cells_of_one_large_report_are_dealt_out_when_compared(spark):
     assert re.search(r"hashpartitioning\(path#\d+, part#\d+", plan)
 
 
-@pytest.mark.parametrize("job", [registry.daily_fuel_mix_job, analytics.generation_over_capacity_job, supply.merit_order_job, supply.peak_forecast_error_job, registry.plant_capacity_factor_job, generation.plant_energy_monthly_job, generation.plant_generation_job, supply.plant_outages_job])
+@pytest.mark.parametrize("job", [registry.daily_fuel_mix_job, analytics.generation_over_capacity_job, supply.merit_order_job, supply.peak_forecast_error_job, registry.plant_capacity_factor_job, generation.plant_energy_monthly_job, generation.plant_generation_job, supply.plant_outages_job, generation.top_plants_by_energy_job])
 def test_generation_cells_are_not_sorted_where_they_are_scanned(spark, inputs, monkeypatch, job):
     monkeypatch.setattr(windows, "materialize", lambda df: df)  # keeps the whole plan in view
     lines = job(spark, inputs["dir"])._jdf.queryExecution().executedPlan().toString().splitlines()
