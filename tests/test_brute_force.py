@@ -174,6 +174,12 @@ def test_generation_cells_are_not_sorted_where_they_are_scanned(spark, inputs, m
     assert all(depth(line) > depth(lines[at]) and "Aggregate" not in line for line in lines[at + 1:scan + 1])
 
 
+def test_file_names_are_read_once_a_report_not_once_a_cell(spark, inputs):
+    plan = generation.plant_generation_job(spark, inputs["dir"])._jdf.queryExecution().optimizedPlan().toString()
+    of_cells = [line for line in plan.splitlines() if "Filter" in line and " row#" in line]
+    assert of_cells and not any("RLIKE" in line for line in of_cells) and "RLIKE" in plan
+
+
 def test_forecast_beats_yesterday_on_held_out_days(spark):
     # A made-up weekly demand cycle with noise for two areas over twelve weeks.
     import random
