@@ -48,6 +48,37 @@ def test_equal_strings_are_filed_alike():
             assert filed.setdefault(bytes(data[i:i + 100]), k) == k
 
 
+def test_suffix_array_sorts_no_symbols_while_it_grows(monkeypatch):
+    rng = random.Random(7)
+    passages = ["".join(rng.choices("abcdé", k=150)).encode() for _ in range(40)]
+    passages += [p[9:] + b"!" for p in passages[:20]]
+    sorts = []
+    monkeypatch.setattr(np, "argsort", lambda *a, sort=np.argsort, **k: sorts.append(1) or sort(*a, **k))
+    which, start = repeated_strings(passages, 100)
+    assert len(sorts) < 5
+    seen = {p[i:i + 100] for p in passages[:40] for i in range(len(p) - 99)}
+    want = {(j, i) for j in range(40, 60) for i in range(len(passages[j]) - 99) if passages[j][i:i + 100] in seen}
+    assert want and set(zip(which.tolist(), start.tolist())) == want
+
+
+def test_only_passages_that_can_share_a_string_are_compared():
+    rng = np.random.default_rng(8)
+    finder, texts = PassageFinder(100, 32), rng.integers(97, 123, (30, 400)).astype(np.uint8)
+    texts[10:20, 150:300] = texts[:10, 150:300]  # share strings
+    texts[20:30, 200:250] = texts[:10, 200:250]  # share choices alone
+    rows = []
+    for text in texts:
+        key, _, first, number = finder(text, np.array([len(text)]))
+        rows += [(k, bytes(text[f:f + n + 99])) for k, f, n in zip(key.view(np.int64).tolist(), first.tolist(), number.tolist())]
+    may = finder.may_repeat([p for _, p in rows], np.array([k for k, _ in rows]))
+    strings = {}
+    for i, (_, p) in enumerate(rows):
+        for j in range(len(p) - 99):
+            strings.setdefault(p[j:j + 100], set()).add(i)
+    sharing = {i for found in strings.values() if len(found) > 1 for i in found}
+    assert sharing and sharing <= set(np.flatnonzero(may).tolist()) and may.sum() < len(rows) / 2
+
+
 @pytest.mark.parametrize("crowded", [1000, 3])
 def test_removed_bytes_equal_a_plain_table(spark, crowded):
     rng = random.Random(4)

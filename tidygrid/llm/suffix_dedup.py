@@ -6,25 +6,27 @@ strings under the same choice form a passage. Equal passages are settled by
 their hashes. Passages that are filed alike but differ are cut out of their
 texts and compared by a suffix array over all of them: it grows from the
 passages' ends by one symbol of each passage a round, and keeps the preceding
-symbols (the collection's Burrows-Wheeler transform) and the lengths of common
-prefixes in files that each round reads and writes from front to back. Where
+symbols (the collection's Burrows-Wheeler transform) in a file that each round
+reads and writes from front to back. Where
 too many different passages are filed alike for one array, each of their strings
 is looked up by its hash instead.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 from collections.abc import Iterator
+from itertools import compress
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidygrid.llm.common import add_arrow_columns, documents, ranges, row_ranges
-from tidygrid.llm.graph import free_shuffles, saved
+from tidygrid.llm.common import add_arrow_columns, documents, row_ranges
+from tidygrid.llm.graph import discard, free_shuffles, saved
 
 #: Bytes by which whole texts, and then the passages that need a closer look, are filed.
 FIRST_CHOICE, SECOND_CHOICE = 32, 80
@@ -34,6 +36,8 @@ CROWDED = 1000
 BLOCK = 1 << 22
 #: Passages in one suffix array, about.
 PASSAGES_AT_ONCE = 2000
+#: Symbols of a suffix array that are counted together, a multiple of eight.
+COUNTED_AT_ONCE = 128
 MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -54,16 +58,44 @@ class PassageFinder:
         parts = [self.block(data[lo:lo + BLOCK + self.length - 1], ends - lo, lo) for lo in range(0, len(data), BLOCK)]
         return tuple(np.concatenate(c) for c in zip(*parts)) if parts else tuple(np.zeros((4, 0), np.uint64))
 
-    def block(self, data: np.ndarray, ends: np.ndarray, offset: int) -> tuple[np.ndarray, ...]:
-        strings = len(data) - self.length + 1
-        if strings <= 0:
-            return tuple(np.zeros((4, 0), np.uint64))
+    def hashes(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Running sums, whose differences tell strings apart, and the key of the ``choice`` bytes from each byte on."""
         sums = np.r_[np.uint64(0), (self.letters[data] * self.up[:len(data)]).cumsum(dtype=np.uint64)]
-        n = len(data) - self.choice + 1
+        n = max(0, len(data) - self.choice + 1)
         keys = (sums[self.choice:] - sums[:n]) * self.down[:n]
         keys ^= keys >> np.uint64(32)
         keys *= np.uint64(0xD6E8FEB86659FD93)
         keys ^= keys >> np.uint64(32)
+        return sums, keys
+
+    def may_repeat(self, passages: list[bytes], keys: np.ndarray) -> np.ndarray:
+        """Which passages can share a string of ``length`` bytes with another of their key.
+
+        The string holds their common choice and at least half of its other bytes on one side of it.
+        Passages that were filed by another choice always may.
+        """
+        data, ends = np.frombuffer(b"".join(passages), np.uint8), np.cumsum([len(p) for p in passages])
+        sums, found = self.hashes(data)
+        chosen = np.flatnonzero(found.view(np.int64) == np.repeat(keys, np.diff(ends, prepend=0))[:len(found)])
+        row, first = np.unique(np.searchsorted(ends, chosen, "right"), return_index=True)
+        chosen, half = chosen[first], (self.length - self.choice) // 2
+        shared = np.zeros(len(row), bool)
+        for start in (chosen - half, chosen + self.choice):
+            inside = np.flatnonzero((start >= np.r_[0, ends][row]) & (start + half <= ends[row]))
+            start = start[inside]
+            side = (sums[start + half] - sums[start]) * self.down[start] + keys[row[inside]].view(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+            _, kind, times = np.unique(side, return_inverse=True, return_counts=True)
+            shared[inside] |= times[kind] > 1
+        may = np.ones(len(passages), bool)
+        may[row] = shared
+        return may
+
+    def block(self, data: np.ndarray, ends: np.ndarray, offset: int) -> tuple[np.ndarray, ...]:
+        strings = len(data) - self.length + 1
+        if strings <= 0:
+            return tuple(np.zeros((4, 0), np.uint64))
+        sums, keys = self.hashes(data)
+        n = len(keys)
         least = keys & np.uint64(~0xFFFFFF & (1 << 64) - 1) | np.arange(n, dtype=np.uint64)  # of equal choices the first
         width, window = 1, self.length - self.choice + 1
         while 2 * width <= window:
@@ -118,50 +150,46 @@ def settle_equal(passages: DataFrame, crowded: int) -> DataFrame:
     kinds = saved(kinds.join(alike, "key").where("kinds > 1 or times > 1"), "kinds")
     again = passages.join(kinds.where("times > 1").select("key", "content", "first"), ["key", "content"]).where("place > first") \
         .select("place.*", "number", F.lit(False).alias("crowded"), F.lit(None).cast("long").alias("key"))
-    return again.unionByName(kinds.where("kinds > 1").select("first.*", "number", (F.col("kinds") > crowded).alias("crowded"), "key"))
+    settled = saved(again.unionByName(kinds.where("kinds > 1").select("first.*", "number", (F.col("kinds") > crowded).alias("crowded"), "key")), "passages")
+    discard(passages)
+    discard(kinds)
+    return settled
 
 
 class GrowingSuffixArray:
     """Suffixes of many passages in order, built from their ends by one symbol of each passage a round.
 
-    The files hold, for each suffix in order: the symbol before it (0: none; texts in UTF-8 leave a value free),
-    the length of the prefix that it shares with the suffix before it, and its
-    passage and length.
+    The file holds the symbol before each suffix, in order of the suffixes (0: none; texts in UTF-8 leave a value free).
     """
 
-    def __init__(self, passages: list[bytes], folder: str) -> None:
-        self.sizes = np.array([len(p) for p in passages])
-        self.shift = int(self.sizes.max(initial=0)).bit_length()
-        self.kinds = {"before": np.uint8, "shared": np.int16, "suffix": np.int32 if len(passages) << self.shift < 1 << 31 else np.int64}
-        self.files = {name: open(os.path.join(folder, name), "w+b", buffering=0) for name in self.kinds}
+    def __init__(self, passages: list[bytes], file: BinaryIO) -> None:
+        self.sizes = np.array([len(p) for p in passages], np.int64)
         self.ends = np.cumsum(self.sizes)
         self.data = np.frombuffer(b"".join(passages), np.uint8)
-        n = len(passages)
-        self.write(before=self.symbols(np.arange(n), 0), shared=np.zeros(n, np.int16), suffix=np.arange(n) << self.shift)
+        letters = np.unique(self.data)
+        self.kinds = len(letters) + 1
+        self.numbers = np.zeros(256, np.uint8)  # of the letters, from 1
+        self.numbers[letters] = np.arange(1, self.kinds)
+        self.file = file
+        self.place = np.arange(len(passages))  # of each passage's longest suffix so far
+        self.write(self.symbols(self.place, 0))
         for size in range(1, self.sizes.max(initial=0) + 1):
             self.insert(size)
 
     def symbols(self, passage: np.ndarray, size: int) -> np.ndarray:
         """The symbol before each passage's suffix of this size."""
         more = self.sizes[passage] > size
-        return np.where(more, self.data[(self.ends[passage] - size - 1) * more] + np.uint8(1), 0).astype(np.uint8)
+        if not more.any():
+            return np.zeros(len(passage), np.uint8)
+        return np.where(more, self.numbers[self.data[(self.ends[passage] - size - 1) * more]], np.uint8(0))
 
-    def write(self, **columns: np.ndarray) -> None:
-        for name, values in columns.items():
-            self.files[name].seek(0)
-            self.files[name].write(values.astype(self.kinds[name], copy=False).data)
+    def write(self, before: np.ndarray) -> None:
+        self.file.seek(0)
+        self.file.write(before.data)
 
-    def read(self) -> list[np.ndarray]:
-        for file in self.files.values():
-            file.seek(0)
-        return [np.fromfile(file, self.kinds[name]) for name, file in self.files.items()]
-
-    def suffixes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Passage, size and shared prefix of all suffixes in order; closes the files."""
-        _, shared, suffix = self.read()
-        for file in self.files.values():
-            file.close()
-        return suffix >> self.shift, suffix & ((1 << self.shift) - 1), shared
+    def read(self) -> np.ndarray:
+        self.file.seek(0)
+        return np.fromfile(self.file, np.uint8)
 
     def insert(self, size: int) -> None:
         """Insert each passage's suffix of this size.
@@ -169,47 +197,64 @@ class GrowingSuffixArray:
         A suffix's place among those with its first symbol is the place of its
         rest among the suffixes that this symbol precedes.
         """
-        before, shared, suffix = self.read()
+        before = self.read()
+        passage = np.flatnonzero(self.sizes >= size)
+        places = len(self.sizes) + places_by_symbol(before, self.place[passage], self.kinds)
+        self.place[passage] = places
+        merged = np.empty(len(before) + len(places), np.uint8)
+        old = np.ones(len(merged), bool)
+        old[places] = False
+        merged[old] = before
+        merged[places] = self.symbols(passage, size)
+        self.write(merged)
+
+    def suffixes(self, least: int) -> tuple[np.ndarray, np.ndarray]:
+        """Passage and size of all suffixes of ``least`` bytes and more, in order."""
+        before = self.read()
         order = np.argsort(before, kind="stable")
-        ended = np.count_nonzero(before == 0)
-        order = order[ended:]
-        new = (suffix & ((1 << self.shift) - 1) == size - 1)[order]
-        at = np.flatnonzero(new)
-        # Only the new suffixes and those after them get new common prefixes.
-        touched = np.flatnonzero(new | np.r_[False, new[:-1]])
-        touched = touched[touched > 0]
-        left, right = order[touched - 1], order[touched]
-        same = before[left] == before[right]
-        common = np.zeros(len(touched), np.int16)
-        if same.any():
-            between = (right - left)[same]
-            common[same] = 1 + np.minimum.reduceat(shared[ranges(left[same] + 1, between)], np.cumsum(between) - between)
-
-        empty = len(self.sizes)
-        total = len(before) + len(at)
-        old = np.ones(total, bool)
-        old[empty + at] = False
-        passage = suffix[order[at]] >> self.shift
-        columns = {"before": (before, self.symbols(passage, size)), "shared": (shared, 0), "suffix": (suffix, passage << self.shift | size)}
-        merged = {}
-        for name, (values, added) in columns.items():
-            merged[name] = np.empty(total, values.dtype)
-            merged[name][old], merged[name][~old] = values, added
-        merged["shared"][empty + touched] = common
-        self.write(**merged)
+        longer = np.empty(len(before), np.int64)  # where the suffix with one more symbol is
+        longer[order] = np.arange(len(before)) + len(self.sizes) - np.count_nonzero(before == 0)
+        place, found = np.arange(len(self.sizes)), []
+        for size in range(self.sizes.max(initial=0) + 1):
+            passage = np.flatnonzero(self.sizes >= size)
+            if size:
+                place[passage] = longer[place[passage]]
+            if size >= least:
+                found.append(np.stack([place[passage], passage, np.full(len(passage), size)]))
+        place, passage, size = np.concatenate([np.zeros((3, 0), np.int64), *found], axis=1)
+        order = np.argsort(place)
+        return passage[order], size[order]
+
+
+def places_by_symbol(symbols: np.ndarray, at: np.ndarray, kinds: int) -> np.ndarray:
+    """Where the symbols ``at`` these places would be if all but zeros were sorted, equal ones in order.
+
+    All symbols are below ``kinds``. They are counted by blocks, which costs less than sorting.
+    """
+    blocks = np.zeros((len(symbols) // COUNTED_AT_ONCE + 1, COUNTED_AT_ONCE), np.uint8)
+    blocks.reshape(-1)[:len(symbols)] = symbols
+    counts = np.bincount((blocks + np.arange(len(blocks))[:, None] * kinds).reshape(-1), minlength=kinds * len(blocks)).reshape(-1, kinds)
+    counts[:, 0] = 0
+    up_to = np.cumsum(counts, axis=0)
+    smaller = np.cumsum(up_to[-1]) - up_to[-1]
+    symbol, block, rest = symbols[at], at // COUNTED_AT_ONCE, at % COUNTED_AT_ONCE
+    same = (blocks[block] == symbol[:, None]) & (np.arange(COUNTED_AT_ONCE) < rest[:, None])
+    in_block = np.bitwise_count(same.view(np.uint64)).sum(axis=1, dtype=np.int64)
+    return smaller[symbol] + up_to[block, symbol] - counts[block, symbol] + in_block
 
 
 def repeated_strings(passages: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
     """(passage, first byte) of each string of ``length`` bytes that an earlier passage has too."""
-    with tempfile.TemporaryDirectory() as folder:
-        passage, size, shared = GrowingSuffixArray(passages, folder).suffixes()
-    long_ = size >= length
-    # Strings are equal as long as the shared prefixes between them reach their length.
-    kind = np.cumsum(shared < length)[long_]
-    passage, size = passage[long_], size[long_]
+    with tempfile.TemporaryFile(buffering=0) as file:
+        array = GrowingSuffixArray(passages, file)
+        passage, size = array.suffixes(length)
+    if not len(passage):
+        return passage, size
+    strings = np.lib.stride_tricks.sliding_window_view(array.data, length)[array.ends[passage] - size]
+    kind = np.cumsum(np.r_[True, (strings[1:] != strings[:-1]).any(axis=1)])
     order = np.lexsort([passage, kind])
     again = order[1:][kind[order[1:]] == kind[order[:-1]]]
-    return passage[again], np.array([len(p) for p in passages], np.int64)[passage[again]] - size[again]
+    return passage[again], array.sizes[passage[again]] - size[again]
 
 
 def strings_of(passages: DataFrame, length: int) -> DataFrame:
@@ -238,12 +283,14 @@ def differing_repeats(passages: DataFrame, length: int, crowded: int = CROWDED)
     """
     def compare(batches: Iterator[pa.RecordBatch]):
         held: list[dict] = []
+        finder = PassageFinder(length, FIRST_CHOICE)
 
         def settle(rows: list[dict]):
-            rows = sorted(rows, key=lambda r: (r["doc"], r["sum"], r["start"]))
+            may = finder.may_repeat([r["passage"] for r in rows], np.array([r["key"] for r in rows], np.int64))
+            rows = sorted(compress(rows, may), key=lambda r: (r["doc"], r["sum"], r["start"]))
             which, offset = repeated_strings([r["passage"] for r in rows], length)
-            return pa.RecordBatch.from_pylist([{"doc": rows[i]["doc"], "sum": rows[i]["sum"], "start": rows[i]["start"] + o, "number": 1}
-                                               for i, o in zip(which.tolist(), offset.tolist())], schema)
+            doc, sum_, start = (np.array([r[c] for r in rows], np.int64)[which] for c in ("doc", "sum", "start"))
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in (doc, sum_, start + offset, np.ones_like(doc))], schema=schema)
 
         for batch in batches:
             for row in batch.to_pylist():
@@ -266,7 +313,7 @@ def differing_repeats(passages: DataFrame, length: int, crowded: int = CROWDED)
 
 def repeats(docs: DataFrame, length: int, crowded: int = CROWDED) -> DataFrame:
     """Runs (doc, sum, start, number) of strings of ``length`` bytes that start earlier too, in the rows (doc, sum, text)."""
-    settled = saved(settle_equal(filed_passages(docs, length), crowded), "passages")
+    settled = settle_equal(filed_passages(docs, length), crowded)
 
     def cut(batches: Iterator[pa.RecordBatch]):
         finder = PassageFinder(length, SECOND_CHOICE)
@@ -317,19 +364,24 @@ def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", t
         .agg(F.collect_list(F.struct("start", "number")).alias("__spans"))
 
     def make():
-        kept = (lambda data: data.decode("utf-8", "ignore")) if as_text else bytes
-
         def compute(rows: pa.Array) -> list[pa.Array]:
-            out = []
-            for row in rows.to_pylist():
-                data = np.frombuffer(row["text"], np.uint8)
-                edges = np.zeros(len(data) + 1, np.int64)
-                for span in row["spans"] or []:
-                    edges[span["start"]] += 1
-                    edges[span["start"] + span["number"] + length - 1] -= 1
-                gone = np.cumsum(edges[:-1]) > 0
-                out.append((len(data), int(gone.sum()), int(np.count_nonzero(np.diff(np.r_[False, gone].astype(np.int8)) > 0)), kept(data[~gone].tobytes())))
-            return [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.string() if as_text else pa.binary()))]
+            texts, spans = rows.flatten()
+            data, ends = text_bytes(texts)
+            begins = np.r_[0, ends[:-1]]
+            start, number = (np.asarray(c) for c in spans.flatten().flatten())
+            start = start + np.repeat(begins, pc.list_value_length(spans).fill_null(0))
+            edges = np.zeros(len(data) + 1, np.int32)
+            np.add.at(edges, start, 1)
+            np.add.at(edges, start + number + (length - 1), -1)
+            gone = np.cumsum(edges[:-1]) > 0
+            fresh = gone & ~np.r_[False, gone[:-1]]
+            first = begins[begins < ends]
+            fresh[first] = gone[first]
+            removed, runs = (np.r_[0, np.cumsum(marks)] for marks in (gone, fresh))
+            kept = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(np.r_[0, ends - removed[ends]].astype(np.int32)), pa.py_buffer(data[~gone])])
+            if as_text:
+                kept = pa.array([k.decode("utf-8", "ignore") for k in kept.to_pylist()], pa.string())
+            return [pa.array(ends - begins), *(pa.array(c[ends] - c[begins]) for c in (removed, runs)), kept]
         return compute
 
     joined = keyed.join(spans, ["__doc", "__sum"], "left").drop("__doc", "__sum").withColumn(
