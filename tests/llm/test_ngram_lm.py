@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh64_intdigest
 
+from tidygrid.llm import ngram_lm
 from tidygrid.llm.ngram_lm import KeyFile, PairScorer, key_arrays, learn_pairs, score_texts, write_arrays
 
 
@@ -122,6 +123,24 @@ def test_words_that_share_half_their_hash_are_told_apart(spark):
     assert math.isclose(*scores, rel_tol=1e-9)
 
 
+def test_each_sequence_is_looked_up_once(spark, monkeypatch):
+    train = spark.createDataFrame([("a b c d",)] * 3 + [("b c a",), ("d",)], "text string")
+    scorer = PairScorer(learn_pairs(train))
+    texts = [b"a b c d a b", b"", b"c b new a"]
+    apart = [scorer.score([t]) for t in texts]
+    calls = []
+    monkeypatch.setattr(ngram_lm, "distinct", lambda keys, find=ngram_lm.distinct: calls.append(len(keys)) or find(keys))
+    assert np.allclose(scorer.score(texts), np.concatenate(apart, axis=1), rtol=1e-12)
+    assert len([n for n in calls if n]) == 2  # pairs and triples; their contexts are the pairs and the words again
+
+
+def test_sequences_counted_before_are_freed(spark, monkeypatch):
+    left = []
+    monkeypatch.setattr(ngram_lm, "materialize", lambda df, save=ngram_lm.materialize: left.append(save(df)) or left[-1])
+    learn_pairs(spark.createDataFrame([("a b c",)], "text string"))
+    assert len(left) == 3 and not any("Exchange" in df._jdf.queryExecution().executedPlan().toString() for df in left)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     folder = learn_pairs(docs)

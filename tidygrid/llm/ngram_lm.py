@@ -26,7 +26,7 @@ from xxhash import xxh64_intdigest
 
 from tidygrid.llm.common import WordRows, add_arrow_columns, documents, fold_of, text_chunks
 from tidygrid.llm.graph import free_shuffles
-from tidygrid.session import require_checkpoint_root
+from tidygrid.session import materialize, require_checkpoint_root
 
 #: A text's beginning and end, which no word of a text can equal.
 START, END = b" start", b" end"
@@ -91,6 +91,22 @@ def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
     return ((hashes & np.uint64(0xFFFFFFFF)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
+def part_order(part: np.ndarray, parts: int) -> np.ndarray:
+    """What sorts the part numbers and leaves equal ones in order; small numbers sort faster in few bytes."""
+    return np.argsort(part.astype(np.min_scalar_type(parts)), kind="stable")
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, a place of each, and which of them stands at every place."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    fresh = np.ones(len(keys), bool)
+    fresh[1:] = keys[1:] != keys[:-1]
+    number = np.empty(len(keys), np.int64)
+    number[order] = np.cumsum(fresh) - 1
+    return keys[fresh], order[fresh], number
+
+
 def part_cuts(part: np.ndarray, parts: int) -> np.ndarray:
     """Where sorted part numbers go over from one to the next."""
     return np.searchsorted(part, np.arange(parts + 1))
@@ -124,7 +140,7 @@ def gram_keys(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def summed(words: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct sequences in order of their keys, the sum of their times, and the keys."""
     keys = gram_keys(words)[1]
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
     return words[:, order[first]], np.add.reduceat(times[order], first), keys[first]
@@ -148,7 +164,8 @@ def unsqueezed(data: bytes, n: int) -> np.ndarray:
 def packed(level: int, parts: int, words: np.ndarray, times: np.ndarray) -> pa.Table:
     """Sequences and their times as one row for each range of contexts, sorted by their first two words; of the first, only the steps are kept."""
     part = part_of(gram_keys(words)[0], parts)
-    order = np.lexsort((*words[1:2], words[0], part))
+    order = np.argsort((words[0] << 32) + words[min(1, len(words) - 1)])
+    order = order[part_order(part[order], parts)]
     words, times = words[:, order], times[order]
     cuts, rows = part_cuts(part[order], parts), []
     for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
@@ -264,8 +281,8 @@ def learn_pairs(docs: DataFrame, model_folder: str | None = None, order: int = 3
     free_shuffles(spark)
     left = count_grams(docs, folder, order, parts)
     for _ in range(order):
-        left = left.groupBy("part").applyInArrow(add_up, PACKED_DDL)
-    left.write.format("noop").mode("overwrite").save()
+        left = materialize(left.groupBy("part").applyInArrow(add_up, PACKED_DDL))
+        free_shuffles(spark)  # each level's, which is the largest thing on disk beside the model
     write_arrays(folder, "model", {"shape": np.array([parts, order])})
     return folder
 
@@ -326,17 +343,21 @@ class Ranges:
         Sequences are in the range of their ``contexts``, other keys in their own.
         If ``numbered``, the first row has the keys' places in the whole level, from 1.
         """
-        wanted, first, place = np.unique(keys, return_index=True, return_inverse=True)
+        wanted, one, place = distinct(keys)
+        return self.find_distinct(wanted, None if contexts is None else contexts[one], numbered)[:, place]
+
+    def find_distinct(self, wanted: np.ndarray, contexts: np.ndarray | None = None, numbered: bool = False) -> np.ndarray:
+        """The same for distinct keys in order."""
         out = np.zeros((self.fields + numbered, len(wanted)), np.int64)
-        part = part_of(wanted if contexts is None else contexts[first], len(self.parts))
-        order = np.argsort(part, kind="stable")
+        part = part_of(wanted if contexts is None else contexts, len(self.parts))
+        order = part_order(part, len(self.parts))
         cuts = part_cuts(part[order], len(self.parts))
         for known, number, a, b in zip(self.parts, self.firsts, cuts, cuts[1:]):
             if b > a and known:
                 rows = order[a:b]
                 hit, at, values = known.find(wanted[rows])
                 out[:, rows[hit]] = np.stack([number + at, *values]) if numbered else values
-        return out[:, place]
+        return out
 
 
 class TextWords:
@@ -391,26 +412,37 @@ class PairScorer:
 
     def forget(self) -> None:
         self.words = TextWords(self.word)
-        self.known = np.zeros((3, 0))
+        self.known = np.zeros((5, 0))
         self.look_up(self.words.known)
 
     def look_up(self, words: np.ndarray) -> None:
-        """Add of each new word (number and count) its count, its base score and its probability after any word."""
-        count, (before,) = words[1], self.before.find(gram_keys(words[:1])[1])
+        """Add of each new word (number and count) its count, its base score, its probability after any word, and what follows it."""
+        wanted, _, place = distinct(gram_keys(words[:1])[1])
+        count, before = words[1], self.before.find_distinct(wanted)[0, place]
         base = np.log10((count + 0.5) / (self.tokens + 0.5 * (self.vocabulary + 1)))
         any_ = (before - self.word_discounts[before.clip(max=3)]) / max(self.pairs, 1) + self.kept_for_any / (self.vocabulary + 1)
-        self.known = np.concatenate([self.known, [count, base, any_]], axis=1)
+        self.known = np.concatenate([self.known, [count, base, any_, *self.followers(2, wanted)[:, place]]], axis=1)
+
+    def followers(self, level: int, contexts: np.ndarray) -> np.ndarray:
+        """How often a word follows each context (distinct, in order; at least 1), and what is kept for words that never did."""
+        _, context, taken = self.levels[level - 2]
+        total, *of = context.find_distinct(contexts)
+        return np.stack([total.clip(min=1), np.where(total > 0, taken[1:] @ np.array(of) / total.clip(min=1), 1)])
 
     def token_scores(self, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """log10 probability of every word and end, given the numbers of texts' words and where the texts begin."""
         self.look_up(self.words.look_up_new())
         numbers = grams(rows, starts, self.order)
-        words, chance = self.words.known[0, numbers], self.known[2, numbers[-1]]
-        for level, (known, context, taken) in enumerate(self.levels, 2):
+        words, chance, (total, kept) = self.words.known[0, numbers], self.known[2, numbers[-1]], self.known[3:, numbers[-2]]
+        first = starts - np.arange(len(starts))
+        for level, (known, _, taken) in enumerate(self.levels, 2):
             contexts, keys = gram_keys(words[-level:])
-            (times,), (total, *of) = known.find(keys, contexts), context.find(contexts)
-            kept = np.where(total > 0, taken[1:] @ np.array(of) / total.clip(min=1), 1)
-            chance = (times - taken[times.clip(max=3)]) / total.clip(min=1) + kept * chance
+            wanted, one, place = distinct(keys)
+            times = known.find_distinct(wanted, contexts[one])[0]
+            chance = (times - taken[times.clip(max=3)])[place] / total + kept * chance
+            if level < self.order:  # A word's sequence is the next word's context; texts' first words follow beginnings alone.
+                total, kept = self.followers(level + 1, wanted)[:, np.r_[0, place[:-1]]]
+                total[first], kept[first] = self.followers(level + 1, gram_keys(words[-level - 1:, first[:1]])[0])
         return np.log10(chance)
 
     def score(self, texts: list[bytes]) -> np.ndarray:
@@ -419,7 +451,7 @@ class PairScorer:
             self.forget()
         rows, starts = self.words.rows(texts)
         scores = self.token_scores(rows, starts)
-        count, base, _ = self.known[:, np.delete(rows, starts)]
+        count, base = self.known[:2, np.delete(rows, starts)]
         return np.add.reduceat(np.stack([np.ones(len(scores)), count > 0, base, scores]), starts - np.arange(len(starts)), axis=1)
 
 
