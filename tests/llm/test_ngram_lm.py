@@ -136,7 +136,7 @@ def test_each_sequence_is_looked_up_once(spark, monkeypatch):
 
 def test_sequences_counted_before_are_freed(spark, monkeypatch):
     left = []
-    monkeypatch.setattr(ngram_lm, "materialize", lambda df, save=ngram_lm.materialize: left.append(save(df)) or left[-1])
+    monkeypatch.setattr(ngram_lm, "stored", lambda df, path, store=ngram_lm.stored: left.append(store(df, path)) or left[-1])
     learn_pairs(spark.createDataFrame([("a b c",)], "text string"))
     assert len(left) == 3 and not any("Exchange" in df._jdf.queryExecution().executedPlan().toString() for df in left)
 

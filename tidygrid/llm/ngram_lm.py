@@ -26,7 +26,7 @@ from xxhash import xxh64_intdigest
 
 from tidygrid.llm.common import WordRows, add_arrow_columns, documents, fold_of, text_chunks
 from tidygrid.llm.graph import free_shuffles
-from tidygrid.session import materialize, require_checkpoint_root
+from tidygrid.session import require_checkpoint_root
 
 #: A text's beginning and end, which no word of a text can equal.
 START, END = b" start", b" end"
@@ -247,6 +247,12 @@ def count_grams(docs: DataFrame, folder: str, order: int, parts: int) -> DataFra
     return docs.select("text").mapInArrow(count, PACKED_DDL)
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """The rows written to ``path`` and read back, so what they were made from can go."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(PACKED_DDL).parquet(path)
+
+
 def learn_pairs(docs: DataFrame, model_folder: str | None = None, order: int = 3) -> str:
     """Learn from the whole texts of ``docs`` (null: empty) and return the model's folder.
 
@@ -280,8 +286,8 @@ def learn_pairs(docs: DataFrame, model_folder: str | None = None, order: int = 3
     count_words(docs, folder, parts)
     free_shuffles(spark)
     left = count_grams(docs, folder, order, parts)
-    for _ in range(order):
-        left = materialize(left.groupBy("part").applyInArrow(add_up, PACKED_DDL))
+    for level in range(order, 0, -1):
+        left = stored(left.groupBy("part").applyInArrow(add_up, PACKED_DDL), f"file://{folder}/left-by-{level}")
         free_shuffles(spark)  # each level's, which is the largest thing on disk beside the model
     write_arrays(folder, "model", {"shape": np.array([parts, order])})
     return folder
