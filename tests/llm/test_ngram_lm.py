@@ -2,14 +2,17 @@
 
 import math
 import random
+import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from xxhash import xxh64_intdigest
 
 from tidygrid.llm import ngram_lm
-from tidygrid.llm.ngram_lm import KeyFile, PairScorer, key_arrays, learn_pairs, score_texts, write_arrays
+from tidygrid.llm.graph import shuffles_deleted
+from tidygrid.llm.ngram_lm import KeyFile, PairScorer, key_arrays, kinds_of, learn_pairs, mapped_arrays, score_texts, write_arrays
 
 
 def test_scores(spark):
@@ -141,6 +144,35 @@ def test_sequences_counted_before_are_freed(spark, monkeypatch):
     assert len(left) == 3 and not any("Exchange" in df._jdf.queryExecution().executedPlan().toString() for df in left)
 
 
+def test_shuffles_are_deleted_with_their_query(spark, scratch):
+    def shuffles():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {f for f in files.mkString("\n").split("\n") if Path(f).name.startswith("shuffle")}
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    rows, before, set_before = spark.range(1000).repartition(5, "id"), shuffles(), spark.conf.get(setting, None)
+    with shuffles_deleted(spark):
+        rows.write.parquet(f"{scratch}/rows")
+    end = time.monotonic() + 20
+    while shuffles() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not shuffles() - before and spark.conf.get(setting, None) == set_before
+    assert spark.read.parquet(f"{scratch}/rows").count() == 1000
+
+
+def test_contexts_take_little_space(spark):
+    rng = random.Random(3)
+    train = spark.createDataFrame([(" ".join(f"w{rng.randrange(900)}" for _ in range(100)),) for _ in range(300)], "text string")
+    files = [mapped_arrays(str(f.parent), f.name) for f in Path(learn_pairs(train)).glob("c3.*")]
+    assert sum(a.size for f in files for a in f.values()) < 6.5 * sum(f["keys"].size // 4 for f in files)
+
+
+def test_kinds_stand_for_their_numbers():
+    numbers = np.random.default_rng(2).geometric(0.2, (4, 5000)) - 1
+    kinds, kind = kinds_of(numbers)
+    assert np.array_equal(kinds[:, kind], numbers) and kinds.shape[1] == len(np.unique(numbers, axis=1).T) > 255
+    assert np.all(np.diff(np.bincount(kind)) <= 0)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     folder = learn_pairs(docs)

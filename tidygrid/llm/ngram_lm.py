@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tidygrid.llm.common import WordRows, add_arrow_columns, documents, fold_of, text_chunks
-from tidygrid.llm.graph import free_shuffles
+from tidygrid.llm.graph import shuffles_deleted
 from tidygrid.session import require_checkpoint_root
 
 #: A text's beginning and end, which no word of a text can equal.
@@ -34,6 +34,8 @@ START, END = b" start", b" end"
 GRAMS_AT_ONCE = 1 << 20
 #: Files of a level besides its sequences' own: the raw counts of words, and in how many different places words follow another.
 RAW, FOLLOWING = 0, 1
+#: What a model knows of the words after a context: how many there are, and how many different ones came once, twice and more often.
+FOLLOWERS = ("times", "of1", "of2", "of3")
 #: Bytes of text for each range of sequences, which one task sorts in memory.
 TEXT_PER_RANGE = 8 << 20
 #: Numbers from here on do not fit into a byte of their column and are kept apart.
@@ -107,6 +109,15 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys[fresh], order[fresh], number
 
 
+def kinds_of(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns of ``numbers``, the most frequent first, and which of them stands at every place."""
+    _, one, place = distinct(gram_keys(numbers)[1])
+    order = np.argsort(-np.bincount(place), kind="stable")
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    return numbers[:, one[order]], rank[place]
+
+
 def part_cuts(part: np.ndarray, parts: int) -> np.ndarray:
     """Where sorted part numbers go over from one to the next."""
     return np.searchsorted(part, np.arange(parts + 1))
@@ -279,16 +290,16 @@ def learn_pairs(docs: DataFrame, model_folder: str | None = None, order: int = 3
         order = np.argsort(context, kind="stable")
         context, times = context[order], times[order]
         first = np.flatnonzero(np.r_[True, context[1:] != context[:-1]])
-        sums = {f"of{i}": np.add.reduceat(times == i if i < 3 else times > 2, first, dtype=np.int64) for i in (1, 2, 3)}
-        write_arrays(folder, f"c{part}", key_arrays(context[first], {"times": np.add.reduceat(times, first), **sums}))
+        # Most contexts are followed by few words, so a few kinds of them, each a byte, stand for all four numbers.
+        kinds, kind = kinds_of(np.stack([np.add.reduceat(n, first, dtype=np.int64) for n in (times, times == 1, times == 2, times > 2)]))
+        write_arrays(folder, f"c{part}", {**key_arrays(context[first], {"kind": kind}), **dict(zip(FOLLOWERS, kinds))})
         return packed(level - 1, parts, *summed(words[1:], np.ones(len(times), np.int64))[:2])
 
-    count_words(docs, folder, parts)
-    free_shuffles(spark)
-    left = count_grams(docs, folder, order, parts)
-    for level in range(order, 0, -1):
-        left = stored(left.groupBy("part").applyInArrow(add_up, PACKED_DDL), f"file://{folder}/left-by-{level}")
-        free_shuffles(spark)  # each level's, which is the largest thing on disk beside the model
+    with shuffles_deleted(spark):  # each level's, which is the largest thing on disk beside the model
+        count_words(docs, folder, parts)
+        left = count_grams(docs, folder, order, parts)
+        for level in range(order, 0, -1):
+            left = stored(left.groupBy("part").applyInArrow(add_up, PACKED_DDL), f"file://{folder}/left-by-{level}")
     write_arrays(folder, "model", {"shape": np.array([parts, order])})
     return folder
 
@@ -310,8 +321,10 @@ class KeyFile:
         self.starts = np.frombuffer(arrays["starts"], np.uint32)
         self.bits = (len(self.starts) - 1).bit_length() - 1
         self.keys = np.frombuffer(arrays["keys"], f"u{arrays['keys'].size // int(self.starts[-1])}")
+        #: The numbers of each kind of key, in files that keep only the kinds.
+        self.kinds = [np.frombuffer(arrays[f], np.int64) for f in fields] if "kind" in arrays else None
         self.columns = [(np.frombuffer(arrays[f], np.uint8), np.frombuffer(arrays[f"{f} at"], np.int64), np.frombuffer(arrays[f"{f} large"], np.int64))
-                        for f in fields]
+                        for f in (("kind",) if self.kinds else fields)]
         self.counts = np.frombuffer(arrays.get("counts", b""), np.int64)
 
     def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -329,7 +342,7 @@ class KeyFile:
             row[:] = small[at]
             big = np.flatnonzero(row == LARGE)
             row[big] = large[np.searchsorted(large_at, at[big])]
-        return hit, at, rows
+        return hit, at, np.stack([numbers[rows[0]] for numbers in self.kinds]) if self.kinds else rows
 
 
 class Ranges:
@@ -412,7 +425,7 @@ class PairScorer:
         self.levels = []
         for level in range(2, self.order + 1):
             known = Ranges(folder, str(level), parts, "times")
-            context = Ranges(folder, f"c{level}", parts, "times", "of1", "of2", "of3")
+            context = Ranges(folder, f"c{level}", parts, *FOLLOWERS)
             self.levels.append((known, context, discounts(known.counts[2:])))
         self.forget()
 
